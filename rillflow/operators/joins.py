@@ -55,17 +55,21 @@ def window_cogroup(left: DataFrame, right: DataFrame, key: str, ts_col: str, siz
                    left_name: str = "left", right_name: str = "right") -> DataFrame:
     """Per key and tumbling window, the list of each side's values in time order; either may be empty.
 
-    Both inputs need ``key`` and ``ts_col``.  The sides are tagged, unioned and grouped once, so
-    each (key, window) group is built in one place from pre-sorted structs.
+    Both inputs need ``key`` and ``ts_col``.  The two sides are unioned into one input, each row
+    carrying its side's sort struct, and grouped once, so there is a single shuffle.
     """
-    def side(df, tag, value, order):
-        sort_key = F.struct(*[F.col(c) for c in order], F.col(value).alias("v"))
-        return df.select(F.col(key), floor_start(ts_col, size_ms).alias("window_start"),
-                         F.lit(tag).alias("_side"), sort_key.alias("_item"))
-    both = side(left, 0, left_value, left_order).unionByName(side(right, 1, right_value, right_order))
+    def item(df, value, order):
+        return F.struct(*[F.col(c) for c in order], F.col(value).alias("v"))
+
+    left_item, right_item = item(left, left_value, left_order), item(right, right_value, right_order)
+    left_type = left.select(left_item).schema[0].dataType
+    right_type = right.select(right_item).schema[0].dataType
+    window_start = floor_start(ts_col, size_ms).alias("window_start")
+    both = (left.select(F.col(key), window_start, left_item.alias("_l"), F.lit(None).cast(right_type).alias("_r"))
+                .unionByName(right.select(F.col(key), window_start, F.lit(None).cast(left_type).alias("_l"),
+                                          right_item.alias("_r"))))
     grouped = both.groupBy(key, "window_start").agg(
-        F.sort_array(F.collect_list(F.when(F.col("_side") == 0, F.col("_item")))).alias("_l"),
-        F.sort_array(F.collect_list(F.when(F.col("_side") == 1, F.col("_item")))).alias("_r"))
+        F.sort_array(F.collect_list("_l")).alias("_l"), F.sort_array(F.collect_list("_r")).alias("_r"))
     return grouped.select(key, "window_start",
                           F.transform("_l", lambda s: s["v"]).alias(left_name),
                           F.transform("_r", lambda s: s["v"]).alias(right_name))

@@ -260,3 +260,16 @@ SELECT CAST(CASE "user" WHEN 'guest' THEN 0 WHEN 'probe-bot' THEN 1 WHEN 'qa_tes
        AS shard, seq, "user", url, ts_ms
 FROM page_hits
 """
+
+
+URL_ACTION_SQL = """
+WITH p AS (SELECT seq, url, string_split_regex(url, '.\\/') AS parts FROM page_hits)
+SELECT seq, url, CASE WHEN len(list_filter(parts[2:], lambda x: x <> '')) > 0 THEN parts[2] END AS action FROM p
+"""
+
+UDTF_SPLIT_URL_SQL = """
+WITH s AS (SELECT seq, "user", url, string_split(url, '?') AS f FROM page_hits WHERE url IS NOT NULL),
+k AS (SELECT *, CASE WHEN len(f) <= 1 THEN len(f)
+                     ELSE list_max(list_transform(f, lambda x, i: CASE WHEN x <> '' THEN i ELSE 0 END)) END AS keep FROM s)
+SELECT seq, "user", url, unnest(f[1:keep]) AS word, CAST(length(unnest(f[1:keep])) AS INTEGER) AS len FROM k
+"""
