@@ -17,15 +17,35 @@ def branches(df: DataFrame, predicates: dict[str, Column], branch_col: str = "br
     return df.withColumn(branch_col, F.explode(hits))
 
 
+def deal_round_robin(df: DataFrame, n_outputs: int, out_col: str = "_out") -> DataFrame:
+    """Number every row once, in scan order, and deal it to output ``row number mod n_outputs``.
+
+    The row number is the row's position within its partition (the low bits of
+    ``monotonically_increasing_id``) plus the sizes of all earlier partitions, which come from a
+    per-partition count: one small row per input partition.  ``df`` must be deterministic (such as
+    a file scan) because it is evaluated twice.
+    """
+    ids = df.withColumn("_id", F.monotonically_increasing_id())
+    part = F.shiftright(F.col("_id"), 33)
+    counts = ids.groupBy(part.alias("_p")).count().collect()
+    offsets, running = {}, 0
+    for row in sorted(counts, key=lambda r: r["_p"]):
+        offsets[row["_p"]] = running
+        running += row["count"]
+    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) if offsets else None
+    position = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    index = (F.element_at(offset_map, part) + position) if offset_map is not None else position
+    return ids.withColumn(out_col, F.pmod(index, F.lit(n_outputs)).cast("int")).drop("_id")
+
+
 def write_balanced(df: DataFrame, path: str, n_outputs: int, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write ``df`` as exactly ``n_outputs`` files whose row counts differ by at most one.
 
-    Rows are numbered once, dealt round-robin by ``row number mod n`` and written with one file per
-    output; which row goes where does not depend on any key.
+    Rows are dealt round-robin (see :func:`deal_round_robin`) and each output number is placed in
+    its own partition, so which row goes where does not depend on any key.
     """
-    dealt = df.withColumn("_out", F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(n_outputs)))
-    (dealt.repartition(n_outputs, "_out").drop("_out")
-          .write.mode(mode).format(fmt).save(path))
+    dealt = deal_round_robin(df, n_outputs)
+    dealt.repartitionById(n_outputs, F.col("_out")).drop("_out").write.mode(mode).format(fmt).save(path)
 
 
 def write_sharded(df: DataFrame, path: str, shard_col: str, fmt: str = "parquet", mode: str = "overwrite") -> None:

@@ -255,13 +255,6 @@ def routed_shards(df: DataFrame) -> DataFrame:
     return df.withColumn("shard", shard.cast("int"))
 
 
-ROUTED_WRITE_SQL = """
-SELECT CAST(CASE "user" WHEN 'guest' THEN 0 WHEN 'probe-bot' THEN 1 WHEN 'qa_tester' THEN 2 ELSE 3 END AS INTEGER)
-       AS shard, seq, "user", url, ts_ms
-FROM page_hits
-"""
-
-
 URL_ACTION_SQL = """
 WITH p AS (SELECT seq, url, string_split_regex(url, '.\\/') AS parts FROM page_hits)
 SELECT seq, url, CASE WHEN len(list_filter(parts[2:], lambda x: x <> '')) > 0 THEN parts[2] END AS action FROM p
