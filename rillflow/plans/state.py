@@ -3,9 +3,12 @@ periodic reports.  A user's clicks are taken in (ts_ms, seq) order; exact repeat
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillflow.functions.columns import epoch_millis
 from rillflow.operators import keyed
@@ -103,36 +106,38 @@ def periodic_reports(clicks: DataFrame, key: str, ts_col: str, tie_col: str, int
     """Per key, a click with no pending timer sets one ``interval_ms`` later; each firing reports the
     key's cumulative click count at the firing time.
 
-    A gap longer than ``interval_ms`` between consecutive clicks always starts a fresh timer, so a
-    key's history splits at such gaps into independent segments.  Segments are found with one
-    ordered pass per key, and the timer chain of each segment is then walked in a grouped pandas
-    step, offset by the key's clicks before the segment.
+    A firing at ``f`` counts the key's clicks with time <= ``f``; the key's first click after ``f``
+    sets the next timer.  Rows are hash-partitioned by key and sorted by (key, time, tie); a pandas
+    scan walks each partition in Arrow batches with the pending timer and running count of the
+    current key carried across batches, so memory stays bounded however many clicks a key has.
     """
-    w = Window.partitionBy(key).orderBy(ts_col, tie_col)
-    prev = F.lag(ts_col).over(w)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    tagged = (clicks.select(key, ts_col, tie_col)
-                    .withColumn("_rn", F.row_number().over(w))
-                    .withColumn("_new", (prev.isNull() | (F.col(ts_col) - prev > F.lit(interval_ms))).cast("int"))
-                    .withColumn("_seg", F.sum("_new").over(running))
-                    .select(F.col(key).alias("_k"), "_seg", F.col(ts_col).alias("_ts"), "_rn"))
-
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        ts = pdf["_ts"].sort_values().to_numpy()
-        base = int(pdf["_rn"].min()) - 1
-        fires, counts = [], []
-        i = 0
-        while i < len(ts):
-            fire = int(ts[i]) + interval_ms
-            j = int(ts.searchsorted(fire, side="right"))
-            fires.append(fire)
-            counts.append(base + j)
-            i = j
-        return pd.DataFrame({"_k": pdf["_k"].iloc[0], "fire_ts": fires, "cnt": counts})
-
-    schema = f"_k {clicks.schema[key].dataType.simpleString()}, fire_ts bigint, cnt bigint"
-    out = tagged.groupBy("_k", "_seg").applyInPandas(chain, schema)
-    return out.select(F.col("_k").alias(key), "fire_ts", "cnt")
+    key_type = clicks.schema[key].dataType
+    rows = (clicks.select(F.col(key).alias("_k"), F.col(ts_col).alias("_ts"), F.col(tie_col).alias("_tie"))
+                  .repartition(F.col("_k")).sortWithinPartitions("_k", "_ts", "_tie"))
+    schema = T.StructType([T.StructField("_k", key_type), T.StructField("fire_ts", T.LongType()),
+                           T.StructField("cnt", T.LongType())])
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, fire, count = None, None, 0
+        started = False
+        for pdf in batches:
+            keys, fires, counts = [], [], []
+            for k, t in zip(pdf["_k"].tolist(), pdf["_ts"].tolist()):
+                if not started or k != current:
+                    if started and fire is not None:
+                        keys.append(current), fires.append(fire), counts.append(count)
+                    current, fire, count, started = k, None, 0, True
+                if fire is not None and t > fire:
+                    keys.append(k), fires.append(fire), counts.append(count)
+                    fire = None
+                count += 1
+                if fire is None:
+                    fire = t + interval_ms
+            yield pd.DataFrame({"_k": keys, "fire_ts": fires, "cnt": counts})
+        if started and fire is not None:
+            yield pd.DataFrame({"_k": [current], "fire_ts": [fire], "cnt": [count]})
+
+    return rows.mapInPandas(scan, schema).select(F.col("_k").alias(key), "fire_ts", "cnt")
 
 
 def periodic_page_views(spark: SparkSession, tables_dir: str, interval_ms: int = 10_000) -> DataFrame:
