@@ -36,9 +36,11 @@ def with_arrival_watermark(df: DataFrame, event_ms: str, arrival_ts: str, delay_
                            out: str = "watermark_ms") -> DataFrame:
     """Add ``out``: max ``event_ms`` over rows with a strictly earlier ``arrival_ts``, minus ``delay_ms``.
 
-    Null for rows with no earlier arrival.  Rows sharing an arrival instant see the same value.
+    Null for rows with no earlier arrival (and for rows without an arrival time, which also take no
+    part in anyone else's maximum).  Rows sharing an arrival instant see the same value.
     """
     arrivals = (df.select(F.unix_micros(F.col(arrival_ts)).alias("_arr"), F.col(event_ms).alias("_ev"))
+                  .where(F.col("_arr").isNotNull())
                   .groupBy("_arr").agg(F.max("_ev").alias("_amax"))
                   .withColumn("_sec", floor_div_by("_arr", _MICROS_PER_SECOND)))
     arrivals = _exclusive_running_max(arrivals, "_sec", "_arr", "_amax", "_p_instant")

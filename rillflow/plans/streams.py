@@ -17,7 +17,7 @@ from rillflow.functions.columns import event_text, millis_timestamp, seconds_tim
 from rillflow.session import run_folder
 from rillflow.sources import lines as P
 from rillflow.sources.tables import read_table_stream
-from rillflow.streaming import jobs
+from rillflow.streaming import jobs, logins, markers, orders, payments
 from rillflow.streaming.sinks import read_batches
 
 
@@ -142,3 +142,86 @@ c AS (SELECT f[1] AS uid, count(*) AS cnt FROM t
 SELECT uid, cnt, CAST(row_number() OVER (ORDER BY cnt DESC, uid) AS INTEGER) AS row_num FROM c
 ORDER BY cnt DESC, uid LIMIT 2
 """
+
+
+def unpaid_order_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream order events; paid orders go to one table and orders unpaid after 15 minutes to a
+    timeout table.  End-of-input markers close the last deadlines.  Returns both tables together."""
+    run = run_folder(spark, "unpaid_order_alerts_stream")
+    control = os.path.join(run, "control")
+    schema = read_table_stream(spark, tables_dir, "order_events").schema
+    markers.write_end_of_input(spark, control, schema, "order_id", "ts_ms")
+    events = read_table_stream(spark, tables_dir, "order_events").unionByName(
+        markers.control_stream(spark, control, schema))
+    paid, timeouts = os.path.join(run, "paid"), os.path.join(run, "timeouts")
+    orders.write_order_outcomes(orders.order_outcomes(events), paid, timeouts, os.path.join(run, "checkpoint"))
+    return read_batches(spark, paid, orders.OUTPUT_SCHEMA).unionByName(
+        read_batches(spark, timeouts, orders.OUTPUT_SCHEMA))
+
+
+UNPAID_ORDER_ALERTS_STREAM_SQL = """
+WITH o AS (SELECT *, min(CASE WHEN event_type = 'pay' THEN ts_ms END) OVER (
+             PARTITION BY order_id ORDER BY ts_ms DESC, event_id DESC
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pay_ts
+           FROM order_events)
+SELECT order_id, user_id, ts_ms AS create_ts,
+       CASE WHEN pay_ts - ts_ms < 900000 THEN pay_ts END AS pay_ts,
+       CASE WHEN pay_ts - ts_ms < 900000 THEN 'paid' ELSE 'timeout' END AS status
+FROM o WHERE event_type = 'create'
+"""
+
+
+def login_fail_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream sign-in attempts and write an alert for three consecutive failures within 10 s,
+    ignoring attempts over 3 s late; end-of-input markers release the last attempts."""
+    run = run_folder(spark, "login_fail_alerts_stream")
+    control = os.path.join(run, "control")
+    schema = read_table_stream(spark, tables_dir, "login_attempts").schema
+    markers.write_end_of_input(spark, control, schema, "user_id", "ts_ms")
+    attempts = read_table_stream(spark, tables_dir, "login_attempts").unionByName(
+        markers.control_stream(spark, control, schema))
+    alerts = os.path.join(run, "alerts")
+    logins.login_alerts(attempts, alerts, os.path.join(run, "state"), os.path.join(run, "checkpoint"))
+    return read_batches(spark, alerts, logins.ALERT_SCHEMA)
+
+
+LOGIN_FAIL_ALERTS_STREAM_SQL = """
+WITH a AS (SELECT epoch_us(received_ts) AS arr, max(ts_ms) AS amax FROM login_attempts GROUP BY 1),
+p AS (SELECT arr, max(amax) OVER (ORDER BY arr ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pmax FROM a),
+accepted AS (SELECT l.* FROM login_attempts l JOIN p ON epoch_us(l.received_ts) = p.arr
+             WHERE p.pmax IS NULL OR l.ts_ms >= p.pmax - 3000),
+o AS (SELECT user_id, ts_ms, coalesce(status = 'fail', false) AS f,
+             lag(ts_ms, 2) OVER w AS t2, lag(coalesce(status = 'fail', false), 1) OVER w AS f1,
+             lag(coalesce(status = 'fail', false), 2) OVER w AS f2
+      FROM accepted WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, attempt_id))
+SELECT user_id, t2 AS first_ts, ts_ms AS last_ts FROM o WHERE f AND f1 AND f2 AND ts_ms - t2 < 10000
+"""
+
+
+def payment_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconcile the app and provider payment feeds as streams: completed pairs within 1 s, app rows
+    without a provider notice and notices without an app report, written to a results table."""
+    run = run_folder(spark, "payment_reconcile")
+    app_schema = read_table_stream(spark, tables_dir, "app_payments").schema
+    provider_schema = read_table_stream(spark, tables_dir, "provider_payments").schema
+    app_control, provider_control = os.path.join(run, "app_control"), os.path.join(run, "provider_control")
+    markers.write_end_of_input(spark, app_control, app_schema, "order_id", "ts_ms")
+    markers.write_end_of_input(spark, provider_control, provider_schema, "order_id", "ts_ms")
+    app = read_table_stream(spark, tables_dir, "app_payments").unionByName(
+        markers.control_stream(spark, app_control, app_schema))
+    provider = read_table_stream(spark, tables_dir, "provider_payments").unionByName(
+        markers.control_stream(spark, provider_control, provider_schema))
+    out = os.path.join(run, "outcomes")
+    payments.write_outcomes(payments.reconcile_streams(app, provider), out, os.path.join(run, "checkpoint"))
+    result = spark.read.parquet(out).where(F.col("order_id") != F.lit(markers.MARKER_KEY))
+    return result.select(*payments.OUTCOME_COLUMNS)
+
+
+PAYMENT_RECONCILE_SQL = """
+SELECT coalesce(a.order_id, p.order_id) AS order_id,
+       CASE WHEN a.ts_ms IS NOT NULL AND p.ts_ms IS NOT NULL THEN 'completed'
+            WHEN p.ts_ms IS NULL THEN 'third failed' ELSE 'app failed' END AS outcome,
+       a.ts_ms AS app_ts, p.ts_ms AS provider_ts, p.platform
+FROM app_payments a FULL OUTER JOIN provider_payments p
+  ON a.order_id = p.order_id AND abs(a.ts_ms - p.ts_ms) <= 1000
+"""

@@ -62,3 +62,12 @@ def run_until_done(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keyed processors with several state variables need the RocksDB state store; a query records
+    the provider in its checkpoint when it first starts."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
