@@ -266,3 +266,13 @@ k AS (SELECT *, CASE WHEN len(f) <= 1 THEN len(f)
                      ELSE list_max(list_transform(f, lambda x, i: CASE WHEN x <> '' THEN i ELSE 0 END)) END AS keep FROM s)
 SELECT seq, "user", url, unnest(f[1:keep]) AS word, CAST(length(unnest(f[1:keep])) AS INTEGER) AS len FROM k
 """
+
+UDF_STRING_HASH_SQL = """
+SELECT seq, "user", CASE WHEN "user" IS NULL THEN NULL WHEN "user" = '' THEN 0 ELSE CAST(
+  ((list_reduce(list_prepend(0::BIGINT, list_transform(string_split("user", ''), lambda ch: unicode(ch)::BIGINT)),
+     lambda acc, c: CASE WHEN c < 65536 THEN (acc * 31 + c) % 4294967296
+                         ELSE (((acc * 31 + 55296 + ((c - 65536) >> 10)) % 4294967296) * 31
+                               + 56320 + ((c - 65536) & 1023)) % 4294967296 END)
+    + 2147483648) % 4294967296 - 2147483648) AS INTEGER) END AS hash
+FROM page_hits
+"""

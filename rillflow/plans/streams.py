@@ -150,11 +150,13 @@ def unpaid_order_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFram
     run = run_folder(spark, "unpaid_order_alerts_stream")
     control = os.path.join(run, "control")
     schema = read_table_stream(spark, tables_dir, "order_events").schema
-    markers.write_end_of_input(spark, control, schema, "order_id", "ts_ms")
     events = read_table_stream(spark, tables_dir, "order_events").unionByName(
         markers.control_stream(spark, control, schema))
     paid, timeouts = os.path.join(run, "paid"), os.path.join(run, "timeouts")
-    orders.write_order_outcomes(orders.order_outcomes(events), paid, timeouts, os.path.join(run, "checkpoint"))
+    outcomes = orders.order_outcomes(events)
+    markers.run_to_end_of_input(
+        lambda: orders.write_order_outcomes(outcomes, paid, timeouts, os.path.join(run, "checkpoint")),
+        spark, control, schema, "order_id", "ts_ms")
     return read_batches(spark, paid, orders.OUTPUT_SCHEMA).unionByName(
         read_batches(spark, timeouts, orders.OUTPUT_SCHEMA))
 
@@ -177,11 +179,12 @@ def login_fail_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "login_fail_alerts_stream")
     control = os.path.join(run, "control")
     schema = read_table_stream(spark, tables_dir, "login_attempts").schema
-    markers.write_end_of_input(spark, control, schema, "user_id", "ts_ms")
     attempts = read_table_stream(spark, tables_dir, "login_attempts").unionByName(
         markers.control_stream(spark, control, schema))
     alerts = os.path.join(run, "alerts")
-    logins.login_alerts(attempts, alerts, os.path.join(run, "state"), os.path.join(run, "checkpoint"))
+    markers.run_to_end_of_input(
+        lambda: logins.login_alerts(attempts, alerts, os.path.join(run, "state"), os.path.join(run, "checkpoint")),
+        spark, control, schema, "user_id", "ts_ms")
     return read_batches(spark, alerts, logins.ALERT_SCHEMA)
 
 
@@ -205,14 +208,17 @@ def payment_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     app_schema = read_table_stream(spark, tables_dir, "app_payments").schema
     provider_schema = read_table_stream(spark, tables_dir, "provider_payments").schema
     app_control, provider_control = os.path.join(run, "app_control"), os.path.join(run, "provider_control")
-    markers.write_end_of_input(spark, app_control, app_schema, "order_id", "ts_ms")
-    markers.write_end_of_input(spark, provider_control, provider_schema, "order_id", "ts_ms")
     app = read_table_stream(spark, tables_dir, "app_payments").unionByName(
         markers.control_stream(spark, app_control, app_schema))
     provider = read_table_stream(spark, tables_dir, "provider_payments").unionByName(
         markers.control_stream(spark, provider_control, provider_schema))
     out = os.path.join(run, "outcomes")
-    payments.write_outcomes(payments.reconcile_streams(app, provider), out, os.path.join(run, "checkpoint"))
+    outcomes = payments.reconcile_streams(app, provider)
+    checkpoint = os.path.join(run, "checkpoint")
+    payments.write_outcomes(outcomes, out, checkpoint)
+    markers.write_end_of_input(spark, app_control, app_schema, "order_id", "ts_ms")
+    markers.write_end_of_input(spark, provider_control, provider_schema, "order_id", "ts_ms")
+    payments.write_outcomes(outcomes, out, checkpoint)
     result = spark.read.parquet(out).where(F.col("order_id") != F.lit(markers.MARKER_KEY))
     return result.select(*payments.OUTCOME_COLUMNS)
 

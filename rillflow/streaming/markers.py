@@ -1,10 +1,11 @@
 """End-of-input markers for bounded replays of event-time streams.
 
 A stream never knows that its input has ended, so timers and windows waiting for the watermark
-stay open.  Writing two marker files with a far-future event time into a control folder that the
-job also reads closes them: the first marker lifts the watermark past every real event, and the
-second gives the stream one more micro-batch in which the expired timers fire.  Jobs recognise
-markers by their key and leave them out of every output.
+stay open.  Once a job has consumed all its input, writing two marker files with a far-future event
+time into a control folder that the job also reads, and running the job again from its checkpoint,
+closes them: the first marker lifts the watermark past every real event, and the second gives the
+stream one more micro-batch in which the expired timers fire.  Jobs recognise markers by their key
+and leave them out of every output.
 """
 
 from __future__ import annotations
@@ -46,6 +47,17 @@ def write_end_of_input(spark: SparkSession, control_folder: str, schema: T.Struc
             os.path.join(control_folder, f"marker-{step}"))
 
 
+def run_to_end_of_input(run_job, spark: SparkSession, control_folder: str, schema: T.StructType,
+                        key_col: str, ts_col: str) -> None:
+    """Run a bounded job over its input, then signal end of input and run it again to flush.
+
+    ``run_job`` starts the streaming query (with a fixed checkpoint) and waits for it to stop.
+    """
+    run_job()
+    write_end_of_input(spark, control_folder, schema, key_col, ts_col)
+    run_job()
+
+
 def control_stream(spark: SparkSession, control_folder: str, schema: T.StructType) -> DataFrame:
     """The marker folder as a stream, one marker file per micro-batch."""
     os.makedirs(control_folder, exist_ok=True) if "://" not in control_folder else None

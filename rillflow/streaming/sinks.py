@@ -59,6 +59,7 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
 def run_until_done(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to stop by itself and re-raise its failure, if any."""
     query.awaitTermination()
+    query.stop()
     error = query.exception()
     if error is not None:
         raise error
