@@ -16,12 +16,18 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.columns import trunc_div
+from rillflow.session import ship_package
+
+# The hex text of a string's UTF-16 encoding is computed once and then cut into 4-digit units.
+_HEX_UNITS_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION utf16_hex_units(h STRING) RETURNS ARRAY<BIGINT>
+RETURN CASE WHEN h IS NULL THEN NULL WHEN h = '' THEN ARRAY()
+  ELSE transform(sequence(0, length(h) div 4 - 1), i -> CAST(conv(substr(h, i * 4 + 1, 4), 16, 10) AS BIGINT)) END
+"""
 
 _UTF16_UNITS_SQL = """
 CREATE OR REPLACE TEMPORARY FUNCTION utf16_units(s STRING) RETURNS ARRAY<BIGINT>
-RETURN CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN ARRAY()
-  ELSE transform(sequence(0, length(hex(encode(s, 'UTF-16BE'))) div 4 - 1),
-                 i -> CAST(conv(substr(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT)) END
+RETURN utf16_hex_units(hex(encode(s, 'UTF-16BE')))
 """
 
 _STRING_HASH_SQL = """
@@ -45,7 +51,8 @@ FROM (SELECT explode(pieces) AS piece FROM (SELECT
 
 
 def register_string_hash(spark: SparkSession) -> None:
-    """Register ``string_hash`` (and its helper ``utf16_units``) for the session."""
+    """Register ``string_hash`` (and its helpers ``utf16_units``, ``utf16_hex_units``) for the session."""
+    spark.sql(_HEX_UNITS_SQL)
     spark.sql(_UTF16_UNITS_SQL)
     spark.sql(_STRING_HASH_SQL)
 
@@ -81,6 +88,7 @@ def _weighted_avg_pandas(value: pd.Series, weight: pd.Series) -> int:
 
 def register_weighted_avg(spark: SparkSession) -> None:
     """Register ``weighted_avg(value, weight)`` as a SQL aggregate (grouped pandas UDF)."""
+    ship_package(spark)
     udaf = F.pandas_udf(_weighted_avg_pandas, "bigint")
     spark.udf.register("weighted_avg", udaf)
 

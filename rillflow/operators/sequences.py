@@ -13,47 +13,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillflow.operators import keyed
+from rillflow.session import ship_package
+
 
 def adjacent_matches(df: DataFrame, key: str, ts_col: str, tie_col: str, hit: Column, n: int,
-                     within_ms: int | None = None) -> DataFrame:
+                     within_ms: int | None = None, chunk_ms: int = keyed.DEFAULT_CHUNK_MS) -> DataFrame:
     """Every position where ``n`` adjacent rows of a key all satisfy ``hit``.
 
     Returns key, ``times`` (the n event times in order), first_ts and last_ts.  With ``within_ms``
     a match also needs ``last_ts - first_ts < within_ms``.  A null ``hit`` counts as a miss and
-    breaks a run.
+    breaks a run.  The look-back over the previous n - 1 rows runs per (key, time chunk).
     """
-    w = Window.partitionBy(key).orderBy(ts_col, tie_col)
-    frame = w.rowsBetween(-(n - 1), Window.currentRow)
-    marked = df.select(key, ts_col, tie_col, F.coalesce(hit, F.lit(False)).cast("int").alias("_hit"))
-    runs = (marked.withColumn("_hits", F.sum("_hit").over(frame))
-                  .withColumn("times", F.collect_list(ts_col).over(frame)))
-    out = runs.where((F.col("_hit") == 1) & (F.col("_hits") == n) & (F.size("times") == n))
-    out = out.select(key, "times", F.col("times")[0].alias("first_ts"), F.col(ts_col).alias("last_ts"))
+    marked = df.select(key, ts_col, tie_col, F.coalesce(hit, F.lit(False)).alias("_hit"))
+    prev = keyed.with_previous_values(marked, key, ts_col, tie_col, ["_hit", ts_col], n - 1, chunk_ms, prefix="_p")
+    cond = F.col("_hit")
+    for i in range(1, n):
+        cond = cond & F.coalesce(F.col(f"_p{i}__hit"), F.lit(False))
+    times = F.array(*[F.col(f"_p{i}_{ts_col}") for i in range(n - 1, 0, -1)], F.col(ts_col))
+    out = prev.where(cond).select(key, times.alias("times"))
+    out = out.select(key, "times", F.col("times")[0].alias("first_ts"), F.col("times")[n - 1].alias("last_ts"))
     if within_ms is not None:
         out = out.where(F.col("last_ts") - F.col("first_ts") < F.lit(within_ms))
     return out
 
 
-def adjacent_stage_matches(df: DataFrame, key: str, ts_col: str, tie_col: str, stages: list[Column]) -> DataFrame:
+def adjacent_stage_matches(df: DataFrame, key: str, ts_col: str, tie_col: str, stages: list[Column],
+                           chunk_ms: int = keyed.DEFAULT_CHUNK_MS) -> DataFrame:
     """Strict contiguity with one predicate per stage: rows i-n+1 .. i satisfy stages[0] .. stages[n-1].
 
     Returns key plus ``stage_0_ts`` .. ``stage_{n-1}_ts``.
     """
     n = len(stages)
-    w = Window.partitionBy(key).orderBy(ts_col, tie_col)
     cols = [F.coalesce(s, F.lit(False)).alias(f"_s{i}") for i, s in enumerate(stages)]
     marked = df.select(key, ts_col, tie_col, *cols)
+    stage_cols = [f"_s{i}" for i in range(n)]
+    prev = keyed.with_previous_values(marked, key, ts_col, tie_col, [*stage_cols, ts_col], n - 1, chunk_ms,
+                                      prefix="_p")
     cond = None
     outs = []
     for i in range(n):
         back = n - 1 - i
-        ok = F.lag(f"_s{i}", back).over(w) if back else F.col(f"_s{i}")
-        ts = F.lag(ts_col, back).over(w) if back else F.col(ts_col)
-        marked = marked.withColumn(f"_ok{i}", ok).withColumn(f"stage_{i}_ts", ts)
-        term = F.coalesce(F.col(f"_ok{i}"), F.lit(False))
-        cond = term if cond is None else (cond & term)
-        outs.append(f"stage_{i}_ts")
-    return marked.where(cond).select(key, *outs)
+        ok = F.col(f"_s{i}") if back == 0 else F.coalesce(F.col(f"_p{back}__s{i}"), F.lit(False))
+        ts = F.col(ts_col) if back == 0 else F.col(f"_p{back}_{ts_col}")
+        cond = ok if cond is None else (cond & ok)
+        outs.append(ts.alias(f"stage_{i}_ts"))
+    return prev.where(cond).select(key, *outs)
 
 
 def followed_by(df: DataFrame, key: str, ts_col: str, tie_col: str, is_start: Column, is_end: Column,
@@ -88,6 +93,7 @@ def run_state_machine(df: DataFrame, key: str, ts_col: str, tie_col: str, input_
     the batch size however many rows one key has.  The transition table is checked to be small
     before it is shipped to the tasks.
     """
+    ship_package(df.sparkSession)
     n = transitions.count()
     if n > _MAX_TRANSITIONS:
         raise ValueError(f"transition table has {n} rows; at most {_MAX_TRANSITIONS} are supported")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillflow.session import ship_package
+
 
 def approx_distinct(df: DataFrame, group_cols: list[str], value: str, rsd: float = 0.01,
                     out: str = "uv_est") -> DataFrame:
@@ -40,6 +42,7 @@ def frequent_items(df: DataFrame, group_col: str, item: str, k: int = 100,
     then merged per group with the same reduction.  Estimates never exceed the true count and fall
     short of it by at most ``N / (k + 1)``.  Items are compared exactly; null items are skipped.
     """
+    ship_package(df.sparkSession)
     group_type = df.schema[group_col].dataType
     schema = T.StructType([T.StructField("g", group_type), T.StructField("item", T.StringType()),
                            T.StructField("c", T.LongType())])

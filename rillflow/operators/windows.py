@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.columns import floor_div_by, floor_start, millis_timestamp
+from rillflow.operators import keyed
 
 
 def with_tumbling(df: DataFrame, ts_col: str, size_ms: int,
@@ -85,32 +86,34 @@ def session_counts(df: DataFrame, key: str, ts_col: str, gap_ms: int) -> DataFra
 
 
 def with_session_start(df: DataFrame, key: str, ts_col: str, tie_col: str, gap_ms: int,
-                       out: str = "session_start") -> DataFrame:
+                       out: str = "session_start", chunk_ms: int = keyed.DEFAULT_CHUNK_MS) -> DataFrame:
     """Tag each row with the start of its per-key gap session (rows ordered by ``ts_col``, ``tie_col``).
 
     A row opens a session when it is the key's first or follows the previous row by more than
-    ``gap_ms``; the session start is then the running maximum of opening times.
+    ``gap_ms``; the session start is the running maximum of opening times.  Both steps run per
+    (key, time chunk), so a very active key does not sit in one task.
     """
-    w = Window.partitionBy(key).orderBy(ts_col, tie_col)
-    prev = F.lag(ts_col).over(w)
-    opens = prev.isNull() | (F.col(ts_col) - prev > F.lit(gap_ms))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (df.withColumn("_opens", opens)
-              .withColumn(out, F.max(F.when(F.col("_opens"), F.col(ts_col))).over(running))
-              .drop("_opens"))
+    tie = "_order_tie"
+    ordered = keyed.with_unique_order(df, tie_col, tie)
+    prev = keyed.with_previous_values(ordered, key, ts_col, tie, [ts_col], 1, chunk_ms, prefix="_p")
+    prev_ts = F.col(f"_p1_{ts_col}")
+    opens = prev_ts.isNull() | (F.col(ts_col) - prev_ts > F.lit(gap_ms))
+    marked = prev.withColumn("_open_ts", F.when(opens, F.col(ts_col))).drop(f"_p1_{ts_col}")
+    return keyed.with_running_max(marked, key, ts_col, tie, "_open_ts", out, chunk_ms).drop("_open_ts", tie)
 
 
 def count_windows(df: DataFrame, key: str, ts_col: str, tie_col: str,
-                  size: int, slide: int) -> DataFrame:
+                  size: int, slide: int, chunk_ms: int = keyed.DEFAULT_CHUNK_MS) -> DataFrame:
     """At every ``slide``-th row of a key, summarise the key's last ``size`` rows.
 
-    Returns key, n (row number), cnt (rows covered), first_ts and last_ts.
+    Returns key, n (row number), cnt (rows covered), first_ts and last_ts.  Row numbers and the
+    look-back over the previous ``size - 1`` rows are computed per (key, time chunk).
     """
-    w = Window.partitionBy(key).orderBy(ts_col, tie_col)
-    frame = w.rowsBetween(-(size - 1), Window.currentRow)
-    return (df.select(key, ts_col, tie_col)
-              .withColumn("n", F.row_number().over(w).cast("bigint"))
-              .withColumn("cnt", F.count(F.lit(1)).over(frame))
-              .withColumn("first_ts", F.min(ts_col).over(frame))
-              .where(F.col("n") % F.lit(slide) == 0)
-              .select(key, "n", "cnt", "first_ts", F.col(ts_col).alias("last_ts")))
+    tie = "_order_tie"
+    base = keyed.with_unique_order(df.select(key, ts_col, tie_col), tie_col, tie)
+    prev = keyed.with_previous_values(base, key, ts_col, tie, [ts_col], size - 1, chunk_ms, prefix="_p")
+    numbered = keyed.with_running_totals(prev, key, ts_col, tie, "n", chunk_ms=chunk_ms)
+    earliest = F.coalesce(*[F.col(f"_p{i}_{ts_col}") for i in range(size - 1, 0, -1)], F.col(ts_col))
+    return (numbered.where(F.col("n") % F.lit(slide) == 0)
+                    .select(key, "n", F.least(F.col("n"), F.lit(size)).cast("bigint").alias("cnt"),
+                            earliest.alias("first_ts"), F.col(ts_col).alias("last_ts")))

@@ -3,11 +3,12 @@ views, rule matching over consecutive actions, and the union of two click feeds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.columns import contains_any, millis_timestamp, url_action
 from rillflow.operators import joins as J
+from rillflow.operators import keyed
 from rillflow.sources.lines import parse_clicks
 from rillflow.sources.tables import read_table
 
@@ -129,12 +130,10 @@ def broadcast_rule_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits = read_table(spark, tables_dir, "page_hits")
     relevant = (hits.where(F.col("user").isNotNull() & contains_any("url", ["login", "pay", "buy"]))
                     .select("user", "seq", "ts_ms", url_action("url").alias("action")))
-    w = Window.partitionBy("user").orderBy("ts_ms", "seq")
-    pairs = (relevant.withColumn("prev_action", F.lag("action").over(w))
-                     .withColumn("prev_ts", F.lag("ts_ms").over(w))
-                     .where(F.col("prev_ts").isNotNull())
-                     .select("user", "prev_action", F.col("action").alias("cur_action"), "prev_ts",
-                             F.col("ts_ms").alias("cur_ts")))
+    prev = keyed.with_previous_values(relevant, "user", "ts_ms", "seq", ["action", "ts_ms"], 1, prefix="prev")
+    pairs = (prev.where(F.col("prev1_ts_ms").isNotNull())
+                 .select("user", F.col("prev1_action").alias("prev_action"), F.col("action").alias("cur_action"),
+                         F.col("prev1_ts_ms").alias("prev_ts"), F.col("ts_ms").alias("cur_ts")))
     rules = J.rule_in_force(read_table(spark, tables_dir, "action_rules"), "valid_from", "rule_id")
     matched = J.match_action_pairs(pairs, rules, "prev_action", "cur_action", millis_timestamp("cur_ts"))
     return matched.select("user", "rule_id", "prev_ts", "cur_ts")

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from rillflow.functions.columns import epoch_millis
 from rillflow.operators import keyed
+from rillflow.session import ship_package
 from rillflow.sources.tables import read_table
 
 
@@ -111,6 +112,7 @@ def periodic_reports(clicks: DataFrame, key: str, ts_col: str, tie_col: str, int
     scan walks each partition in Arrow batches with the pending timer and running count of the
     current key carried across batches, so memory stays bounded however many clicks a key has.
     """
+    ship_package(clicks.sparkSession)
     key_type = clicks.schema[key].dataType
     rows = (clicks.select(F.col(key).alias("_k"), F.col(ts_col).alias("_ts"), F.col(tie_col).alias("_tie"))
                   .repartition(F.col("_k")).sortWithinPartitions("_k", "_ts", "_tie"))

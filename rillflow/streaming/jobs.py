@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.operators import changelog as CL
+from rillflow.session import ship_package
 from rillflow.sources import lines as P
 from rillflow.streaming.sinks import list_partition_values, read_batches, run_until_done, write_batch
 
@@ -116,46 +117,78 @@ def upsert_user_counts(clicks: DataFrame, table: str, checkpoint: str) -> None:
 # ---------------------------------------------------------------- chunked delivery to an external writer
 
 class FolderChunkWriter:
-    """An external writer that stores each delivered chunk as one JSON-lines file.
+    """An external writer that stores delivered chunks as JSON lines, one file per batch and partition.
 
-    The file name carries the batch id, partition and chunk number, so a chunk delivered again
-    after a restart replaces its earlier copy.
+    The first chunk of a (batch, partition) starts its file afresh and later chunks append to it,
+    so a batch delivered again after a restart replaces its earlier copy instead of adding to it.
+    The open file is kept between chunks and closed by :meth:`close` at the end of the partition.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
+        self._open: dict = {}
 
     def __call__(self, batch_id: int, partition: int, chunk_no: int, rows: list[dict]) -> None:
-        os.makedirs(self.folder, exist_ok=True)
-        name = os.path.join(self.folder, f"b{batch_id:08d}-p{partition:05d}-c{chunk_no:08d}.json")
-        tmp = name + ".tmp"
-        with open(tmp, "w", encoding="utf-8") as out:
-            for row in rows:
-                out.write(json.dumps(row, ensure_ascii=False) + "\n")
-        os.replace(tmp, name)
+        key = (batch_id, partition)
+        out = self._open.get(key)
+        if out is None or chunk_no == 0:
+            if out is not None:
+                out.close()
+            os.makedirs(self.folder, exist_ok=True)
+            name = os.path.join(self.folder, f"b{batch_id:08d}-p{partition:05d}.json")
+            out = self._open[key] = open(name, "w" if chunk_no == 0 else "a", encoding="utf-8")
+        out.write("".join(json.dumps(row, ensure_ascii=False) + "\n" for row in rows))
+
+    def close(self) -> None:
+        for out in self._open.values():
+            out.close()
+        self._open.clear()
+
+    def __getstate__(self):
+        return {"folder": self.folder}
+
+    def __setstate__(self, state):
+        self.folder = state["folder"]
+        self._open = {}
 
 
 def deliver_in_chunks(stream: DataFrame, writer: Callable[[int, int, int, list[dict]], None],
                       checkpoint: str, chunk_size: int = 10) -> None:
     """Hand every row of a stream to ``writer`` in chunks of at most ``chunk_size`` rows.
 
-    Chunks are cut inside each task; the remainder of a partition is flushed as a shorter last
-    chunk.  The writer receives the batch id with every chunk, so it can deduplicate.  Delivery is
-    at least once: after a restart the last batch may be delivered again.
+    Chunks are cut inside each task from Arrow batches, carrying a partial chunk from one batch to
+    the next; the remainder of a partition is flushed as a shorter last chunk.  The writer receives
+    the batch id with every chunk, so it can deduplicate.  Delivery is at least once: after a
+    restart the last batch may be delivered again.
     """
+    ship_package(stream.sparkSession)
+
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        def per_partition(rows):
+        def deliver(frames):
+            import pandas as pd
             from pyspark import TaskContext
             partition = TaskContext.get().partitionId()
-            chunk, chunk_no = [], 0
-            for row in rows:
-                chunk.append(row.asDict())
-                if len(chunk) == chunk_size:
-                    writer(batch_id, partition, chunk_no, chunk)
-                    chunk, chunk_no = [], chunk_no + 1
-            if chunk:
-                writer(batch_id, partition, chunk_no, chunk)
-        batch.foreachPartition(per_partition)
+            carry: list[dict] = []
+            chunk_no = 0
+            delivered = 0
+            for pdf in frames:
+                records = carry + pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+                full = len(records) - len(records) % chunk_size
+                for start in range(0, full, chunk_size):
+                    writer(batch_id, partition, chunk_no, records[start:start + chunk_size])
+                    chunk_no += 1
+                delivered += full
+                carry = records[full:]
+            if carry:
+                writer(batch_id, partition, chunk_no, carry)
+                delivered += len(carry)
+            if hasattr(writer, "close"):
+                writer.close()
+            yield pd.DataFrame({"delivered": [delivered]})
+
+        # spread the work over the cluster's cores even when a batch arrives as a few large splits
+        spread = batch.repartition(batch.sparkSession.sparkContext.defaultParallelism)
+        spread.mapInPandas(deliver, "delivered long").agg(F.sum("delivered")).collect()
 
     query = (stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
                    .trigger(availableNow=True).start())
