@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Characters removed by a "control trim": every code point from U+0000 to U+0020.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters removed by a "control trim": every code point from U+0000 to U+0020.  \z is the very end
+# of the text; $ would also match before a final line terminator such as U+0085.
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Fixed user-code table of the click feeds: name -> numeric code.
 USER_CODES = {"guest": 1, "probe-bot": 2, "qa_tester": 3}
@@ -53,9 +54,10 @@ def url_path(url: ColumnOrName) -> Column:
 def url_action(url: ColumnOrName) -> Column:
     """The second piece of the URL split at the pattern './' (any character, then '/').
 
-    './login' gives 'login'; null when there is no second piece.
+    './login' gives 'login'; null when there is no second piece.  The dot matches every character,
+    line terminators included.
     """
-    return F.get(split_drop_trailing(url, "./"), 1)
+    return F.get(split_drop_trailing(url, "(?s)./"), 1)
 
 
 def contains_any(c: ColumnOrName, needles: list[str]) -> Column:

@@ -51,3 +51,19 @@ def write_balanced(df: DataFrame, path: str, n_outputs: int, fmt: str = "parquet
 def write_sharded(df: DataFrame, path: str, shard_col: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by ``shard_col`` so each shard's folder holds only its rows."""
     df.repartition(shard_col).write.mode(mode).format(fmt).partitionBy(shard_col).save(path)
+
+
+def write_routes(routed: DataFrame, route_col: str, sinks: dict[str, tuple[str, list[str]]],
+                 fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Write every route of ``routed`` to its own sink from one pass over the input.
+
+    ``sinks`` maps a route name to (path, columns kept for that route).  The routed rows are
+    persisted once, so the input is read and routed a single time however many sinks there are.
+    """
+    cached = routed.persist()
+    try:
+        for route, (path, columns) in sinks.items():
+            (cached.where(F.col(route_col) == F.lit(route)).select(*columns)
+                   .write.mode(mode).format(fmt).save(path))
+    finally:
+        cached.unpersist()

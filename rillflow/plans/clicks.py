@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions import columns as C
 from rillflow.functions import registered
 from rillflow.operators import routing
+from rillflow.session import run_folder
 from rillflow.sources.tables import read_table
 
 
@@ -233,10 +236,20 @@ def side_output_routes(df: DataFrame) -> DataFrame:
 
 
 def side_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every click routed to one output; side outputs keep three fields, the main output two."""
+    """Route every click to one output: 'side_a' and 'side_b' keep user, url and ts_ms, 'main' keeps
+    user and url.  Each route is written to its own sink in one pass; the sinks are read back."""
     routed = side_output_routes(_hits(spark, tables_dir))
-    return routed.select("route", "user", "url",
-                         F.when(F.col("route") != "main", F.col("ts_ms")).alias("ts_ms"))
+    out = run_folder(spark, "side_outputs")
+    sinks = {"side_a": (os.path.join(out, "side_a"), ["user", "url", "ts_ms"]),
+             "side_b": (os.path.join(out, "side_b"), ["user", "url", "ts_ms"]),
+             "main": (os.path.join(out, "main"), ["user", "url"])}
+    routing.write_routes(routed, "route", sinks)
+    parts = []
+    for route, (path, _columns) in sinks.items():
+        back = spark.read.parquet(path)
+        ts = F.col("ts_ms") if "ts_ms" in back.columns else F.lit(None).cast("bigint")
+        parts.append(back.select(F.lit(route).alias("route"), "user", "url", ts.alias("ts_ms")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 SIDE_OUTPUTS_SQL = """

@@ -6,11 +6,14 @@ the watermark delay; a window is open at that click while its end is above ``m``
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators import lateness as L
 from rillflow.operators import windows as W
+from rillflow.session import run_folder
 from rillflow.sources.tables import read_table
 
 _SLIDE_SIZE_MS, _SLIDE_MS, _LATENESS_MS = 10_000, 2_000, 60_000
@@ -78,13 +81,7 @@ def _url_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def allowed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding 10 s / 2 s views per URL under a 5 s watermark; windows take late rows for 1 more minute."""
-    framed = W.with_sliding(_url_clicks(spark, tables_dir).select("url", "ts_ms", "watermark_ms"),
-                            "ts_ms", _SLIDE_SIZE_MS, _SLIDE_MS)
-    classed = framed.withColumn("_class", L.classify_window("window_end", "watermark_ms", _LATENESS_MS))
-    kept = classed.where(F.col("_class") != "dropped")
-    return kept.groupBy("url", "window_start", "window_end").agg(
-        F.count(F.lit(1)).alias("cnt"),
-        F.count(F.when(F.col("_class") == "late", F.lit(1))).alias("late_cnt"))
+    return _window_counts(_url_clicks(spark, tables_dir))
 
 
 ALLOWED_LATENESS_SQL = _WATERMARK_SQL.format(delay=5000) + """,
@@ -99,13 +96,36 @@ FROM c WHERE cls <> 'drop' GROUP BY 1, 2, 3
 """
 
 
-def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clicks too late for every sliding window they belong to (5 s watermark, 1 min lateness)."""
-    clicks = _url_clicks(spark, tables_dir)
+def _late_rows(clicks: DataFrame) -> DataFrame:
     late = clicks.where(L.dropped_everywhere("ts_ms", "watermark_ms", _SLIDE_SIZE_MS, _SLIDE_MS, _LATENESS_MS))
     return late.select("seq", "user", "url", "ts_ms", "watermark_ms")
 
 
+def _window_counts(clicks: DataFrame) -> DataFrame:
+    framed = W.with_sliding(clicks.select("url", "ts_ms", "watermark_ms"), "ts_ms", _SLIDE_SIZE_MS, _SLIDE_MS)
+    classed = framed.withColumn("_class", L.classify_window("window_end", "watermark_ms", _LATENESS_MS))
+    kept = classed.where(F.col("_class") != "dropped")
+    return kept.groupBy("url", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.count(F.when(F.col("_class") == "late", F.lit(1))).alias("late_cnt"))
+
+
+def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks too late for every sliding window they belong to (5 s watermark, 1 min lateness).
+
+    The job writes the window counts and, beside them, the diverted clicks as a late-data table
+    (both from one classification of the clicks), and returns the late-data table.
+    """
+    clicks = _url_clicks(spark, tables_dir).persist()
+    try:
+        out = run_folder(spark, "late_events")
+        _window_counts(clicks).write.mode("overwrite").parquet(os.path.join(out, "counts"))
+        _late_rows(clicks).write.mode("overwrite").parquet(os.path.join(out, "late"))
+    finally:
+        clicks.unpersist()
+    return spark.read.parquet(os.path.join(out, "late"))
+
+
 LATE_EVENTS_SQL = _WATERMARK_SQL.format(delay=5000) + """
 SELECT seq, "user", url, ts_ms, m AS watermark_ms FROM h
 WHERE url IS NOT NULL AND m IS NOT NULL AND ts_ms - ts_ms % 2000 + 10000 + 60000 <= m

@@ -107,3 +107,25 @@ def test_login_alert_stream_equals_batch_over_several_batches(spark, tmp_path):
     got = sorted(tuple(r) for r in read_batches(spark, alerts, logins.ALERT_SCHEMA).collect())
     want = sorted(tuple(r) for r in patterns.login_fail_within(spark, folder).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("slide_ms", [None, 2_000])
+def test_windowed_counts_stream_equal_batch(spark, tmp_path, slide_ms):
+    from rillflow.operators import windows as W
+
+    folder = tables_dir("sf0.01")
+    hits = read_table(spark, folder, "page_hits").where(F.col("user").isNotNull())
+    src = str(tmp_path / "src")
+    _split_into_files(hits, src, "seq", 2)
+    stream = (_stream(spark, src, "page_hits").where(F.col("user").isNotNull())
+              .withColumn("event_time", F.timestamp_millis("ts_ms"))
+              .withWatermark("event_time", "1000 days"))
+    counts = W.windowed_count(stream, ["user"], "ts_ms", 10_000, slide_ms)
+    query = (counts.writeStream.outputMode("complete").format("memory")
+                   .queryName(f"windowed_counts_{slide_ms or 0}").trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = sorted(tuple(r) for r in spark.table(f"windowed_counts_{slide_ms or 0}")
+                 .select("user", "window_start", "window_end", "cnt").collect())
+    want = sorted(tuple(r) for r in W.windowed_count(hits, ["user"], "ts_ms", 10_000, slide_ms)
+                  .select("user", "window_start", "window_end", "cnt").collect())
+    assert got == want
