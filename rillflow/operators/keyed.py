@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.columns import floor_div, floor_start
 
-# Width of the time chunks a key's history is cut into for running counts and sums.
+# Width of the time chunks a key's history is cut into.  At 100 TB a key with a third of all rows over
+# two weeks puts about 1.6 GB into a 60 s chunk, a size one task sorts comfortably.
 DEFAULT_CHUNK_MS = 60_000
 
 

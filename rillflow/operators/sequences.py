@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillflow.functions.columns import floor_start
 from rillflow.operators import keyed
-from rillflow.session import ship_package
+from rillflow.session import checkpoint_root, ship_package
 
 
 def adjacent_matches(df: DataFrame, key: str, ts_col: str, tie_col: str, hit: Column, n: int,
@@ -80,44 +82,94 @@ def followed_by(df: DataFrame, key: str, ts_col: str, tie_col: str, is_start: Co
 
 
 _MAX_TRANSITIONS = 100_000
+# Start states simulated side by side; accept flags for all of them fit one 64-bit mask.
+_MAX_STATES = 62
 
 
 def run_state_machine(df: DataFrame, key: str, ts_col: str, tie_col: str, input_col: str,
                       transitions: DataFrame, start_state: str = "start", accept_state: str = "alert",
-                      from_col: str = "from_state", input_key: str = "input", to_col: str = "to_state") -> DataFrame:
+                      from_col: str = "from_state", input_key: str = "input", to_col: str = "to_state",
+                      chunk_ms: int = keyed.DEFAULT_CHUNK_MS) -> DataFrame:
     """Run a transition table over each key's inputs and return the rows after which the machine accepts.
 
     The state starts at ``start_state``; an input with no transition (or null) leads back to it.
-    Rows are hash-partitioned by key and sorted by (key, ts, tie); a pandas scan then walks each
-    partition in Arrow batches, carrying a key's state across batches, so memory stays bounded by
-    the batch size however many rows one key has.  The transition table is checked to be small
-    before it is shipped to the tasks.
+    Transitions compose, so a key's history is cut into (key, time chunk) pieces that run in
+    parallel: each piece is simulated from every possible entry state at once, recording per row
+    which entry states put the machine in the accepting state, and the piece's map from entry
+    state to exit state.  Folding those maps over a key's pieces (one small row per piece) gives
+    each piece's real entry state, and a join keeps the rows that accept from it.  The transition
+    table is checked to be small before it is shipped to the tasks.
     """
     ship_package(df.sparkSession)
     n = transitions.count()
     if n > _MAX_TRANSITIONS:
         raise ValueError(f"transition table has {n} rows; at most {_MAX_TRANSITIONS} are supported")
     table = {(r[from_col], r[input_key]): r[to_col] for r in transitions.collect()}
-    rows = (df.select(F.col(key).alias("_k"), F.col(ts_col).alias("_ts"), F.col(tie_col).alias("_tie"),
-                      F.col(input_col).alias("_in"))
-              .repartition(F.col("_k"))
-              .sortWithinPartitions("_k", "_ts", "_tie"))
-    out_schema = T.StructType([T.StructField("_k", df.schema[key].dataType),
-                               T.StructField("_tie", df.schema[tie_col].dataType),
-                               T.StructField("_ts", df.schema[ts_col].dataType)])
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current_key = object()
-        state = start_state
+    states = sorted({start_state, accept_state} | {a for a, _ in table} | set(table.values()))
+    if len(states) > _MAX_STATES:
+        raise ValueError(f"{len(states)} states; at most {_MAX_STATES} are supported")
+    inputs = sorted({i for _, i in table if i is not None})
+    state_ix = {st: i for i, st in enumerate(states)}
+    input_ix = {x: i for i, x in enumerate(inputs)}
+    start_ix, accept_ix = state_ix[start_state], state_ix[accept_state]
+    # step[s, i] = next state from state s on input i; the extra last column is "any other input"
+    step = np.full((len(states), len(inputs) + 1), start_ix, dtype=np.int64)
+    for (a, x), b in table.items():
+        if x is not None:
+            step[state_ix[a], input_ix[x]] = state_ix[b]
+    n_states = len(states)
+    weights = np.left_shift(np.int64(1), np.arange(n_states, dtype=np.int64))
+
+    key_type = df.schema[key].dataType
+    rows = (df.select(F.col(key).alias("_k"), floor_start(ts_col, chunk_ms).alias("_chunk"),
+                      F.col(ts_col).alias("_ts"), F.col(tie_col).alias("_tie"), F.col(input_col).alias("_in"))
+              .repartition(F.col("_k"), F.col("_chunk"))
+              .sortWithinPartitions("_k", "_chunk", "_ts", "_tie"))
+    out_schema = T.StructType([
+        T.StructField("_k", key_type), T.StructField("_chunk", T.LongType()),
+        T.StructField("_ts", df.schema[ts_col].dataType), T.StructField("_tie", df.schema[tie_col].dataType),
+        T.StructField("_mask", T.LongType()), T.StructField("_exit", T.ArrayType(T.IntegerType()))])
+
+    def simulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        group, current = None, None
+        summaries = []
         for pdf in batches:
-            keep = []
-            for i, (k, inp) in enumerate(zip(pdf["_k"].tolist(), pdf["_in"].tolist())):
-                if k != current_key:
-                    current_key, state = k, start_state
-                state = table.get((state, inp), start_state) if inp is not None else start_state
-                if state == accept_state:
-                    keep.append(i)
-            yield pdf.iloc[keep][["_k", "_tie", "_ts"]]
-
-    return (rows.mapInPandas(scan, out_schema)
-                .select(F.col("_k").alias(key), F.col("_tie").alias(tie_col), F.col("_ts").alias(ts_col)))
+            codes = pdf["_in"].map(input_ix).fillna(len(inputs)).astype("int64").to_numpy()
+            ks, cs = pdf["_k"].tolist(), pdf["_chunk"].tolist()
+            masks = np.zeros(len(pdf), dtype=np.int64)
+            for i in range(len(pdf)):
+                g = (ks[i], cs[i])
+                if g != group:
+                    if group is not None:
+                        summaries.append((*group, current.astype("int32").tolist()))
+                    group, current = g, np.arange(n_states, dtype=np.int64)
+                current = step[current, codes[i]]
+                masks[i] = int(weights[current == accept_ix].sum())
+            hits = pdf.assign(_mask=masks)[masks != 0]
+            yield hits[["_k", "_chunk", "_ts", "_tie", "_mask"]].assign(_exit=None)
+        if group is not None:
+            summaries.append((*group, current.astype("int32").tolist()))
+        if summaries:
+            yield pd.DataFrame({"_k": [x[0] for x in summaries], "_chunk": [x[1] for x in summaries],
+                                "_ts": None, "_tie": None, "_mask": None, "_exit": [x[2] for x in summaries]})
+
+    # written once to the shared checkpoint folder: both uses below read it, and a lost executor
+    # does not send the simulation back to the start
+    checkpoint_root(df.sparkSession)
+    simulated = rows.mapInPandas(simulate, out_schema).checkpoint()
+
+    def entry_states(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk")
+        entries, state = [], start_ix
+        for exit_map in pdf["_exit"]:
+            entries.append(state)
+            state = int(exit_map[state])
+        return pd.DataFrame({"_k": pdf["_k"], "_chunk": pdf["_chunk"], "_entry": entries})
+
+    chunks = simulated.where(F.col("_exit").isNotNull()).select("_k", "_chunk", "_exit")
+    entries = chunks.groupBy("_k").applyInPandas(
+        entry_states, T.StructType([T.StructField("_k", key_type), T.StructField("_chunk", T.LongType()),
+                                    T.StructField("_entry", T.IntegerType())]))
+    hits = simulated.where(F.col("_exit").isNull()).join(entries, ["_k", "_chunk"])
+    accepted = hits.where(F.expr("shiftright(_mask, _entry) & 1") == 1)
+    return accepted.select(F.col("_k").alias(key), F.col("_tie").alias(tie_col), F.col("_ts").alias(ts_col))

@@ -253,3 +253,33 @@ def test_sliding_windows_cover_each_row_five_times(spark, folder):
     write_tables(spark, folder, page_hits=clicks(("u", "./a", 9999), ("v", "./a", 10000)))
     got = rows(windows.sliding_page_views(spark, folder), "window_start", "cnt")
     assert got == [(0, 1), (2000, 2), (4000, 2), (6000, 2), (8000, 2), (10000, 1)]
+
+
+def test_state_machine_matches_brute_force_across_chunks(spark, folder):
+    import random
+
+    rng = random.Random(7)
+    transitions = [("start", "fail", "one"), ("start", "success", "done"), ("one", "fail", "two"),
+                   ("one", "success", "done"), ("two", "fail", "alert"), ("two", "success", "done"),
+                   ("alert", "fail", "alert"), ("alert", "success", "done"), ("done", "fail", "one"),
+                   ("done", "success", "done")]
+    table = {(a, b): c for a, b, c in transitions}
+    events = []
+    for user in ("hot", "cold"):
+        t = 1_000
+        for _ in range(3000 if user == "hot" else 200):
+            t += rng.choice([5, 400, 2_000, 70_000])
+            events.append((user, rng.choice(["fail", "fail", "fail", "success", "FAIL", None]), t))
+    write_tables(spark, folder, login_attempts=_logins(*events),
+                 fsm_transitions=[dict(zip(["from_state", "input", "to_state"], t)) for t in transitions])
+    expected = []
+    for user in ("hot", "cold"):
+        state = "start"
+        for i, (u, status, t) in enumerate(events):
+            if u != user:
+                continue
+            state = table.get((state, status), "start")
+            if state == "alert":
+                expected.append((user, i, t))
+    got = rows(patterns.login_state_machine(spark, folder), "user_id", "attempt_id", "ts_ms")
+    assert got == sorted(expected)
