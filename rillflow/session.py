@@ -71,14 +71,20 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the Python workers of ``spark`` (once per application).
+    """Make this package's code available to the Python workers of ``spark`` (once per application).
 
     Jobs that run Python on executors (pandas scans, sketches, stateful processors, sinks) refer to
-    the package's functions and classes; the workers load them from a zip of the package that the
-    driver writes under the checkpoint root and adds with ``addPyFile``.
+    the package's functions and classes.  They are pickled by value, so a worker needs no copy of
+    the package; a zip of the package, written under the checkpoint root and added with
+    ``addPyFile``, also covers anything reached by reference.
     """
     import zipfile
 
+    from pyspark import cloudpickle
+
+    import rillflow
+
+    cloudpickle.register_pickle_by_value(rillflow)
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from rillflow.operators import changelog as CL
 from rillflow.session import ship_package
 from rillflow.sources import lines as P
-from rillflow.streaming.sinks import list_partition_values, read_batches, run_until_done, write_batch
+from rillflow.streaming.sinks import (list_partition_values, read_batches, run_until_done, state_partitions,
+                                      write_batch)
 
 
 def copy_stream(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet") -> None:
@@ -109,8 +110,9 @@ def upsert_user_counts(clicks: DataFrame, table: str, checkpoint: str) -> None:
             merged = changed
         merged.write.mode("overwrite").parquet(target)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(per_batch)
-                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_partitions(clicks.sparkSession):
+        query = (counts.writeStream.outputMode("update").foreachBatch(per_batch)
+                       .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_done(query)
 
 
@@ -241,8 +243,9 @@ def top_users_changelog(counts_stream: DataFrame, n: int, snapshot_table: str, c
         write_batch(top.select(*TOP_SCHEMA.fieldNames()), snapshot_table, batch_id)
         write_batch(changes.withColumn("batch", F.lit(batch_id)), changelog_table, batch_id)
 
-    query = (counts_stream.writeStream.outputMode("complete").foreachBatch(per_batch)
-                          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_partitions(counts_stream.sparkSession):
+        query = (counts_stream.writeStream.outputMode("complete").foreachBatch(per_batch)
+                              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_done(query)
 
 

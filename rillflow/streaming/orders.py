@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from rillflow.session import ship_package
 from rillflow.streaming.markers import MARKER_KEY
-from rillflow.streaming.sinks import run_until_done, use_rocksdb_state, write_batch
+from rillflow.streaming.sinks import run_until_done, state_partitions, use_rocksdb_state, write_batch
 
 OUTPUT_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()), T.StructField("user_id", T.StringType()),
@@ -141,6 +141,7 @@ def write_order_outcomes(outcomes: DataFrame, paid_table: str, timeout_table: st
             batch.unpersist()
 
     use_rocksdb_state(outcomes.sparkSession)
-    query = (outcomes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
-                     .trigger(availableNow=True).start())
+    with state_partitions(outcomes.sparkSession):
+        query = (outcomes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+                         .trigger(availableNow=True).start())
     run_until_done(query)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillflow.streaming.sinks import run_until_done
+from rillflow.streaming.sinks import run_until_done, state_partitions
 
 OUTCOME_COLUMNS = ["order_id", "outcome", "app_ts", "provider_ts", "platform"]
 
@@ -37,6 +37,8 @@ def reconcile_streams(app: DataFrame, provider: DataFrame, tolerance_ms: int = 1
 
 def write_outcomes(outcomes: DataFrame, path: str, checkpoint: str) -> None:
     """Append outcomes to a Parquet results table; the file sink log keeps restarts exactly-once."""
-    query = (outcomes.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-                     .outputMode("append").trigger(availableNow=True).start())
+    with state_partitions(outcomes.sparkSession):
+        query = (outcomes.writeStream.format("parquet").option("path", path)
+                         .option("checkpointLocation", checkpoint)
+                         .outputMode("append").trigger(availableNow=True).start())
     run_until_done(query)

@@ -72,3 +72,26 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     """Keyed processors with several state variables need the RocksDB state store; a query records
     the provider in its checkpoint when it first starts."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
+class state_partitions:
+    """Context manager: start a stateful stream with ``n`` state partitions (default: the cluster's
+    parallelism), restoring the session's shuffle setting afterwards.
+
+    A stream fixes its number of state partitions when it first starts and keeps it in the
+    checkpoint, so the value only matters for the first run.
+    """
+
+    def __init__(self, spark: SparkSession, n: int | None = None):
+        self.spark = spark
+        self.n = n or spark.sparkContext.defaultParallelism
+        self.saved = None
+
+    def __enter__(self):
+        self.saved = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.conf.set("spark.sql.shuffle.partitions", str(self.n))
+        return self
+
+    def __exit__(self, *exc):
+        self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
+        return False
