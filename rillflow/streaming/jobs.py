@@ -254,3 +254,19 @@ def latest_snapshot(spark: SparkSession, snapshot_table: str) -> DataFrame:
     snaps = read_batches(spark, snapshot_table, _SNAPSHOT_SCHEMA)
     last = snaps.agg(F.max("batch_id")).first()[0]
     return snaps.where(F.col("batch_id") == F.lit(last)).select(*TOP_SCHEMA.fieldNames())
+
+
+# ---------------------------------------------------------------- merged click feeds
+
+def union_click_streams(hits: DataFrame, lines: DataFrame, max_delay: str = "1 minute") -> DataFrame:
+    """Merge a click stream (user, url, ts_ms) with a stream of raw click lines into one bag of clicks.
+
+    Every input keeps its own watermark; Spark's default multiple-watermark policy (``min``) makes
+    the merged stream's event time advance with the slower input, so a lagging feed does not turn
+    the other's rows late.  Rows carry their ``origin`` ('hits' or 'lines').
+    """
+    def timed(df: DataFrame, origin: str) -> DataFrame:
+        return (df.select("user", "url", "ts_ms", F.lit(origin).alias("origin"))
+                  .withColumn("event_time", F.timestamp_millis("ts_ms"))
+                  .withWatermark("event_time", max_delay))
+    return timed(hits, "hits").unionByName(timed(P.parse_clicks(lines), "lines"))

@@ -129,3 +129,21 @@ def test_windowed_counts_stream_equal_batch(spark, tmp_path, slide_ms):
     want = sorted(tuple(r) for r in W.windowed_count(hits, ["user"], "ts_ms", 10_000, slide_ms)
                   .select("user", "window_start", "window_end", "cnt").collect())
     assert got == want
+
+
+def test_union_of_click_streams_keeps_every_row(spark, tmp_path):
+    from rillflow.plans.joins import union_streams
+
+    folder = tables_dir("sf0.01")
+    hits_src, lines_src = str(tmp_path / "hits"), str(tmp_path / "lines")
+    _split_into_files(read_table(spark, folder, "page_hits"), hits_src, "seq", 2)
+    _split_into_files(read_table(spark, folder, "log_lines"), lines_src, "line_id", 2)
+    merged = jobs.union_click_streams(_stream(spark, hits_src, "page_hits"), _stream(spark, lines_src, "log_lines"))
+    out = str(tmp_path / "out")
+    jobs.copy_stream(merged.drop("event_time"), out, str(tmp_path / "ckpt"))
+    def key(t):
+        return tuple((v is None, "" if v is None else str(v)) for v in t)
+
+    got = sorted((tuple(r) for r in spark.read.parquet(out).select("user", "url", "ts_ms", "origin").collect()), key=key)
+    want = sorted((tuple(r) for r in union_streams(spark, folder).collect()), key=key)
+    assert got == want
