@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 from rillflow.functions.columns import event_text, millis_timestamp, seconds_timestamp
 from rillflow.session import run_folder
 from rillflow.sources import lines as P
-from rillflow.sources.tables import read_table_stream
+from rillflow.sources.tables import read_table, read_table_stream
 from rillflow.streaming import jobs, logins, markers, orders, payments
+from rillflow.streaming import keyed as scans
 from rillflow.streaming.sinks import read_batches
 
 
@@ -231,3 +232,63 @@ SELECT coalesce(a.order_id, p.order_id) AS order_id,
 FROM app_payments a FULL OUTER JOIN provider_payments p
   ON a.order_id = p.order_id AND abs(a.ts_ms - p.ts_ms) <= 1000
 """
+
+
+def _scan_stream(spark: SparkSession, tables_dir: str, table: str, key: str, job: str, step, columns: list[str],
+                 ts_col: str, tie_col: str, output: T.StructType, where=None) -> DataFrame:
+    run = run_folder(spark, job)
+    control = os.path.join(run, "control")
+    schema = read_table_stream(spark, tables_dir, table).schema
+    source = read_table_stream(spark, tables_dir, table).unionByName(markers.control_stream(spark, control, schema))
+    if where is not None:
+        source = source.where(where | (F.col(key) == F.lit(markers.MARKER_KEY)))
+    results = scans.ordered_scan(source, step, key, ts_col, tie_col, columns, output)
+    out = os.path.join(run, "results")
+    markers.run_to_end_of_input(lambda: scans.write_scan_results(results, out, os.path.join(run, "checkpoint")),
+                                spark, control, schema, key, ts_col)
+    back = spark.read.schema(output).parquet(out)
+    return back.where(F.col(output.fieldNames()[0]) != F.lit(markers.MARKER_KEY))
+
+
+def running_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running click count per user over the click stream, released in event-time order."""
+    output = T.StructType([T.StructField("user", T.StringType()), T.StructField("seq", T.LongType()),
+                           T.StructField("ts_ms", T.LongType()), T.StructField("cnt", T.LongType())])
+    step = scans.RunningCountStep("user", "ts_ms", "seq")
+    return _scan_stream(spark, tables_dir, "page_hits", "user", "running_count_stream", step,
+                        ["user", "seq", "ts_ms"], "ts_ms", "seq", output, where=F.col("user").isNotNull())
+
+
+RUNNING_COUNT_STREAM_SQL = """
+SELECT "user", seq, ts_ms, row_number() OVER (PARTITION BY "user" ORDER BY ts_ms, seq) AS cnt
+FROM page_hits WHERE "user" IS NOT NULL
+"""
+
+
+def login_state_machine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The login state machine over the sign-in stream: an alert row whenever a user's statuses
+    drive the transition table into its accepting state."""
+    transitions = read_table(spark, tables_dir, "fsm_transitions")
+    if transitions.limit(100_001).count() > 100_000:
+        raise ValueError("the transition table is too large to ship to every task")
+    table = {(r["from_state"], r["input"]): r["to_state"] for r in transitions.collect()}
+    output = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("attempt_id", T.LongType()),
+                           T.StructField("ts_ms", T.LongType())])
+    step = scans.StateMachineStep("user_id", "ts_ms", "attempt_id", "status", table)
+    return _scan_stream(spark, tables_dir, "login_attempts", "user_id", "login_state_machine_stream", step,
+                        ["user_id", "attempt_id", "ts_ms", "status"], "ts_ms", "attempt_id", output)
+
+
+LOGIN_STATE_MACHINE_STREAM_SQL = """
+WITH RECURSIVE o AS (SELECT user_id, attempt_id, ts_ms, status,
+                            row_number() OVER (PARTITION BY user_id ORDER BY ts_ms, attempt_id) AS rn
+                     FROM login_attempts),
+t AS (SELECT DISTINCT from_state, "input", to_state FROM fsm_transitions),
+run(user_id, rn, state) AS (
+  SELECT user_id, 0::BIGINT, 'start' FROM o GROUP BY user_id
+  UNION ALL
+  SELECT r.user_id, o.rn, coalesce(t.to_state, 'start')
+  FROM run r JOIN o ON o.user_id = r.user_id AND o.rn = r.rn + 1
+  LEFT JOIN t ON t.from_state = r.state AND t."input" = o.status)
+SELECT o.user_id, o.attempt_id, o.ts_ms FROM run JOIN o USING (user_id, rn) WHERE run.state = 'alert'
+"""

@@ -147,3 +147,28 @@ def test_union_of_click_streams_keeps_every_row(spark, tmp_path):
     got = sorted((tuple(r) for r in spark.read.parquet(out).select("user", "url", "ts_ms", "origin").collect()), key=key)
     want = sorted((tuple(r) for r in union_streams(spark, folder).collect()), key=key)
     assert got == want
+
+
+def test_ordered_scan_stream_equals_batch_with_disorder(spark, tmp_path):
+    from rillflow.plans import state
+    from rillflow.streaming import keyed as scans
+
+    folder = tables_dir("sf0.01")
+    hits = read_table(spark, folder, "page_hits").where(F.col("user").isNotNull())
+    src, control = str(tmp_path / "src"), str(tmp_path / "control")
+    # arrival order (ingest_ts) differs from event time: rows reach the stream out of order
+    with_arrival = hits.withColumn("_arr", F.unix_micros("ingest_ts"))
+    for i, path in enumerate(_split_into_files(with_arrival, str(tmp_path / "tmp"), "_arr", 3)):
+        spark.read.parquet(path).drop("_arr").coalesce(1).write.parquet(os.path.join(src, f"part-{i}"))
+    stream = _stream(spark, src, "page_hits").unionByName(markers.control_stream(spark, control, SCHEMAS["page_hits"]))
+    output = "user string, seq long, ts_ms long, cnt long"
+    from pyspark.sql.types import _parse_datatype_string
+    results = scans.ordered_scan(stream.where(F.col("user").isNotNull() | (F.col("user") == markers.MARKER_KEY)),
+                                 scans.RunningCountStep("user", "ts_ms", "seq"), "user", "ts_ms", "seq",
+                                 ["user", "seq", "ts_ms"], _parse_datatype_string(output), max_delay="7 hours")
+    out = str(tmp_path / "out")
+    markers.run_to_end_of_input(lambda: scans.write_scan_results(results, out, str(tmp_path / "ckpt")),
+                                spark, control, SCHEMAS["page_hits"], "user", "ts_ms")
+    got = sorted(tuple(r) for r in spark.read.parquet(out).where(F.col("user") != markers.MARKER_KEY).collect())
+    want = sorted(tuple(r) for r in state.running_count(spark, folder).collect())
+    assert got == want
