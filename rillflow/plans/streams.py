@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillflow.functions.columns import event_text, millis_timestamp, seconds_timestamp
+from rillflow.functions.columns import contains_any, event_text, millis_timestamp, seconds_timestamp, url_action
+from rillflow.operators import joins as J
+from rillflow.plans.joins import BROADCAST_RULE_MATCH_SQL
 from rillflow.session import run_folder
 from rillflow.sources import lines as P
 from rillflow.sources.tables import read_table, read_table_stream
@@ -292,3 +294,33 @@ run(user_id, rn, state) AS (
   LEFT JOIN t ON t.from_state = r.state AND t."input" = o.status)
 SELECT o.user_id, o.attempt_id, o.ts_ms FROM run JOIN o USING (user_id, rn) WHERE run.state = 'alert'
 """
+
+
+def broadcast_rule_match_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule matching on the click stream: consecutive relevant actions of a user, in event-time
+    order, joined with the action-pair rule in force at the second action.  The rules table is read
+    again in every micro-batch, so a newly written rule version applies from then on."""
+    run = run_folder(spark, "broadcast_rule_match_stream")
+    control = os.path.join(run, "control")
+    schema = read_table_stream(spark, tables_dir, "page_hits").schema
+    clicks = read_table_stream(spark, tables_dir, "page_hits").unionByName(
+        markers.control_stream(spark, control, schema))
+    relevant = (clicks.where((F.col("user").isNotNull() & contains_any("url", ["login", "pay", "buy"]))
+                             | (F.col("user") == F.lit(markers.MARKER_KEY)))
+                      .select("user", "seq", "ts_ms", url_action("url").alias("action")))
+    pair_schema = T.StructType([T.StructField("user", T.StringType()), T.StructField("prev_action", T.StringType()),
+                                T.StructField("cur_action", T.StringType()), T.StructField("prev_ts", T.LongType()),
+                                T.StructField("cur_ts", T.LongType())])
+    pairs = scans.ordered_scan(relevant, scans.PreviousPairStep("user", "ts_ms", "action"), "user", "ts_ms", "seq",
+                               ["user", "seq", "ts_ms", "action"], pair_schema)
+    rules = J.rule_in_force(read_table(spark, tables_dir, "action_rules"), "valid_from", "rule_id")
+    matched = J.match_action_pairs(pairs, rules, "prev_action", "cur_action", F.timestamp_millis("cur_ts"))
+    out = os.path.join(run, "matches")
+    results = matched.select("user", "rule_id", "prev_ts", "cur_ts")
+    markers.run_to_end_of_input(lambda: scans.write_scan_results(results, out, os.path.join(run, "checkpoint")),
+                                spark, control, schema, "user", "ts_ms")
+    return spark.read.parquet(out).where(F.col("user") != F.lit(markers.MARKER_KEY))
+
+
+# The stream form must give exactly the rows of the batch job.
+BROADCAST_RULE_MATCH_STREAM_SQL = BROADCAST_RULE_MATCH_SQL

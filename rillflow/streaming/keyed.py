@@ -46,6 +46,20 @@ class RunningCountStep(KeyedStep):
         return state, [(row[self.key], row[self.tie_col], row[self.ts_col], state)]
 
 
+class PreviousPairStep(KeyedStep):
+    """Output (key, previous value, value, previous ts, ts) for every row after the key's first."""
+
+    def __init__(self, key: str, ts_col: str, value_col: str):
+        self.key, self.ts_col, self.value_col = key, ts_col, value_col
+
+    def start(self):
+        return None
+
+    def step(self, state, row):
+        out = [] if state is None else [(row[self.key], state[0], row[self.value_col], state[1], row[self.ts_col])]
+        return [row[self.value_col], row[self.ts_col]], out
+
+
 class StateMachineStep(KeyedStep):
     """Output (key, tie, ts) whenever the transition table puts the key in the accepting state."""
 
