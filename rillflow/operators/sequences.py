@@ -118,7 +118,6 @@ def run_state_machine(df: DataFrame, key: str, ts_col: str, tie_col: str, input_
         if x is not None:
             step[state_ix[a], input_ix[x]] = state_ix[b]
     n_states = len(states)
-    weights = np.left_shift(np.int64(1), np.arange(n_states, dtype=np.int64))
 
     key_type = df.schema[key].dataType
     rows = (df.select(F.col(key).alias("_k"), floor_start(ts_col, chunk_ms).alias("_chunk"),
@@ -130,44 +129,55 @@ def run_state_machine(df: DataFrame, key: str, ts_col: str, tie_col: str, input_
         T.StructField("_ts", df.schema[ts_col].dataType), T.StructField("_tie", df.schema[tie_col].dataType),
         T.StructField("_mask", T.LongType()), T.StructField("_exit", T.ArrayType(T.IntegerType()))])
 
+    step_rows = step.tolist()
+    identity = tuple(range(n_states))
+
     def simulate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, current = None, None
+        group, current = None, identity
         summaries = []
         for pdf in batches:
-            codes = pdf["_in"].map(input_ix).fillna(len(inputs)).astype("int64").to_numpy()
+            codes = pdf["_in"].map(input_ix).fillna(len(inputs)).astype("int64").tolist()
             ks, cs = pdf["_k"].tolist(), pdf["_chunk"].tolist()
-            masks = np.zeros(len(pdf), dtype=np.int64)
-            for i in range(len(pdf)):
+            masks = [0] * len(pdf)
+            for i, code in enumerate(codes):
                 g = (ks[i], cs[i])
                 if g != group:
                     if group is not None:
-                        summaries.append((*group, current.astype("int32").tolist()))
-                    group, current = g, np.arange(n_states, dtype=np.int64)
-                current = step[current, codes[i]]
-                masks[i] = int(weights[current == accept_ix].sum())
-            hits = pdf.assign(_mask=masks)[masks != 0]
+                        summaries.append((*group, list(current)))
+                    group, current = g, identity
+                current = tuple(step_rows[st][code] for st in current)
+                if accept_ix in current:
+                    masks[i] = sum(1 << j for j, st in enumerate(current) if st == accept_ix)
+            hits = pdf.assign(_mask=masks)[[m != 0 for m in masks]]
             yield hits[["_k", "_chunk", "_ts", "_tie", "_mask"]].assign(_exit=None)
         if group is not None:
-            summaries.append((*group, current.astype("int32").tolist()))
+            summaries.append((*group, list(current)))
         if summaries:
             yield pd.DataFrame({"_k": [x[0] for x in summaries], "_chunk": [x[1] for x in summaries],
                                 "_ts": None, "_tie": None, "_mask": None, "_exit": [x[2] for x in summaries]})
 
     # written once to the shared checkpoint folder: both uses below read it, and a lost executor
-    # does not send the simulation back to the start
+    # does not send the simulation back to the start (persisted first so it runs only once)
     checkpoint_root(df.sparkSession)
-    simulated = rows.mapInPandas(simulate, out_schema).checkpoint()
-
-    def entry_states(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_chunk")
-        entries, state = [], start_ix
-        for exit_map in pdf["_exit"]:
-            entries.append(state)
-            state = int(exit_map[state])
-        return pd.DataFrame({"_k": pdf["_k"], "_chunk": pdf["_chunk"], "_entry": entries})
-
-    chunks = simulated.where(F.col("_exit").isNotNull()).select("_k", "_chunk", "_exit")
-    entries = chunks.groupBy("_k").applyInPandas(
+    computed = rows.mapInPandas(simulate, out_schema).persist()
+    simulated = computed.checkpoint()
+    computed.unpersist()
+
+    def entry_states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, state = object(), start_ix
+        for pdf in batches:
+            entries = []
+            for k, exit_map in zip(pdf["_k"].tolist(), pdf["_exit"].tolist()):
+                if k != current:
+                    current, state = k, start_ix
+                entries.append(state)
+                state = int(exit_map[state])
+            yield pd.DataFrame({"_k": pdf["_k"], "_chunk": pdf["_chunk"], "_entry": entries})
+
+    # one row per (key, chunk): bounded by the keys' time span, folded in key and chunk order
+    chunks = (simulated.where(F.col("_exit").isNotNull()).select("_k", "_chunk", "_exit")
+                       .repartition(F.col("_k")).sortWithinPartitions("_k", "_chunk"))
+    entries = chunks.mapInPandas(
         entry_states, T.StructType([T.StructField("_k", key_type), T.StructField("_chunk", T.LongType()),
                                     T.StructField("_entry", T.IntegerType())]))
     hits = simulated.where(F.col("_exit").isNull()).join(entries, ["_k", "_chunk"])
