@@ -8,11 +8,16 @@ changes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillflow.functions.columns import epoch_millis, floor_start
 from rillflow.operators import ranking
+from rillflow.session import ship_package
 from rillflow.sources.tables import read_table
 
 _HOUR_MS = 3_600_000
@@ -22,22 +27,43 @@ def running_top_snapshots(clicks: DataFrame, n: int = 2, period_ms: int = _HOUR_
     """Top ``n`` users by running count at the end of every arrival period holding a click.
 
     Counts only grow, so a user in the top ``n`` at period P was among the top ``n`` of the users
-    active in its own latest period.  Those few candidates per period (a table bounded by the time
-    span, not by the number of clicks) are the only ones ranked at each later period.
+    active in its own latest period.  Those candidates (at most ``n`` per period, a table bounded
+    by the time span, not by the number of clicks) are folded in period order: each snapshot is
+    the top ``n`` of the previous snapshot and the period's candidates.
     """
+    ship_package(clicks.sparkSession)
     per_period = (clicks.where(F.col("user").isNotNull())
                         .withColumn("period", floor_start(epoch_millis("ingest_ts"), period_ms))
                         .groupBy("user", "period").agg(F.count("url").alias("n")))
     running = Window.partitionBy("user").orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     totals = per_period.withColumn("cnt", F.sum("n").over(running)).drop("n")
     candidates = ranking.top_n_per_group(totals, ["period"], [F.col("cnt").desc(), F.col("user").asc()], n,
-                                         rank_col="_r").drop("_r")
-    periods = per_period.select(F.col("period").alias("as_of")).distinct()
-    visible = periods.join(candidates, F.col("period") <= F.col("as_of"))
-    latest = visible.groupBy("as_of", "user").agg(F.max("cnt").alias("cnt"))
-    top = ranking.top_n_per_group(latest, ["as_of"], [F.col("cnt").desc(), F.col("user").asc()], n,
-                                  rank_col="row_num")
-    return top.select("as_of", F.col("user").alias("uid"), "cnt", F.col("row_num").cast("int"))
+                                         rank_col="_r").select("period", "user", "cnt")
+    schema = T.StructType([T.StructField("as_of", T.LongType()), T.StructField("uid", T.StringType()),
+                           T.StructField("cnt", T.LongType()), T.StructField("row_num", T.IntegerType())])
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best: dict[str, int] = {}
+        pending_period, rows = None, []
+        for pdf in batches:
+            for period, user, cnt in zip(pdf["period"].tolist(), pdf["user"].tolist(), pdf["cnt"].tolist()):
+                if pending_period is not None and period != pending_period:
+                    rows.extend(_snapshot(pending_period, best, n))
+                    best = dict(sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:n])
+                pending_period = period
+                best[user] = max(cnt, best.get(user, 0))
+        if pending_period is not None:
+            rows.extend(_snapshot(pending_period, best, n))
+        yield pd.DataFrame(rows, columns=schema.fieldNames())
+
+    # one ordered pass over at most n rows per period
+    ordered = candidates.repartition(1).sortWithinPartitions("period", "user")
+    return ordered.mapInPandas(fold, schema)
+
+
+def _snapshot(period: int, best: dict, n: int) -> list[tuple]:
+    top = sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:n]
+    return [(period, user, cnt, rank) for rank, (user, cnt) in enumerate(top, start=1)]
 
 
 def rank_changes(snapshots: DataFrame) -> DataFrame:

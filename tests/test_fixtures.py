@@ -1,4 +1,4 @@
-"""Jobs on small hand-made tables: the reference inputs and the boundary cases of each operator.
+"""Jobs on small hand-made tables: classic example inputs and the boundary cases of each operator.
 
 All names, orders and addresses below are made up for the tests.
 """
@@ -11,7 +11,7 @@ from rillflow.plans import clicks as CK
 from rillflow.plans import joins, lateness, patterns, rankings, state, text, windows
 from tests.tables import clicks, ts, write_tables
 
-# Click file of the original examples: (user, url, ts_ms); row 6 arrives out of order.
+# A small click file: (user, url, ts_ms); row 6 arrives out of order.
 CLICK_FILE = [("Mary", "./home", 1000), ("Bob", "./cart", 2000), ("Alice", "./prod?=1", 3000),
               ("Mary", "./prod?=2", 4000), ("Alice", "./prod?=1", 5000), ("Bob", "./prod?=3", 3000),
               ("Bob", "./prod?=3", 6000)]
