@@ -46,6 +46,36 @@ class RunningCountStep(KeyedStep):
         return state, [(row[self.key], row[self.tie_col], row[self.ts_col], state)]
 
 
+class RunningReduceStep(KeyedStep):
+    """Output (key, tie, ts, value of the key's first row, largest ts so far)."""
+
+    def __init__(self, key: str, ts_col: str, tie_col: str, value_col: str):
+        self.key, self.ts_col, self.tie_col, self.value_col = key, ts_col, tie_col, value_col
+
+    def start(self):
+        return None
+
+    def step(self, state, row):
+        first, latest = (row[self.value_col], row[self.ts_col]) if state is None else state
+        latest = max(latest, row[self.ts_col])
+        return [first, latest], [(row[self.key], row[self.tie_col], row[self.ts_col], first, latest)]
+
+
+class InactivityRunStep(KeyedStep):
+    """Output (key, tie, ts, position in the run), a run restarting after ``gap_ms`` without rows."""
+
+    def __init__(self, key: str, ts_col: str, tie_col: str, gap_ms: int):
+        self.key, self.ts_col, self.tie_col, self.gap_ms = key, ts_col, tie_col, gap_ms
+
+    def start(self):
+        return None
+
+    def step(self, state, row):
+        ts = row[self.ts_col]
+        count = 1 if state is None or ts - state[0] >= self.gap_ms else state[1] + 1
+        return [ts, count], [(row[self.key], row[self.tie_col], ts, count)]
+
+
 class PreviousPairStep(KeyedStep):
     """Output (key, previous value, value, previous ts, ts) for every row after the key's first."""
 

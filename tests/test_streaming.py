@@ -172,3 +172,40 @@ def test_ordered_scan_stream_equals_batch_with_disorder(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(out).where(F.col("user") != markers.MARKER_KEY).collect())
     want = sorted(tuple(r) for r in state.running_count(spark, folder).collect())
     assert got == want
+
+
+def test_running_reduce_and_inactivity_runs_on_a_stream(spark, tmp_path):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from rillflow.plans import state
+    from rillflow.streaming import keyed as scans
+
+    folder = tables_dir("sf0.01")
+    src, control = str(tmp_path / "src"), str(tmp_path / "control")
+    _split_into_files(read_table(spark, folder, "page_hits"), src, "seq", 2)
+    stream = (_stream(spark, src, "page_hits").unionByName(markers.control_stream(spark, control, SCHEMAS["page_hits"]))
+              .where(F.col("user").isNotNull()))
+    reduce_out = _parse_datatype_string("user string, seq long, ts_ms long, first_url string, latest_ts long")
+    runs_out = _parse_datatype_string("user string, seq long, ts_ms long, cnt long")
+    reduced = scans.ordered_scan(stream, scans.RunningReduceStep("user", "ts_ms", "seq", "url"), "user", "ts_ms",
+                                 "seq", ["user", "seq", "ts_ms", "url"], reduce_out, max_delay="7 hours")
+    runs = scans.ordered_scan(stream, scans.InactivityRunStep("user", "ts_ms", "seq", 10_000), "user", "ts_ms",
+                              "seq", ["user", "seq", "ts_ms"], runs_out, max_delay="7 hours")
+    r_out, t_out = str(tmp_path / "reduce"), str(tmp_path / "runs")
+
+    def run_both():
+        scans.write_scan_results(reduced, r_out, str(tmp_path / "ck1"))
+        scans.write_scan_results(runs, t_out, str(tmp_path / "ck2"))
+
+    markers.run_to_end_of_input(run_both, spark, control, SCHEMAS["page_hits"], "user", "ts_ms")
+
+    def key(t):
+        return tuple((v is None, "" if v is None else str(v)) for v in t)
+
+    not_marker = F.col("user") != markers.MARKER_KEY
+    got = sorted((tuple(r) for r in spark.read.parquet(r_out).where(not_marker).collect()), key=key)
+    want = sorted((tuple(r) for r in state.running_reduce(spark, folder).collect()), key=key)
+    assert got == want
+    got = sorted(tuple(r) for r in spark.read.parquet(t_out).where(not_marker).collect())
+    want = sorted(tuple(r) for r in state.ttl_count(spark, folder).collect())
+    assert got == want
