@@ -59,12 +59,26 @@ def frequent_items(df: DataFrame, group_col: str, item: str, k: int = 100,
         for g, counts in summaries.items():
             yield pd.DataFrame({"g": g, "item": counts.index.astype(object), "c": counts.values.astype("int64")})
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        merged = _reduce_summary(pdf.groupby("item")["c"].sum(), k)
-        return pd.DataFrame({"g": pdf["g"].iloc[0], "item": merged.index.astype(object),
-                             "c": merged.values.astype("int64")})
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # partial summaries arrive sorted by group; each group's counters are merged and reduced
+        current, parts = None, []
+
+        def flush():
+            merged = _reduce_summary(pd.concat(parts).groupby("item")["c"].sum(), k)
+            return pd.DataFrame({"g": current, "item": merged.index.astype(object),
+                                 "c": merged.values.astype("int64")})
+
+        for pdf in batches:
+            for g, part in pdf.groupby("g", sort=False):
+                if parts and g != current:
+                    yield flush()
+                    parts = []
+                current = g
+                parts.append(part)
+        if parts:
+            yield flush()
 
     partial = (df.select(F.col(group_col).alias("g"), F.col(item).alias("item"))
                  .mapInPandas(local, schema))
-    merged = partial.groupBy("g").applyInPandas(merge, schema)
+    merged = partial.repartition("g").sortWithinPartitions("g").mapInPandas(merge, schema)
     return merged.select(F.col("g").alias(group_col), F.col("item").alias(item), F.col("c").alias(count_col))

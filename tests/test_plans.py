@@ -34,3 +34,15 @@ def test_arrival_watermark_has_no_unpartitioned_window_over_rows(spark):
     # the only window without a partition key runs over the per-hour maxima
     unpartitioned = [line for line in plan.splitlines() if "Window [" in line and "windowspecdefinition(_hour" in line]
     assert unpartitioned, plan
+
+
+def test_running_counts_are_partitioned_by_key_and_time_chunk(spark):
+    from rillflow.plans import state
+
+    lines = _plan(state.running_count(spark, tables_dir("sf0.01"))).splitlines()
+    by_user = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(user#" in line]
+    assert by_user
+    for i in by_user:
+        if "_chunk" not in lines[i]:
+            # a shuffle on the user alone only ever carries per-chunk totals, never the rows
+            assert "HashAggregate(keys=[user#" in lines[i + 1]
