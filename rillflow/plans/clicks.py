@@ -156,15 +156,21 @@ UNION ALL SELECT seq, CAST(1 AS INTEGER), url FROM page_hits
 """
 
 
+def select_user_expr(clicks: DataFrame, user: str) -> DataFrame:
+    """One user's clicks (exact match on user), in the expression API."""
+    return clicks.where(F.col("user") == F.lit(user)).select("user", "url", "ts_ms")
+
+
+def select_user_sql(spark: SparkSession, clicks: DataFrame, user: str) -> DataFrame:
+    """One user's clicks (exact match on user), in SQL over a temporary view."""
+    clicks.createOrReplaceTempView("rillflow_clicks")
+    return spark.sql("SELECT user, url, ts_ms FROM rillflow_clicks WHERE user = :u", args={"u": user})
+
+
 def select_where(spark: SparkSession, tables_dir: str, user: str = "guest") -> DataFrame:
-    """The clicks of one user (exact match), written with the expression API and checked in SQL."""
-    hits = _hits(spark, tables_dir)
-    expr_form = hits.where(F.col("user") == F.lit(user)).select("user", "url", "ts_ms")
-    hits.createOrReplaceTempView("rillflow_clicks")
-    sql_form = spark.sql("SELECT user, url, ts_ms FROM rillflow_clicks WHERE user = :u", args={"u": user})
-    if expr_form.schema != sql_form.schema:
-        raise AssertionError("expression and SQL forms disagree on the schema")
-    return sql_form
+    """The clicks of one user (exact match), written in SQL; :func:`select_user_expr` is the same
+    query in the expression API and returns the same rows."""
+    return select_user_sql(spark, _hits(spark, tables_dir), user)
 
 
 SELECT_WHERE_SQL = """SELECT "user", url, ts_ms FROM page_hits WHERE "user" = 'guest'"""

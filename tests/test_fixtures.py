@@ -283,3 +283,14 @@ def test_state_machine_matches_brute_force_across_chunks(spark, folder):
                 expected.append((user, i, t))
     got = rows(patterns.login_state_machine(spark, folder), "user_id", "attempt_id", "ts_ms")
     assert got == sorted(expected)
+
+
+def test_select_forms_agree(spark):
+    from tests.helpers import tables_dir as data
+
+    hits = CK.read_table(spark, data("odd"), "page_hits")
+    expr_form = CK.select_user_expr(hits, "guest")
+    sql_form = CK.select_user_sql(spark, hits, "guest")
+    assert expr_form.schema == sql_form.schema
+    assert expr_form.exceptAll(sql_form).count() == 0 and sql_form.exceptAll(expr_form).count() == 0
+    assert expr_form.count() > 0
