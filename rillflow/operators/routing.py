@@ -38,9 +38,11 @@ def deal_round_robin(df: DataFrame, n_outputs: int, out_col: str = "_out") -> Da
     return ids.withColumn(out_col, F.pmod(index, F.lit(n_outputs)).cast("int")).drop("_id")
 
 
-def write_balanced(df: DataFrame, path: str, n_outputs: int, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_balanced(df: DataFrame, path: str, n_outputs: int, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write ``df`` as exactly ``n_outputs`` files whose row counts differ by at most one.
 
+    By default the target must not exist yet; pass ``mode`` to append or replace on purpose.
+
     Rows are dealt round-robin (see :func:`deal_round_robin`) and each output number is placed in
     its own partition, so which row goes where does not depend on any key.
     """
@@ -48,13 +50,13 @@ def write_balanced(df: DataFrame, path: str, n_outputs: int, fmt: str = "parquet
     dealt.repartitionById(n_outputs, F.col("_out")).drop("_out").write.mode(mode).format(fmt).save(path)
 
 
-def write_sharded(df: DataFrame, path: str, shard_col: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_sharded(df: DataFrame, path: str, shard_col: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write ``df`` partitioned by ``shard_col`` so each shard's folder holds only its rows."""
     df.repartition(shard_col).write.mode(mode).format(fmt).partitionBy(shard_col).save(path)
 
 
 def write_routes(routed: DataFrame, route_col: str, sinks: dict[str, tuple[str, list[str]]],
-                 fmt: str = "parquet", mode: str = "overwrite") -> None:
+                 fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Write every route of ``routed`` to its own sink from one pass over the input.
 
     ``sinks`` maps a route name to (path, columns kept for that route).  The routed rows are

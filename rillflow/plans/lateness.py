@@ -119,8 +119,8 @@ def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     clicks = _url_clicks(spark, tables_dir).persist()
     try:
         out = run_folder(spark, "late_events")
-        _window_counts(clicks).write.mode("overwrite").parquet(os.path.join(out, "counts"))
-        _late_rows(clicks).write.mode("overwrite").parquet(os.path.join(out, "late"))
+        _window_counts(clicks).write.parquet(os.path.join(out, "counts"))
+        _late_rows(clicks).write.parquet(os.path.join(out, "late"))
     finally:
         clicks.unpersist()
     return spark.read.parquet(os.path.join(out, "late"))
