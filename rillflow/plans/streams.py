@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from rillflow.functions.columns import contains_any, event_text, millis_timestamp, seconds_timestamp, url_action
 from rillflow.operators import joins as J
 from rillflow.plans.joins import BROADCAST_RULE_MATCH_SQL
+from rillflow.plans.patterns import LOGIN_STATE_MACHINE_SQL
+from rillflow.plans.state import RUNNING_COUNT_SQL
 from rillflow.session import run_folder
 from rillflow.sources import lines as P
 from rillflow.sources.tables import read_table, read_table_stream
@@ -185,9 +187,10 @@ def login_fail_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     attempts = read_table_stream(spark, tables_dir, "login_attempts").unionByName(
         markers.control_stream(spark, control, schema))
     alerts = os.path.join(run, "alerts")
+    # one marker is enough: the alert job releases attempts inside the batch that lifts the watermark
     markers.run_to_end_of_input(
         lambda: logins.login_alerts(attempts, alerts, os.path.join(run, "state"), os.path.join(run, "checkpoint")),
-        spark, control, schema, "user_id", "ts_ms")
+        spark, control, schema, "user_id", "ts_ms", count=1)
     return read_batches(spark, alerts, logins.ALERT_SCHEMA)
 
 
@@ -261,10 +264,8 @@ def running_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                         ["user", "seq", "ts_ms"], "ts_ms", "seq", output, where=F.col("user").isNotNull())
 
 
-RUNNING_COUNT_STREAM_SQL = """
-SELECT "user", seq, ts_ms, row_number() OVER (PARTITION BY "user" ORDER BY ts_ms, seq) AS cnt
-FROM page_hits WHERE "user" IS NOT NULL
-"""
+# The stream form must give exactly the rows of the batch job.
+RUNNING_COUNT_STREAM_SQL = RUNNING_COUNT_SQL
 
 
 def login_state_machine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,19 +282,8 @@ def login_state_machine_stream(spark: SparkSession, tables_dir: str) -> DataFram
                         ["user_id", "attempt_id", "ts_ms", "status"], "ts_ms", "attempt_id", output)
 
 
-LOGIN_STATE_MACHINE_STREAM_SQL = """
-WITH RECURSIVE o AS (SELECT user_id, attempt_id, ts_ms, status,
-                            row_number() OVER (PARTITION BY user_id ORDER BY ts_ms, attempt_id) AS rn
-                     FROM login_attempts),
-t AS (SELECT DISTINCT from_state, "input", to_state FROM fsm_transitions),
-run(user_id, rn, state) AS (
-  SELECT user_id, 0::BIGINT, 'start' FROM o GROUP BY user_id
-  UNION ALL
-  SELECT r.user_id, o.rn, coalesce(t.to_state, 'start')
-  FROM run r JOIN o ON o.user_id = r.user_id AND o.rn = r.rn + 1
-  LEFT JOIN t ON t.from_state = r.state AND t."input" = o.status)
-SELECT o.user_id, o.attempt_id, o.ts_ms FROM run JOIN o USING (user_id, rn) WHERE run.state = 'alert'
-"""
+# The stream form must give exactly the rows of the batch job.
+LOGIN_STATE_MACHINE_STREAM_SQL = LOGIN_STATE_MACHINE_SQL
 
 
 def broadcast_rule_match_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

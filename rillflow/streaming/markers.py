@@ -40,21 +40,22 @@ def marker_rows(spark: SparkSession, schema: T.StructType, key_col: str, ts_col:
 
 
 def write_end_of_input(spark: SparkSession, control_folder: str, schema: T.StructType, key_col: str,
-                       ts_col: str) -> None:
-    """Drop the two marker files into ``control_folder`` (read with one file per trigger)."""
-    for step in (0, 1):
+                       ts_col: str, count: int = 2) -> None:
+    """Drop ``count`` marker files into ``control_folder`` (read with one file per trigger)."""
+    for step in range(count):
         marker_rows(spark, schema, key_col, ts_col, step).coalesce(1).write.mode("append").parquet(
             os.path.join(control_folder, f"marker-{step}"))
 
 
 def run_to_end_of_input(run_job, spark: SparkSession, control_folder: str, schema: T.StructType,
-                        key_col: str, ts_col: str) -> None:
+                        key_col: str, ts_col: str, count: int = 2) -> None:
     """Run a bounded job over its input, then signal end of input and run it again to flush.
 
     ``run_job`` starts the streaming query (with a fixed checkpoint) and waits for it to stop.
+    Jobs that fire timers need the second marker; jobs that act inside a batch need one.
     """
     run_job()
-    write_end_of_input(spark, control_folder, schema, key_col, ts_col)
+    write_end_of_input(spark, control_folder, schema, key_col, ts_col, count)
     run_job()
 
 
