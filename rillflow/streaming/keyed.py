@@ -76,6 +76,37 @@ class InactivityRunStep(KeyedStep):
         return [ts, count], [(row[self.key], row[self.tie_col], ts, count)]
 
 
+class EveryNthMeanStep(KeyedStep):
+    """At every ``n``-th row of a key, output (key, k, floored mean of all its times so far)."""
+
+    def __init__(self, key: str, ts_col: str, n: int):
+        self.key, self.ts_col, self.n = key, ts_col, n
+
+    def start(self):
+        return [0, 0]
+
+    def step(self, state, row):
+        k, total = state[0] + 1, state[1] + row[self.ts_col]
+        out = [(row[self.key], k, total // k)] if k % self.n == 0 else []
+        return [k, total], out
+
+
+class CountWindowStep(KeyedStep):
+    """At every ``slide``-th row of a key, output (key, n, rows covered, first and last time) for its
+    last ``size`` rows; the state keeps only the last ``size`` times."""
+
+    def __init__(self, key: str, ts_col: str, size: int, slide: int):
+        self.key, self.ts_col, self.size, self.slide = key, ts_col, size, slide
+
+    def start(self):
+        return [0, []]
+
+    def step(self, state, row):
+        n, recent = state[0] + 1, (state[1] + [row[self.ts_col]])[-self.size:]
+        out = [(row[self.key], n, len(recent), recent[0], recent[-1])] if n % self.slide == 0 else []
+        return [n, recent], out
+
+
 class PreviousPairStep(KeyedStep):
     """Output (key, previous value, value, previous ts, ts) for every row after the key's first."""
 

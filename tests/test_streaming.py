@@ -209,3 +209,35 @@ def test_running_reduce_and_inactivity_runs_on_a_stream(spark, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(t_out).where(not_marker).collect())
     want = sorted(tuple(r) for r in state.ttl_count(spark, folder).collect())
     assert got == want
+
+
+def test_every_nth_mean_and_count_windows_on_a_stream(spark, tmp_path):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from rillflow.plans import state, windows
+    from rillflow.streaming import keyed as scans
+
+    folder = tables_dir("sf0.01")
+    src, control = str(tmp_path / "src"), str(tmp_path / "control")
+    _split_into_files(read_table(spark, folder, "page_hits"), src, "seq", 2)
+    stream = (_stream(spark, src, "page_hits").unionByName(markers.control_stream(spark, control, SCHEMAS["page_hits"]))
+              .where(F.col("user").isNotNull()))
+    means = scans.ordered_scan(stream, scans.EveryNthMeanStep("user", "ts_ms", 5), "user", "ts_ms", "seq",
+                               ["user", "seq", "ts_ms"], _parse_datatype_string("user string, k long, avg_ts long"),
+                               max_delay="7 hours")
+    counts = scans.ordered_scan(stream, scans.CountWindowStep("user", "ts_ms", 10, 2), "user", "ts_ms", "seq",
+                                ["user", "seq", "ts_ms"],
+                                _parse_datatype_string("user string, n long, cnt long, first_ts long, last_ts long"),
+                                max_delay="7 hours")
+    m_out, c_out = str(tmp_path / "means"), str(tmp_path / "counts")
+
+    def run_both():
+        scans.write_scan_results(means, m_out, str(tmp_path / "ck1"))
+        scans.write_scan_results(counts, c_out, str(tmp_path / "ck2"))
+
+    markers.run_to_end_of_input(run_both, spark, control, SCHEMAS["page_hits"], "user", "ts_ms")
+    not_marker = F.col("user") != markers.MARKER_KEY
+    got = sorted(tuple(r) for r in spark.read.parquet(m_out).where(not_marker).collect())
+    assert got == sorted(tuple(r) for r in state.every_nth_average(spark, folder).collect())
+    got = sorted(tuple(r) for r in spark.read.parquet(c_out).where(not_marker).collect())
+    assert got == sorted(tuple(r) for r in windows.count_windows(spark, folder).collect())
