@@ -107,6 +107,26 @@ class CountWindowStep(KeyedStep):
         return [n, recent], out
 
 
+class AdjacentHitsStep(KeyedStep):
+    """Output (key, first ts, last ts) whenever the key's last ``n`` rows are all hits (``hit_col``
+    true), optionally only when they span less than ``within_ms``; matches overlap."""
+
+    def __init__(self, key: str, ts_col: str, hit_col: str, n: int, within_ms: int | None = None):
+        self.key, self.ts_col, self.hit_col, self.n, self.within_ms = key, ts_col, hit_col, n, within_ms
+
+    def start(self):
+        return []
+
+    def step(self, state, row):
+        recent = (state + [[bool(row[self.hit_col]), row[self.ts_col]]])[-self.n:]
+        out = []
+        if len(recent) == self.n and all(hit for hit, _ in recent):
+            first, last = recent[0][1], recent[-1][1]
+            if self.within_ms is None or last - first < self.within_ms:
+                out.append((row[self.key], first, last))
+        return recent, out
+
+
 class PreviousPairStep(KeyedStep):
     """Output (key, previous value, value, previous ts, ts) for every row after the key's first."""
 

@@ -241,3 +241,27 @@ def test_every_nth_mean_and_count_windows_on_a_stream(spark, tmp_path):
     assert got == sorted(tuple(r) for r in state.every_nth_average(spark, folder).collect())
     got = sorted(tuple(r) for r in spark.read.parquet(c_out).where(not_marker).collect())
     assert got == sorted(tuple(r) for r in windows.count_windows(spark, folder).collect())
+
+
+def test_adjacent_failures_on_a_stream(spark, tmp_path):
+    from pyspark.sql.types import _parse_datatype_string
+
+    from rillflow.plans import patterns as P
+    from rillflow.streaming import keyed as scans
+
+    folder = tables_dir("sf0.01")
+    src, control = str(tmp_path / "src"), str(tmp_path / "control")
+    _split_into_files(read_table(spark, folder, "login_attempts"), src, "attempt_id", 2)
+    stream = (_stream(spark, src, "login_attempts")
+              .unionByName(markers.control_stream(spark, control, SCHEMAS["login_attempts"]))
+              .withColumn("fail", F.coalesce(F.col("status") == "fail", F.lit(False))))
+    matches = scans.ordered_scan(stream, scans.AdjacentHitsStep("user_id", "ts_ms", "fail", 3), "user_id", "ts_ms",
+                                 "attempt_id", ["user_id", "attempt_id", "ts_ms", "fail"],
+                                 _parse_datatype_string("user_id string, first_ts long, last_ts long"),
+                                 max_delay="1 minute")
+    out = str(tmp_path / "out")
+    markers.run_to_end_of_input(lambda: scans.write_scan_results(matches, out, str(tmp_path / "ck")),
+                                spark, control, SCHEMAS["login_attempts"], "user_id", "ts_ms")
+    got = sorted(tuple(r) for r in spark.read.parquet(out).where(F.col("user_id") != markers.MARKER_KEY).collect())
+    want = sorted((r["user_id"], r["first_ts"], r["third_ts"]) for r in P.login_fail_strict(spark, folder).collect())
+    assert got == want
