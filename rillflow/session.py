@@ -41,30 +41,38 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system (HDFS, S3, ...).  Only a local-mode session
-    without the setting gets a private temporary folder, so that tests and notebooks work.
+    without the setting gets a private temporary folder, kept for the life of the application, so
+    that tests and notebooks work.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+            or _ROOTS.get(sc.applicationId))
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="rillflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = _ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="rillflow-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create ``path`` on whatever file system it names (local, HDFS, S3, ...)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+    return path
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job (outputs plus checkpoints)."""
-    path = os.path.join(checkpoint_root(spark), "rillflow-runs", job, uuid.uuid4().hex)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return make_folder(spark, os.path.join(checkpoint_root(spark), "rillflow-runs", job, uuid.uuid4().hex))
 
 
 _SHIPPED: set[str] = set()
@@ -75,7 +83,7 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (pandas scans, sketches, stateful processors, sinks) refer to
     the package's functions and classes.  They are pickled by value, so a worker needs no copy of
-    the package; a zip of the package, written under the checkpoint root and added with
+    the package; a zip of the package, which Spark's driver serves to the executors through
     ``addPyFile``, also covers anything reached by reference.
     """
     import zipfile
@@ -89,7 +97,7 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(run_folder(spark, "python-package"), "rillflow.zip")
+    target = os.path.join(tempfile.mkdtemp(prefix="rillflow-package-"), "rillflow.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
         for folder, _dirs, files in os.walk(package_dir):
             for name in files:
