@@ -19,6 +19,7 @@ from rillflow.session import ship_package
 
 PIVOTS = 32
 QUERY_BLOCK, ROW_BLOCK = 1024, 4096
+TASK_ROWS = 8192     # about so many rows are searched for one block of queries by a task
 _STEP = 128          # candidates scored between two looks at the bound
 
 
@@ -71,9 +72,10 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
     rows, asked = (x.where(F.size("vector") == size) for x in (rows, asked))
     chosen = np.array([r.vector for r in rows.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()])
 
+    parts = F.sequence(F.lit(0), F.lit(common["count"] // TASK_ROWS))
     n_blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     blocks = asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(n_blocks)).alias("block")).agg(
-        F.collect_list(F.struct("id", "vector")).alias("queries"))
+        F.collect_list(F.struct("id", "vector")).alias("queries")).withColumn("part", F.explode(parts))
 
     def pack(batches):
         for batch in batches:
@@ -100,9 +102,10 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int
                     "vec_id": pa.array(np.concatenate([f[0] for f in found])),
                     "score": pa.array(np.concatenate([f[1] for f in found]).astype(np.int64))})
 
-    packed = rows.mapInArrow(pack, "ids array<long>, vectors binary, table binary").withColumn(
+    part = F.pmod(F.xxhash64(F.col("ids")[0]), F.lit(common["count"] // TASK_ROWS + 1)).cast("int")
+    packed = rows.mapInArrow(pack, "ids array<long>, vectors binary, table binary").withColumn("part", part).withColumn(
         "block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
-    best = packed.join(blocks, "block").drop("block").mapInArrow(search, "query_id long, vec_id long, score long")
+    best = packed.join(blocks, ["block", "part"]).drop("block", "part").mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
