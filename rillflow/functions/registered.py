@@ -37,16 +37,18 @@ RETURN CAST(
     % 4294967296L - 2147483648L AS INT)
 """
 
-_SPLIT_URL_SQL = """
-CREATE OR REPLACE TEMPORARY FUNCTION split_url(url STRING) RETURNS TABLE (word STRING, len INT)
-RETURN SELECT piece AS word, length(piece) AS len
-FROM (SELECT explode(pieces) AS piece FROM (SELECT
-  CASE WHEN size(split(url, '[?]', -1)) <= 1 THEN split(url, '[?]', -1)
+_URL_PIECES_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION url_pieces(url STRING) RETURNS ARRAY<STRING>
+RETURN CASE WHEN size(split(url, '[?]', -1)) <= 1 THEN split(url, '[?]', -1)
        WHEN array_position(reverse(transform(split(url, '[?]', -1), p -> p != '')), true) = 0 THEN ARRAY()
        ELSE slice(split(url, '[?]', -1), 1,
                   size(split(url, '[?]', -1))
-                  - array_position(reverse(transform(split(url, '[?]', -1), p -> p != '')), true) + 1)
-  END AS pieces))
+                  - array_position(reverse(transform(split(url, '[?]', -1), p -> p != '')), true) + 1) END
+"""
+
+_SPLIT_URL_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION split_url(url STRING) RETURNS TABLE (word STRING, len INT)
+RETURN SELECT piece AS word, length(piece) AS len FROM (SELECT explode(pieces) AS piece FROM (SELECT url_pieces(url) AS pieces))
 """
 
 
@@ -58,7 +60,12 @@ def register_string_hash(spark: SparkSession) -> None:
 
 
 def register_split_url(spark: SparkSession) -> None:
-    """Register the ``split_url`` table function for the session."""
+    """Register the ``split_url`` table function and the ``url_pieces`` array function for the session.
+
+    A join with ``LATERAL split_url(url)`` scans the table twice; over large tables explode
+    ``url_pieces(url)`` instead, which gives the same words row by row.
+    """
+    spark.sql(_URL_PIECES_SQL)
     spark.sql(_SPLIT_URL_SQL)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,17 +25,12 @@ def deal_round_robin(df: DataFrame, n_outputs: int, out_col: str = "_out") -> Da
     per-partition count: one small row per input partition.  ``df`` must be deterministic (such as
     a file scan) because it is evaluated twice.
     """
-    ids = df.withColumn("_id", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_id"), 33)
-    counts = ids.groupBy(part.alias("_p")).count().collect()
-    offsets, running = {}, 0
-    for row in sorted(counts, key=lambda r: r["_p"]):
-        offsets[row["_p"]] = running
-        running += row["count"]
-    offset_map = F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]) if offsets else None
-    position = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
-    index = (F.element_at(offset_map, part) + position) if offset_map is not None else position
-    return ids.withColumn(out_col, F.pmod(index, F.lit(n_outputs)).cast("int")).drop("_id")
+    ids = df.withColumn("_id", F.monotonically_increasing_id()).withColumn("_p", F.shiftright("_id", 33))
+    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ids.groupBy("_p").count().select("_p", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    index = F.col("_before") + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return (ids.join(F.broadcast(offsets), "_p")  # a row per input partition
+               .withColumn(out_col, F.pmod(index, F.lit(n_outputs)).cast("int")).drop("_id", "_p", "_before"))
 
 
 def write_balanced(df: DataFrame, path: str, n_outputs: int, fmt: str = "parquet", mode: str = "errorifexists") -> None:
@@ -51,8 +46,11 @@ def write_balanced(df: DataFrame, path: str, n_outputs: int, fmt: str = "parquet
 
 
 def write_sharded(df: DataFrame, path: str, shard_col: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
-    """Write ``df`` partitioned by ``shard_col`` so each shard's folder holds only its rows."""
-    df.repartition(shard_col).write.mode(mode).format(fmt).partitionBy(shard_col).save(path)
+    """Write ``df`` partitioned by ``shard_col`` so each shard's folder holds only its rows.
+
+    Small shards are gathered into few files; a large one is split over several tasks.
+    """
+    df.hint("rebalance", shard_col).write.mode(mode).format(fmt).partitionBy(shard_col).save(path)
 
 
 def write_routes(routed: DataFrame, route_col: str, sinks: dict[str, tuple[str, list[str]]],

@@ -102,17 +102,17 @@ def udf_string_hash(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def udtf_split_url(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each click joined to the (word, len) rows of its URL split at '?', through a SQL table function."""
+    """Each click with the (word, len) rows of its URL split at '?'; ``split_url`` stays registered for SQL callers."""
     registered.register_split_url(spark)
-    _hits(spark, tables_dir).where(F.col("url").isNotNull()).select("seq", "user", "url") \
-        .createOrReplaceTempView("rillflow_split_url_input")
-    return spark.sql("""
-        SELECT h.seq, h.user, h.url, s.word, s.len
-        FROM rillflow_split_url_input h, LATERAL split_url(h.url) s""")
+    pieces = F.call_function("url_pieces", F.col("url")).alias("pieces")
+    return (_hits(spark, tables_dir).where(F.col("url").isNotNull()).select("seq", "user", "url", pieces)
+            .select("seq", "user", "url", F.explode("pieces").alias("word")).withColumn("len", F.length("word")))
 
 
 def udaf_weighted_average(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each user's integer weighted mean of click times, with weight 1 per click."""
+    """Each user's integer weighted mean of click times, with weight 1 per click; ``weighted_avg`` stays
+    registered for SQL callers."""
+    registered.register_weighted_avg(spark)
     hits = _hits(spark, tables_dir).where(F.col("user").isNotNull())
     return hits.groupBy("user").agg(registered.weighted_avg(F.col("ts_ms"), F.lit(1)).alias("wavg"))
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.functions.columns import contains_any, event_text, millis_timestamp, seconds_timestamp, url_action
-from rillflow.operators import joins as J
 from rillflow.plans.joins import BROADCAST_RULE_MATCH_SQL
 from rillflow.plans.patterns import LOGIN_STATE_MACHINE_SQL
 from rillflow.plans.state import RUNNING_COUNT_SQL
@@ -25,6 +24,9 @@ from rillflow.streaming import jobs, logins, markers, orders, payments
 from rillflow.streaming import keyed as scans
 from rillflow.streaming.sinks import read_batches
 
+# The shop's feeds deliver rows up to six hours late; streams wait so long, so that none is lost.
+LATEST_ARRIVAL = "7 hours"
+
 
 def text_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the line feed as a stream that stops when exhausted; return every line unchanged."""
@@ -158,7 +160,7 @@ def unpaid_order_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFram
     events = read_table_stream(spark, tables_dir, "order_events").unionByName(
         markers.control_stream(spark, control, schema))
     paid, timeouts = os.path.join(run, "paid"), os.path.join(run, "timeouts")
-    outcomes = orders.order_outcomes(events)
+    outcomes = orders.order_outcomes(events, LATEST_ARRIVAL)
     markers.run_to_end_of_input(
         lambda: orders.write_order_outcomes(outcomes, paid, timeouts, os.path.join(run, "checkpoint")),
         spark, control, schema, "order_id", "ts_ms")
@@ -219,7 +221,7 @@ def payment_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     provider = read_table_stream(spark, tables_dir, "provider_payments").unionByName(
         markers.control_stream(spark, provider_control, provider_schema))
     out = os.path.join(run, "outcomes")
-    outcomes = payments.reconcile_streams(app, provider)
+    outcomes = payments.reconcile_streams(app, provider, LATEST_ARRIVAL)
     checkpoint = os.path.join(run, "checkpoint")
     payments.write_outcomes(outcomes, out, checkpoint)
     markers.write_end_of_input(spark, app_control, app_schema, "order_id", "ts_ms")
@@ -247,7 +249,7 @@ def _scan_stream(spark: SparkSession, tables_dir: str, table: str, key: str, job
     source = read_table_stream(spark, tables_dir, table).unionByName(markers.control_stream(spark, control, schema))
     if where is not None:
         source = source.where(where | (F.col(key) == F.lit(markers.MARKER_KEY)))
-    results = scans.ordered_scan(source, step, key, ts_col, tie_col, columns, output)
+    results = scans.ordered_scan(source, step, key, ts_col, tie_col, columns, output, LATEST_ARRIVAL)
     out = os.path.join(run, "results")
     markers.run_to_end_of_input(lambda: scans.write_scan_results(results, out, os.path.join(run, "checkpoint")),
                                 spark, control, schema, key, ts_col)
@@ -302,14 +304,13 @@ def broadcast_rule_match_stream(spark: SparkSession, tables_dir: str) -> DataFra
                                 T.StructField("cur_action", T.StringType()), T.StructField("prev_ts", T.LongType()),
                                 T.StructField("cur_ts", T.LongType())])
     pairs = scans.ordered_scan(relevant, scans.PreviousPairStep("user", "ts_ms", "action"), "user", "ts_ms", "seq",
-                               ["user", "seq", "ts_ms", "action"], pair_schema)
-    rules = J.rule_in_force(read_table(spark, tables_dir, "action_rules"), "valid_from", "rule_id")
-    matched = J.match_action_pairs(pairs, rules, "prev_action", "cur_action", F.timestamp_millis("cur_ts"))
+                               ["user", "seq", "ts_ms", "action"], pair_schema, LATEST_ARRIVAL)
     out = os.path.join(run, "matches")
-    results = matched.select("user", "rule_id", "prev_ts", "cur_ts")
-    markers.run_to_end_of_input(lambda: scans.write_scan_results(results, out, os.path.join(run, "checkpoint")),
-                                spark, control, schema, "user", "ts_ms")
-    return spark.read.parquet(out).where(F.col("user") != F.lit(markers.MARKER_KEY))
+    markers.run_to_end_of_input(
+        lambda: scans.write_rule_matches(pairs, lambda: read_table(spark, tables_dir, "action_rules"), out,
+                                         os.path.join(run, "checkpoint")), spark, control, schema, "user", "ts_ms")
+    matches = read_batches(spark, out, T.StructType.fromDDL("user string, rule_id long, prev_ts long, cur_ts long"))
+    return matches.where(F.col("user") != F.lit(markers.MARKER_KEY))
 
 
 # The stream form must give exactly the rows of the batch job.

@@ -123,11 +123,12 @@ class FolderChunkWriter:
 
     The first chunk of a (batch, partition) starts its file afresh and later chunks append to it,
     so a batch delivered again after a restart replaces its earlier copy instead of adding to it.
+    ``folder`` must be a folder that all executors mount; other stores need a writer of their own.
     The open file is kept between chunks and closed by :meth:`close` at the end of the partition.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = folder.removeprefix("file://")
         self._open: dict = {}
 
     def __call__(self, batch_id: int, partition: int, chunk_no: int, rows: list[dict]) -> None:

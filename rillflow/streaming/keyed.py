@@ -10,7 +10,7 @@ timer per bucket (at its earliest buffered row) brings the bucket back when the
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -233,11 +233,11 @@ def _plain(value):
 
 
 def ordered_scan(stream: DataFrame, step: KeyedStep, key: str, ts_col: str, tie_col: str, columns: list[str],
-                 output: T.StructType, max_delay: str = "10 minutes", buckets: int = 256) -> DataFrame:
+                 output: T.StructType, max_delay: str, buckets: int = 256) -> DataFrame:
     """Apply ``step`` to every key's rows in (ts, tie) order once the watermark has passed them.
 
     ``ts_col`` is epoch milliseconds; rows more than ``max_delay`` behind the newest row are late
-    and dropped by the watermark.  Keys are spread over ``buckets`` state keys.
+    and dropped by the watermark, so it must cover the latest arrival that may count.  Keys are spread over ``buckets`` state keys.
     """
     ship_package(stream.sparkSession)
     timed = (stream.select(F.pmod(F.xxhash64(key), F.lit(buckets)).alias("_bucket"), *columns)
@@ -257,3 +257,24 @@ def write_scan_results(results: DataFrame, path: str, checkpoint: str) -> None:
                         .option("checkpointLocation", checkpoint).outputMode("append")
                         .trigger(availableNow=True).start())
     run_until_done(query)
+
+
+def write_rule_matches(pairs: DataFrame, read_rules: Callable[[], DataFrame], table: str, checkpoint: str) -> None:
+    """Join each micro-batch of action pairs with the rules as ``read_rules`` finds them then, and write the matches.
+
+    ``pairs`` needs user, prev_action, cur_action, prev_ts and cur_ts.  A batch that is run again after a
+    restart replaces its earlier rows.
+    """
+    from rillflow.operators.joins import match_action_pairs, rule_in_force
+    from rillflow.streaming.sinks import run_until_done, state_partitions, use_rocksdb_state, write_batch
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        rules = rule_in_force(read_rules(), "valid_from", "rule_id")
+        matched = match_action_pairs(batch, rules, "prev_action", "cur_action", F.timestamp_millis("cur_ts"))
+        write_batch(matched.select("user", "rule_id", "prev_ts", "cur_ts"), table, batch_id)
+
+    use_rocksdb_state(pairs.sparkSession)
+    with state_partitions(pairs.sparkSession):
+        query = (pairs.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+                      .trigger(availableNow=True).start())
+    run_until_done(query)

@@ -15,6 +15,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from rillflow.session import make_folder
+
 MARKER_KEY = "\u0000end-of-input"
 # 2200-01-01 00:00:00 UTC in epoch milliseconds: later than any real event, and still within the
 # range of the nanosecond timestamps that pandas-based processors receive
@@ -61,6 +63,6 @@ def run_to_end_of_input(run_job, spark: SparkSession, control_folder: str, schem
 
 def control_stream(spark: SparkSession, control_folder: str, schema: T.StructType) -> DataFrame:
     """The marker folder as a stream, one marker file per micro-batch."""
-    os.makedirs(control_folder, exist_ok=True) if "://" not in control_folder else None
+    make_folder(spark, control_folder)
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
                  .option("recursiveFileLookup", "true").parquet(control_folder))

@@ -112,8 +112,7 @@ class OrderPaymentProcessor(StatefulProcessor):
         pass
 
 
-def order_outcomes(events: DataFrame, deadline_ms: int = 900_000, max_delay: str = "10 minutes",
-                   buckets: int = 256) -> DataFrame:
+def order_outcomes(events: DataFrame, max_delay: str, deadline_ms: int = 900_000, buckets: int = 256) -> DataFrame:
     """Stream of (order_id, user_id, create_ts, pay_ts, status) from a stream of order events.
 
     ``events`` needs event_id, user_id, order_id, event_type and ts_ms; events later than

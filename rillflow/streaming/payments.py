@@ -16,10 +16,9 @@ from rillflow.streaming.sinks import run_until_done, state_partitions
 OUTCOME_COLUMNS = ["order_id", "outcome", "app_ts", "provider_ts", "platform"]
 
 
-def reconcile_streams(app: DataFrame, provider: DataFrame, tolerance_ms: int = 1_000,
-                      max_delay: str = "1 minute") -> DataFrame:
+def reconcile_streams(app: DataFrame, provider: DataFrame, max_delay: str, tolerance_ms: int = 1_000) -> DataFrame:
     """Stream of (order_id, outcome, app_ts, provider_ts, platform): 'completed', 'third failed'
-    (app row without provider notice) or 'app failed' (provider notice without app report)."""
+    (app row without provider notice) or 'app failed' (provider notice without app report).  Rows more than ``max_delay`` behind the newest are dropped."""
     a = (app.select(F.col("order_id").alias("a_order"), F.col("ts_ms").alias("app_ts"))
             .withColumn("a_time", F.timestamp_millis("app_ts")).withWatermark("a_time", max_delay))
     p = (provider.select(F.col("order_id").alias("p_order"), F.col("ts_ms").alias("provider_ts"), "platform")

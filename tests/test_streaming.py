@@ -77,7 +77,7 @@ def test_order_stream_equals_batch(spark, tmp_path, parts):
     stream = _stream(spark, src, "order_events").unionByName(
         markers.control_stream(spark, control, SCHEMAS["order_events"]))
     paid, timeouts = str(tmp_path / "paid"), str(tmp_path / "timeouts")
-    outcomes = orders.order_outcomes(stream)
+    outcomes = orders.order_outcomes(stream, "10 minutes")
     markers.run_to_end_of_input(
         lambda: orders.write_order_outcomes(outcomes, paid, timeouts, str(tmp_path / "ckpt")),
         spark, control, SCHEMAS["order_events"], "order_id", "ts_ms")
