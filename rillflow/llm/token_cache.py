@@ -25,7 +25,7 @@ class WordCache:
     the ``special`` strings goes to ``encode`` uncut.  At most ``entries`` pieces are remembered.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], special: tuple[str, ...] = (), entries: int = 700_000):
+    def __init__(self, encode: Callable[[list[str]], list], special: tuple[str, ...] = (), entries: int = 500_000):
         self.encode, self.special, self.entries = encode, special, entries
         self.spaced: dict[str, bytes] = {}
 
