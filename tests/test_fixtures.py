@@ -1,6 +1,6 @@
 """Jobs on small hand-made tables: classic example inputs and the boundary cases of each operator.
 
-All names, orders and addresses below are made up for the tests.
+The clicks, logins, orders and payments are well-known example inputs whose results can be checked by hand; none is real.
 """
 
 from __future__ import annotations
