@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -22,15 +23,17 @@ class WordCache:
 
     Such an encoder gives a text the ids of its pieces, cut before each space that follows a visible
     character.  ``encode`` turns a list of strings into a list of id lists.  A text that holds one of
-    the ``special`` strings goes to ``encode`` uncut.  At most ``entries`` pieces are remembered.
+    the ``special`` strings goes to ``encode`` uncut.  About ``entries`` pieces are remembered: when half
+    as many are new, those not used since the last such moment are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], special: tuple[str, ...] = (), entries: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], list], special: tuple[str, ...] = (), entries: int = 600_000):
         self.encode, self.special, self.entries = encode, special, entries
         self.spaced: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self.encode(texts)] if texts else []
+        return [array("I", ids).tobytes() for ids in self.encode(texts)] if texts else []
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -40,9 +43,12 @@ class WordCache:
             cut[i] = [texts[i]]
         first = self._ids([words[0] for words in cut])
         rest = [words[1:] for words in cut]
-        if len(self.spaced) > self.entries:
-            self.spaced.clear()
-        new = list(set().union(*rest).difference(self.spaced))
+        if len(self.spaced) > self.entries // 2:
+            self.older, self.spaced = self.spaced, {}
+        wanted = set().union(*rest).difference(self.spaced)
+        known = wanted.intersection(self.older)
+        self.spaced.update((word, self.older[word]) for word in known)
+        new = list(wanted - known)
         self.spaced.update(zip(new, self._ids([" " + word for word in new]), strict=True))
         find = self.spaced.__getitem__
         return [head + b"".join(map(find, words)) for head, words in zip(first, rest, strict=True)]

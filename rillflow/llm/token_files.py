@@ -38,6 +38,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
         levels = max(int(ids.max()).bit_length(), 1) if len(ids) else 1
+        ids = ids.astype(np.uint16 if levels <= 16 else np.uint32)  # half the bytes to move
         planes = []
         for level in reversed(range(levels)):
             bits = (ids >> level) & 1 == 1
@@ -104,12 +105,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        out = np.zeros(self.length, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        out = np.zeros(self.length, kind)
         for level in reversed(range(len(self.planes))):
             bits = np.unpackbits(self.planes[level], count=self.length).view(bool)
             before, out = out, np.empty_like(out)
             out[~bits] = before[: self.zeros[level]]
-            out[bits] = before[self.zeros[level]:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            out[bits] = before[self.zeros[level]:] | kind(1 << (len(self.planes) - 1 - level))
         return out
 
 
