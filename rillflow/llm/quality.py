@@ -108,16 +108,15 @@ def _count_terms(batches):
                                              names=["counts", "label"])
 
 
-def fit_voting_model(labelled: DataFrame, per_label: int = SAMPLE) -> VotingModel:
-    """Fit on at most ``per_label`` texts of each label, chosen by hash, of ``labelled`` (id, text, label).
+def fit_voting_model(texts: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> VotingModel:
+    """Fit on the ``texts`` (id, text) of at most ``per_label`` ids of each label, chosen by hash, of ``labels`` (id, label).
 
-    Term vectors are counted on the executors; the driver gets the sample's vectors only.  Rows with
-    a null text or a label other than 0 and 1 are left out.  Without labelled rows, every text scores 0.
+    Term vectors are counted on the executors; the driver gets the sample's vectors only.  Labels other
+    than 0 and 1 and ids with a null text or none are left out.  Without examples, every text scores 0.
     """
-    usable = labelled.where("text IS NOT NULL AND label IN (0, 1)").select("id", F.col("label").cast("int"), "text")
-    order = (F.xxhash64("id"), "id")
-    keys = [usable.where(F.col("label") == value).select("id").orderBy(*order).limit(per_label) for value in (0, 1)]
-    sample = usable.join(F.broadcast(keys[0].union(keys[1]).distinct()), "id")
+    keys = [labels.where(F.col("label") == value).select("id", F.col("label").cast("int")).distinct()
+                  .orderBy(F.xxhash64("id"), "id").limit(per_label) for value in (0, 1)]
+    sample = texts.where("text IS NOT NULL").join(F.broadcast(keys[0].union(keys[1])), "id")
     rows = sample.select("text", "label").mapInArrow(_count_terms, "counts binary, label int").toArrow()
     counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float32).reshape(-1, TERMS)
     order = np.lexsort((*counts[:, :: TERMS // 8].T, rows["label"].to_numpy()))
@@ -145,9 +144,8 @@ def score_texts(docs: DataFrame, model: VotingModel, text_col: str = "text") ->
 def _model_from(docs: DataFrame, labels: DataFrame) -> VotingModel:
     """Model from the quality labels whose id's checksum leaves them outside the held-out third."""
     ship_package(docs.sparkSession)
-    train = labels.where(~held_out("doc_id")).select("doc_id", F.col("quality").alias("label"))
-    return fit_voting_model(docs.select("doc_id", "text").join(train, "doc_id")
-                            .select(F.col("doc_id").alias("id"), "text", "label"))
+    train = labels.where(~held_out("doc_id")).select(F.col("doc_id").alias("id"), F.col("quality").alias("label"))
+    return fit_voting_model(docs.select(F.col("doc_id").alias("id"), "text"), train)
 
 
 def held_out(id_col: str):

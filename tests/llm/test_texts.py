@@ -72,14 +72,14 @@ def test_quality_separates_held_out_texts(spark):
     rng = random.Random(5)
     texts = [prose(rng, 60) if i % 2 else " ".join(w.upper() + "!!" for w in prose(rng, 60).split()) for i in range(300)]
     rows = documents(spark, texts)
-    labelled = rows.where("doc_id < 200").selectExpr("doc_id AS id", "text", "doc_id % 2 AS label")
-    model = quality.fit_voting_model(labelled)
+    labels = rows.where("doc_id < 200").selectExpr("doc_id AS id", "doc_id % 2 AS label")
+    model = quality.fit_voting_model(rows.selectExpr("doc_id AS id", "text"), labels)
     odd = documents(spark, [None, "", " ", "x", "A!! " * 100_000, "a word " * 100_000])
     scored = quality.score_texts(rows.where("doc_id >= 200"), model).toPandas()
     assert ((scored["score"] >= 0.5) == (scored["doc_id"] % 2 == 1)).all()
     assert quality.score_texts(odd, model).where("score BETWEEN 0 AND 1").count() == 6
     assert [r.score for r in quality.score_texts(odd, model).where("doc_id < 3").collect()] == [0, 0, 0]
-    untrained = quality.fit_voting_model(labelled.where("false"))
+    untrained = quality.fit_voting_model(rows.selectExpr("doc_id AS id", "text"), labels.where("false"))
     assert {r.score for r in quality.score_texts(rows, untrained).collect()} == {0}
 
 
