@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from rillflow.llm.shingles import text_slices
-from rillflow.llm.token_cache import WordCache, id_lists
+from rillflow.llm.token_cache import WordCache, packed
 from rillflow.session import ship_package
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -121,7 +121,7 @@ class PrefixEncoder:
 @functools.lru_cache(2)
 def _encoder(tokenizer: str) -> tuple[PrefixEncoder, WordCache]:
     encoder = PrefixEncoder(tokenizer)
-    return encoder, WordCache(encoder.encode, tuple(encoder.special))
+    return encoder, WordCache(lambda texts: [packed(ids) for ids in encoder.encode(texts)], tuple(encoder.special))
 
 
 def _token_columns(tokenizer, at: int, names: list[str]):
@@ -131,10 +131,10 @@ def _token_columns(tokenizer, at: int, names: list[str]):
         encoder, cache = bpe._encoder(tokenizer.value)
         for batch in batches:
             for start, part in text_slices(batch.column(at), 2 << 20):
-                encoded = cache.ids(part.fill_null("").to_pylist())
-                decoded = pa.array([encoder.decode(memoryview(ids).cast("I")) for ids in encoded], pa.string())
+                encoded = cache.ids(part)
+                decoded = pa.array([encoder.decode(ids.values.to_pylist()) for ids in encoded], pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(start, len(part)) for c in batch.columns), id_lists(encoded), decoded], names=names)
+                    [*(c.slice(start, len(part)) for c in batch.columns), encoded, decoded], names=names)
     return run
 
 

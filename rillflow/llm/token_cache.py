@@ -3,53 +3,70 @@
 from __future__ import annotations
 
 import re
-from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-_LONE_SPACE = re.compile(r"(?<=\S) ")   # a space after a visible character
-_SPACE_RUN = re.compile(r"\s ")
+_LONE_SPACE = re.compile(r"(?<=\S) ")                        # a space after a visible character
+_SPACE_RUN = r"[\t-\r\x1c-\x1f\x{85}\pZ] "                   # a space after other white space
 
 
-def _cut(text: str) -> list[str]:
-    """The pieces of ``text`` between spaces that follow a visible character; each but the first lost one space."""
-    return _LONE_SPACE.split(text) if _SPACE_RUN.search(text) else text.split(" ")
+def packed(ids: Iterable[int]) -> bytes:
+    """``ids`` as little-endian unsigned 32-bit integers."""
+    return np.fromiter(ids, "<u4").tobytes()
 
 
 class WordCache:
     """Token ids of whole texts, from an encoder whose tokens hold white space at their start only.
 
     Such an encoder gives a text the ids of its pieces, cut before each space that follows a visible
-    character.  ``encode`` turns a list of strings into a list of id lists.  A text that holds one of
-    the ``special`` strings goes to ``encode`` uncut.  At most ``entries`` pieces are remembered.
+    character.  ``encode`` turns a list of strings into a list of :func:`packed` ids.  A text that holds
+    one of the ``special`` strings goes to ``encode`` uncut.  At most ``entries`` pieces are remembered
+    from one call to the next.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], special: tuple[str, ...] = (), entries: int = 700_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], special: tuple[str, ...] = (),
+                 entries: int = 700_000):
         self.encode, self.special, self.entries = encode, special, entries
         self.spaced: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", ids).tobytes() for ids in self.encode(texts)] if texts else []
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        whole = [i for i, text in enumerate(texts) if any(s in text for s in self.special)]
-        cut = [_cut(text) for text in texts]
-        for i in whole:
-            cut[i] = [texts[i]]
-        first = self._ids([words[0] for words in cut])
-        rest = [words[1:] for words in cut]
+    def _pieces(self, texts: pa.Array) -> pa.ListArray:
+        """The pieces of each text, at least one; each but the first lost the space before it."""
+        rough = pc.match_substring_regex(texts, _SPACE_RUN)
+        for string in self.special:
+            rough = pc.or_(rough, pc.match_substring(texts, string))
+        plain = pc.split_pattern(texts.filter(pc.invert(rough)), " ")
+        if len(plain) == len(texts):
+            return plain
+        cut = [[text] if any(s in text for s in self.special) else _LONE_SPACE.split(text)
+               for text in texts.filter(rough).to_pylist()]
+        places = np.argsort(np.argsort(rough.to_numpy(zero_copy_only=False), kind="stable"))
+        return pa.concat_arrays([plain, pa.array(cut, plain.type)]).take(pa.array(places))
+
+    def _spaced_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each of the distinct ``words`` with a space before it."""
         if len(self.spaced) > self.entries:
             self.spaced.clear()
-        new = list(set().union(*rest).difference(self.spaced))
-        self.spaced.update(zip(new, self._ids([" " + word for word in new]), strict=True))
-        find = self.spaced.__getitem__
-        return [head + b"".join(map(find, words)) for head, words in zip(first, rest, strict=True)]
-
+        new = [word for word in words if word not in self.spaced]
+        self.spaced.update(zip(new, self.encode([" " + word for word in new]), strict=True))
+        return [self.spaced[word] for word in words]
 
-def id_lists(encoded: list[bytes]) -> pa.ListArray:
-    """An Arrow list column of the ids returned by :meth:`WordCache.ids`."""
-    ends = np.cumsum([0, *map(len, encoded)]) // 4
-    return pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+    def ids(self, texts: pa.Array) -> pa.ListArray:
+        """Ids of each text; null texts have none."""
+        texts = texts.fill_null("")
+        pieces = self._pieces(texts)
+        edges, words = pieces.offsets.to_numpy(), pieces.flatten()
+        edges = edges - edges[0]
+        first = np.zeros(len(words), bool)
+        first[edges[:-1]] = True
+        coded = pc.if_else(pa.array(first), None, words).dictionary_encode()
+        found = self._spaced_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        which = coded.indices.fill_null(0).to_numpy().copy()
+        which[first] = np.arange(len(found), len(found) + len(texts))
+        found += self.encode(words.filter(pa.array(first)).to_pylist())
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        table = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        ids = table.take(pa.array(which))
+        return pa.ListArray.from_arrays(ids.offsets.take(pa.array(edges)), ids.values)

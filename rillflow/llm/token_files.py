@@ -16,14 +16,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillflow.llm.bpe import read_tokenizer
+from rillflow.llm.bpe import byte_letters, read_tokenizer
 from rillflow.llm.shingles import text_slices
-from rillflow.llm.token_cache import WordCache
+from rillflow.llm.token_cache import WordCache, packed
 from rillflow.session import run_folder, ship_package
 
 END_ID = 0
 FILE_TOKENS = 2_000_000      # a file is closed once it holds so many ids
 _BLOCK = 512                 # bits per entry of a rank directory
+_RUN = 1000                  # new words that the tokenizer gets as one text
 
 
 class WaveletMatrix:
@@ -115,6 +116,32 @@ class WaveletMatrix:
         return out
 
 
+def _word_encoder(library):
+    """Encoder of many strings, which joins words into long texts: a call costs more than a word.
+
+    Words that start with their only white space, a space, keep their ids when joined, and only their
+    first tokens start with a space.
+    """
+    space, opens = byte_letters()[ord(" ")], np.zeros(library.get_vocab_size(), bool)
+    opens[[i for token, i in library.get_vocab().items() if token.startswith(space)]] = True
+
+    def encode(texts: list[str]) -> list[bytes]:
+        words, others, out = [], [], [b""] * len(texts)
+        for i, text in enumerate(texts):
+            (words if text[:1] == " " and text.split() == [text[1:]] else others).append(i)
+        runs = [words[i: i + _RUN] for i in range(0, len(words), _RUN)]
+        for i, found in zip(others, library.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)):
+            out[i] = packed(found.ids)
+        joined = ["".join([texts[i] for i in run]) for run in runs]
+        for run, found in zip(runs, library.encode_batch_fast(joined, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            edges, data = [*(np.flatnonzero(opens[ids]) * 4).tolist(), len(ids) * 4], ids.tobytes()
+            for i, start, end in zip(run, edges[:-1], edges[1:], strict=True):
+                out[i] = data[start:end]
+        return out
+    return encode
+
+
 @functools.lru_cache(2)
 def _word_cache(tokenizer: str) -> WordCache:
     from tokenizers import Tokenizer
@@ -123,13 +150,11 @@ def _word_cache(tokenizer: str) -> WordCache:
     library = Tokenizer.from_str(tokenizer)
     library.no_truncation()
     library.no_padding()
-    special = tuple(t.content for t in library.get_added_tokens_decoder().values())
-    return WordCache(lambda texts: [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)], special)
+    return WordCache(_word_encoder(library), tuple(t.content for t in library.get_added_tokens_decoder().values()))
 
 
-def _packed(doc_ids: list[int], encoded: list[bytes], number: int) -> pa.RecordBatch:
-    ids = np.frombuffer(b"".join(encoded), "<u4")
-    ends = np.cumsum([len(x) // 4 for x in encoded])
+def _packed(doc_ids: list[int], encoded: list[np.ndarray], sizes: list[np.ndarray], number: int) -> pa.RecordBatch:
+    ids, ends = np.concatenate(encoded), np.cumsum(np.concatenate(sizes))
     return pa.RecordBatch.from_pydict({
         "part": pa.array([TaskContext.get().partitionId()], pa.int32()), "number": pa.array([number], pa.int32()),
         "n_tokens": pa.array([len(ids)], pa.int64()), "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
@@ -154,19 +179,20 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
     def run(batches):
         from rillflow.llm import token_files  # the imported module keeps its words from task to task
 
-        cache, end = token_files._word_cache(shared.value), np.array([end_id], "<u4").tobytes()
-        doc_ids, encoded, size, number = [], [], 0, 0
+        cache = token_files._word_cache(shared.value)
+        doc_ids, encoded, sizes, number = [], [], [], 0
         for batch in batches:
-            for start, part in text_slices(batch.column("text"), 2 << 20):
-                found = [ids + end for ids in cache.ids(part.fill_null("").to_pylist())]
+            for start, part in text_slices(batch.column("text"), 4 << 20):
+                found = cache.ids(part)
+                edges = found.offsets.to_numpy()
                 doc_ids += batch.column("id").slice(start, len(part)).to_pylist()
-                encoded += found
-                size += sum(map(len, found)) // 4
-                if size >= file_tokens:
-                    yield _packed(doc_ids, encoded, number)
-                    doc_ids, encoded, size, number = [], [], 0, number + 1
+                encoded.append(np.insert(found.values.to_numpy().view(np.uint32), edges[1:], end_id))
+                sizes.append(np.diff(edges) + 1)
+                if sum(map(len, encoded)) >= file_tokens:
+                    yield _packed(doc_ids, encoded, sizes, number)
+                    doc_ids, encoded, sizes, number = [], [], [], number + 1
         if doc_ids:
-            yield _packed(doc_ids, encoded, number)
+            yield _packed(doc_ids, encoded, sizes, number)
 
     ordered = (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
                    .repartitionByRange("id").sortWithinPartitions("id"))
