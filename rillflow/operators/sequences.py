@@ -82,8 +82,6 @@ def followed_by(df: DataFrame, key: str, ts_col: str, tie_col: str, is_start: Co
 
 
 _MAX_TRANSITIONS = 100_000
-# Start states simulated side by side; accept flags for all of them fit one 64-bit mask.
-_MAX_STATES = 62
 
 
 def run_state_machine(df: DataFrame, key: str, ts_col: str, tie_col: str, input_col: str,
@@ -106,8 +104,6 @@ def run_state_machine(df: DataFrame, key: str, ts_col: str, tie_col: str, input_
         raise ValueError(f"transition table has {n} rows; at most {_MAX_TRANSITIONS} are supported")
     table = {(r[from_col], r[input_key]): r[to_col] for r in transitions.collect()}
     states = sorted({start_state, accept_state} | {a for a, _ in table} | set(table.values()))
-    if len(states) > _MAX_STATES:
-        raise ValueError(f"{len(states)} states; at most {_MAX_STATES} are supported")
     inputs = sorted({i for _, i in table if i is not None})
     state_ix = {st: i for i, st in enumerate(states)}
     input_ix = {x: i for i, x in enumerate(inputs)}
@@ -127,7 +123,7 @@ def run_state_machine(df: DataFrame, key: str, ts_col: str, tie_col: str, input_
     out_schema = T.StructType([
         T.StructField("_k", key_type), T.StructField("_chunk", T.LongType()),
         T.StructField("_ts", df.schema[ts_col].dataType), T.StructField("_tie", df.schema[tie_col].dataType),
-        T.StructField("_mask", T.LongType()), T.StructField("_exit", T.ArrayType(T.IntegerType()))])
+        T.StructField("_from", T.ArrayType(T.IntegerType())), T.StructField("_exit", T.ArrayType(T.IntegerType()))])
 
     step_rows = step.tolist()
     identity = tuple(range(n_states))
@@ -138,7 +134,7 @@ def run_state_machine(df: DataFrame, key: str, ts_col: str, tie_col: str, input_
         for pdf in batches:
             codes = pdf["_in"].map(input_ix).fillna(len(inputs)).astype("int64").tolist()
             ks, cs = pdf["_k"].tolist(), pdf["_chunk"].tolist()
-            masks = [0] * len(pdf)
+            accepted_from = [None] * len(pdf)
             for i, code in enumerate(codes):
                 g = (ks[i], cs[i])
                 if g != group:
@@ -147,14 +143,14 @@ def run_state_machine(df: DataFrame, key: str, ts_col: str, tie_col: str, input_
                     group, current = g, identity
                 current = tuple(step_rows[st][code] for st in current)
                 if accept_ix in current:
-                    masks[i] = sum(1 << j for j, st in enumerate(current) if st == accept_ix)
-            hits = pdf.assign(_mask=masks)[[m != 0 for m in masks]]
-            yield hits[["_k", "_chunk", "_ts", "_tie", "_mask"]].assign(_exit=None)
+                    accepted_from[i] = [j for j, st in enumerate(current) if st == accept_ix]
+            hits = pdf.assign(_from=accepted_from)[[x is not None for x in accepted_from]]
+            yield hits[["_k", "_chunk", "_ts", "_tie", "_from"]].assign(_exit=None)
         if group is not None:
             summaries.append((*group, list(current)))
         if summaries:
             yield pd.DataFrame({"_k": [x[0] for x in summaries], "_chunk": [x[1] for x in summaries],
-                                "_ts": None, "_tie": None, "_mask": None, "_exit": [x[2] for x in summaries]})
+                                "_ts": None, "_tie": None, "_from": None, "_exit": [x[2] for x in summaries]})
 
     # written once to the shared checkpoint folder: both uses below read it, and a lost executor
     # does not send the simulation back to the start (persisted first so it runs only once)
@@ -181,5 +177,5 @@ def run_state_machine(df: DataFrame, key: str, ts_col: str, tie_col: str, input_
         entry_states, T.StructType([T.StructField("_k", key_type), T.StructField("_chunk", T.LongType()),
                                     T.StructField("_entry", T.IntegerType())]))
     hits = simulated.where(F.col("_exit").isNull()).join(entries, ["_k", "_chunk"])
-    accepted = hits.where(F.expr("shiftright(_mask, _entry) & 1") == 1)
+    accepted = hits.where(F.array_contains("_from", F.col("_entry")))
     return accepted.select(F.col("_k").alias(key), F.col("_tie").alias(tie_col), F.col("_ts").alias(ts_col))

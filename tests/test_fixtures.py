@@ -285,6 +285,16 @@ def test_state_machine_matches_brute_force_across_chunks(spark, folder):
     assert got == sorted(expected)
 
 
+def test_state_machine_of_many_states_across_chunks(spark, folder):
+    """A made-up machine that accepts at every hundredth failure of an account."""
+    names = ["start", *(f"failed_{i}" for i in range(1, 100)), "alert"]
+    transitions = [*zip(names, ["fail"] * 100, names[1:]), ("alert", "fail", "failed_1")]
+    write_tables(spark, folder, login_attempts=_logins(*(("user_1", "fail", 7_000 * i) for i in range(1, 351))),
+                 fsm_transitions=[dict(zip(["from_state", "input", "to_state"], t)) for t in transitions])
+    got = rows(patterns.login_state_machine(spark, folder), "user_id", "ts_ms")
+    assert got == [("user_1", 7_000 * i) for i in (100, 200, 300)]
+
+
 def test_select_forms_agree(spark):
     from tests.helpers import tables_dir as data
 
