@@ -132,7 +132,7 @@ def _token_columns(tokenizer, at: int, names: list[str]):
         for batch in batches:
             for start, part in text_slices(batch.column(at), 2 << 20):
                 encoded = cache.ids(part)
-                decoded = pa.array([encoder.decode(ids.values.to_pylist()) for ids in encoded], pa.string())
+                decoded = pa.array([encoder.decode(ids.values.to_numpy().tolist()) for ids in encoded], pa.string())
                 yield pa.RecordBatch.from_arrays(
                     [*(c.slice(start, len(part)) for c in batch.columns), encoded, decoded], names=names)
     return run

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -15,7 +16,7 @@ _SPACE_RUN = r"[\t-\r\x1c-\x1f\x{85}\pZ] "                   # a space after oth
 
 def packed(ids: Iterable[int]) -> bytes:
     """``ids`` as little-endian unsigned 32-bit integers."""
-    return np.fromiter(ids, "<u4").tobytes()
+    return array("I", ids).tobytes()
 
 
 class WordCache:
