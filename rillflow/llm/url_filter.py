@@ -1,7 +1,8 @@
 """Allow or block URLs: host and path rules first, gradient-boosted trees for the rest.
 
 URLs that a rule decides are the labelled examples.  The trees learn from lexical features of the URL
-and from how often labelled URLs with the same host suffix are blocked.
+and from how often other labelled URLs with the same host suffix are blocked.  They see every example a
+second time as if its suffix were new, so that they can also judge URLs whose suffix no rule decides.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from rillflow.session import checkpoint_root
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block",
          "net/fr/": "block"}
 SAMPLE = 5_000       # labelled URLs per verdict, at most, that the trees are trained on
+FOLDS = 5            # parts of the labelled URLs; an example's suffix is rated by the parts it is not in
 FEATURES = ["url_length", "path_depth", "digit_ratio", "entropy", "parameters", "host_labels", "blocked_share"]
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -64,6 +66,11 @@ def _lexical(url: Column, host: Column, path: Column) -> dict[str, Column]:
     }
 
 
+def _blocked_share(blocked: Column, seen: Column) -> Column:
+    """Share of blocked URLs, drawn towards one half; exactly that for a suffix without labelled URLs."""
+    return (F.coalesce(blocked, F.lit(0.0)) + 0.5) / (F.coalesce(seen, F.lit(0)) + 1.0)
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, id_col: str = "page_id", url_col: str = "url",
                per_verdict: int = SAMPLE) -> DataFrame:
     """``(id, host, path, rule, verdict, block_score)`` for every row.
@@ -84,14 +91,22 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, id_col: st
     parsed = (parsed.withColumn("decided", decided)
                     .withColumns(_lexical(F.col("_url"), F.col("host"), F.col("path"))))
     blocked = (F.col("decided") == "block").cast("double")
+    fold = F.pmod(F.xxhash64("_url"), F.lit(FOLDS)).cast("int")
+    inside = [fold == k for k in range(FOLDS)]
     suffixes = parsed.where("decided IS NOT NULL").groupBy("suffix").agg(
-        F.sum(blocked).alias("_blocked"), F.count("*").alias("_seen"))
-    share = (F.coalesce("_blocked", F.lit(0.0)) + 0.5) / (F.coalesce("_seen", F.lit(0)) + 1.0)
-    features = parsed.join(suffixes, "suffix", "left").withColumn("blocked_share", share)
-
-    examples = [features.where(F.col("decided") == verdict).select(blocked.alias("label"), *FEATURES, "_url")
-                        .orderBy(F.xxhash64("_url"), "_url").limit(per_verdict) for verdict in ("allow", "block")]
-    sample = examples[0].union(examples[1]).drop("_url").repartition(2).checkpoint()
+        F.sum(blocked).alias("_blocked"), F.count("*").alias("_seen"),
+        F.array(*[F.sum(F.when(i, blocked).otherwise(0.0)) for i in inside]).alias("_fold_blocked"),
+        F.array(*[F.count_if(i) for i in inside]).alias("_fold_seen"))
+    joined = parsed.join(suffixes, "suffix", "left")
+    features = joined.withColumn("blocked_share", _blocked_share(F.col("_blocked"), F.col("_seen")))
+
+    others = _blocked_share(F.col("_blocked") - F.col("_fold_blocked")[fold], F.col("_seen") - F.col("_fold_seen")[fold])
+    new = _blocked_share(F.lit(None), F.lit(None))
+    examples = [joined.where(F.col("decided") == verdict).withColumn("shares", F.array(others, new))
+                      .select(blocked.alias("label"), *FEATURES[:-1], "shares", "_url")
+                      .orderBy(F.xxhash64("_url"), "_url").limit(per_verdict) for verdict in ("allow", "block")]
+    sample = (examples[0].union(examples[1]).withColumn("blocked_share", F.explode("shares")).drop("_url", "shares")
+                         .repartition(2).checkpoint())
     seen = {row.label for row in sample.select("label").distinct().collect()}
     if len(seen) < 2:
         score = F.lit(max(seen, default=0.0))

@@ -73,6 +73,18 @@ def test_url_rules_and_model(spark):
     assert {r.verdict for r in judge_urls(pages.where("page_id < 3")).collect()} == {"allow"}
 
 
+def test_urls_with_a_suffix_no_rule_decides_are_judged_by_their_features(spark):
+    # Made-up URLs: blocked ones are long and full of digits, whatever their host.
+    def url(i, bad, top):
+        return f"http://h{i}.site{i % 7}.{top}/" + (f"{i * 7919:020d}/{i * 104729:020d}?a=1&b={i}" if bad else "page" + "abcd"[i % 4])
+    urls = [url(i, top == "bad", top) for i in range(200) for top in ("good", "bad")]
+    urls += [url(i, i % 2 == 1, "new") for i in range(100)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = judge_urls(pages, {"good/": "allow", "bad/": "block"}).where("rule IS NULL").toPandas().sort_values("page_id")
+    assert list(rows["verdict"]) == ["allow", "block"] * 50
+    assert rows["block_score"].nunique() > 1
+
+
 def test_chats_come_back_as_they_were(spark):
     from pyspark.sql import functions as F
     texts = ["plain", "", None, "### user: hi\n</turn>\n", r"\### assistant: </turn> ok", "\\\\</turn>\\", "$1 \\$1", "\n", "é😀 " * 5000]
