@@ -21,7 +21,9 @@ from rillflow.session import checkpoint_root, ship_package
 COSINE = 0.9
 CODEWORDS = 12       # per half
 SAMPLE = 8_000       # vectors the codebooks are fitted on, at most
-PROBES = 200         # vectors compared with all others to learn how far the search must go
+PROBES = 500         # vectors compared with all others at first to learn how far the search must go
+MOST_PROBES = 32_000  # and at most, when few of them have links
+LINKED = 300         # probes with links that it takes to search less far than the cosine allows
 RECALL = 1.0         # share of the probes' links the search must reach
 MARGIN = 1.3         # and how much further it goes
 BLOCK = 1024         # vectors of a cell that are compared at a time
@@ -109,6 +111,46 @@ def _compare(size: int, cosine: float):
     return run
 
 
+def search_reach(distinct: DataFrame, index: MultiIndex, size: int, cosine: float, recall: float) -> float:
+    """How far vectors must look for others so that ``recall`` of the links of sampled vectors are found.
+
+    Sampled vectors are compared with all others, more and more of them until enough have links.  If
+    too few do, and there are more vectors than were sampled, it is the full distance that ``cosine`` allows.
+    """
+    full = float(np.sqrt(2 - 2 * cosine)) + 1e-9
+    steps, linked, done, asked = np.zeros(101, np.int64), 0, 0, PROBES
+    while True:
+        sample = distinct.orderBy(F.xxhash64("id"), "id", "k1").limit(asked).select("vector").toArrow().column("vector")
+        probes = _unit(matrix(sample.combine_chunks(), size)[done:]) if len(sample) > done else np.zeros((0, size))
+
+        def probe(batches, probes=probes):
+            bounds = index.bounds(probes)
+            rows = max(1, 4_000_000 // len(probes))
+            for batch in batches:
+                units = _unit(matrix(batch.column("vector"), size))
+                for low in range(0, len(units), rows):
+                    part = units[low: low + rows]
+                    cosines = probes @ part.T
+                    who, other = np.nonzero(cosines >= cosine)
+                    apart = cosines[who, other] < 1 - 1e-12
+                    who, other = who[apart], other[apart]
+                    needed = np.minimum(np.ceil(bounds[who, index.cells(part)[other]] / full * 100), 100).astype(np.int64)
+                    keys, counts = np.unique(who * 101 + needed, return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"probe": pa.array(keys // 101, pa.int64()),
+                                                      "step": pa.array(keys % 101, pa.int64()), "n": pa.array(counts, pa.int64())})
+
+        if len(probes):
+            found = distinct.select("vector").mapInArrow(probe, "probe long, step long, n long").groupBy(
+                "probe", "step").agg(F.sum("n").alias("n")).toPandas()
+            np.add.at(steps, found["step"].to_numpy(np.int64), found["n"].to_numpy(np.int64))
+            linked += found["probe"].nunique()
+        if linked >= LINKED or len(sample) < asked:
+            return full * min(1, (np.argmax(steps.cumsum() >= recall * steps.sum()) + 1) * MARGIN / 100)
+        if asked >= MOST_PROBES:
+            return full
+        done, asked = asked, min(4 * asked, MOST_PROBES)
+
+
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_id", vector_col: str = "embedding",
                  codewords: int = CODEWORDS, recall: float = RECALL) -> DataFrame:
     """``(id, n_links, component_id, kept)`` for every row: vectors with a cosine of at least ``cosine`` link.
@@ -116,7 +158,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_
     ``n_links`` counts the other rows linked directly and ``component_id`` is the smallest id reachable;
     ``kept`` marks the row with that id.  No link is below ``cosine``.  How far a vector looks for others is
     set so that ``recall`` of the links of a sample, found by comparing it with all rows, is reached; if
-    the sample has no links, the distance that ``cosine`` allows is searched in full.
+    too few of the sample have links, the distance that ``cosine`` allows is searched in full.
 
     Vectors that are null, empty or zero, that hold null or non-finite components, or whose length is not
     the most common one, link with nothing.  Equal vectors are compared once.  A repeated row counts as
@@ -139,23 +181,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_
     size = common["size"]
     distinct = distinct.where(F.size("vector") == size)
     sample = _unit(np.array([r.vector for r in distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).collect()]))
-    index, probes = MultiIndex(sample, codewords), sample[:PROBES]
-    probe_bounds = index.bounds(probes)
-    full = float(np.sqrt(2 - 2 * cosine)) + 1e-9
-
-    def probe(batches):
-        for batch in batches:
-            units = _unit(matrix(batch.column("vector"), size))
-            cosines = probes @ units.T
-            at = np.nonzero((cosines >= cosine) & (cosines < 1 - 1e-12))
-            needed = np.ceil(probe_bounds[at[0], index.cells(units)[at[1]]] / full * 100)
-            steps, counts = np.unique(needed, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"step": pa.array(steps.astype(np.int64)), "n": pa.array(counts.astype(np.int64))})
-
-    steps = distinct.select("vector").mapInArrow(probe, "step long, n long").groupBy("step").agg(
-        F.sum("n").alias("n")).orderBy("step").toPandas()
-    reached = steps["n"].cumsum() >= recall * steps["n"].sum()
-    reach = full * (min(1, (steps["step"][reached].iloc[0] + 1) * MARGIN / 100) if len(steps) else 1)
+    index = MultiIndex(sample, codewords)
+    reach = search_reach(distinct, index, size, cosine, recall)
 
     def visit(batches):
         for batch in batches:

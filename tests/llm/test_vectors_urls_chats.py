@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from rillflow.llm import embedding_dedup
 from rillflow.llm.chat_format import format_conversations, parse_turns
 from rillflow.llm.embedding_dedup import link_vectors
 from rillflow.llm.graph import components
@@ -53,6 +55,19 @@ def test_vector_links_equal_brute_force(spark):
     assert link_vectors(frame(spark, rows).where("vec_id >= 900")).count() == 6
 
 
+@pytest.mark.parametrize("most_probes", [200, 32_000])
+def test_links_are_found_where_near_copies_are_rare(spark, monkeypatch, most_probes):
+    monkeypatch.setattr(embedding_dedup, "PROBES", 200)
+    monkeypatch.setattr(embedding_dedup, "MOST_PROBES", most_probes)
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(4000, 32))
+    rows[-40:] = rows[:40] + 0.42 * rng.normal(size=(40, 32))
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    vectors = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    found = link_vectors(vectors).toPandas().set_index("vec_id").sort_index()
+    assert list(found["n_links"]) == list((unit @ unit.T >= 0.9).sum(axis=1) - 1)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain, star = [(i, i + 1) for i in range(40)], [(100, i) for i in range(101, 140)]
     found = components(spark.createDataFrame([*chain, *star, (7, 7), (None, 5)], "a long, b long")).toPandas()
