@@ -26,7 +26,7 @@ MOST_PROBES = 32_000  # and at most, when few of them have links
 LINKED = 300         # probes with links that it takes to search less far than the cosine allows
 RECALL = 1.0         # share of the probes' links the search must reach
 MARGIN = 1.3         # and how much further it goes
-BLOCK = 1024         # vectors of a cell that are compared at a time
+BLOCK = 1024         # vectors living in a cell, and vectors visiting it, that are compared at a time
 
 
 def codebook(points: np.ndarray, words: int, rounds: int = 12) -> np.ndarray:
@@ -151,6 +151,26 @@ def search_reach(distinct: DataFrame, index: MultiIndex, size: int, cosine: floa
         done, asked = asked, min(4 * asked, MOST_PROBES)
 
 
+def comparisons(placed: DataFrame, block: int = BLOCK) -> DataFrame:
+    """The vectors of every group ``(cell, row, column)`` to compare: ``home`` ones live in the cell, others visit it.
+
+    ``placed`` has the ``cells`` each vector visits, its own first.  Residents are cut into rows and visitors
+    into columns of about ``block`` vectors, so no group grows with the table.
+    """
+    visits = placed.select("id", "copies", "vector", F.posexplode("cells").alias("nth", "cell"))
+    cells = visits.groupBy("cell").agg(F.ceil(F.count_if(F.col("nth") == 0) / block).cast("int").alias("rows"),
+                                       F.ceil(F.count("*") / block).cast("int").alias("columns")).where("rows > 0")
+    homes = placed.select("id", "copies", "vector", F.col("cells")[0].alias("cell"), F.lit(True).alias("home"))
+    guests = visits.select("id", "copies", "vector", "cell", F.lit(False).alias("home"))
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("home"), F.col("rows")).otherwise(F.col("columns"))).cast("int")
+    others = F.sequence(F.lit(0), F.when(F.col("home"), F.col("columns")).otherwise(F.col("rows")) - 1)
+    return (homes.union(guests).join(F.broadcast(cells), "cell")  # the grid has at most codewords squared cells
+                 .withColumn("own", own).withColumn("other", F.explode(others))
+                 .withColumn("row", F.when(F.col("home"), F.col("own")).otherwise(F.col("other")))
+                 .withColumn("column", F.when(F.col("home"), F.col("other")).otherwise(F.col("own")))
+                 .select("cell", "row", "column", "id", "copies", "vector", "home"))
+
+
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_id", vector_col: str = "embedding",
                  codewords: int = CODEWORDS, recall: float = RECALL) -> DataFrame:
     """``(id, n_links, component_id, kept)`` for every row: vectors with a cosine of at least ``cosine`` link.
@@ -194,16 +214,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, id_col: str = "vec_
 
     placed = distinct.select("id", "copies", "vector").mapInArrow(
         visit, "id long, copies long, vector array<double>, cells array<long>").checkpoint()
-    cells = placed.groupBy(F.col("cells")[0].alias("cell")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block, every_block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"), F.sequence(F.lit(0), F.col("blocks") - 1)
-    homes = placed.select("id", "copies", "vector", F.col("cells")[0].alias("cell"), F.lit(True).alias("home"))
-    guests = placed.select("id", "copies", "vector", F.explode("cells").alias("cell"), F.lit(False).alias("home"))
-    units = (homes.union(guests).join(F.broadcast(cells), "cell")  # the grid has at most codewords squared cells
-                  .withColumn("own", block).withColumn("other", F.explode(every_block))
-                  .withColumn("row", F.when(F.col("home"), F.col("own")).otherwise(F.col("other")))
-                  .withColumn("column", F.when(F.col("home"), F.col("other")).otherwise(F.col("own"))))
-    found = units.select("cell", "row", "column", "id", "copies", "vector", "home").groupBy("cell", "row", "column") \
-                 .applyInArrow(_compare(size, cosine), "id long, links long, other long").checkpoint()
+    found = comparisons(placed).groupBy("cell", "row", "column") \
+                               .applyInArrow(_compare(size, cosine), "id long, links long, other long").checkpoint()
     classes = components(found.where("other IS NOT NULL"), "id", "other")
     counted = (found.groupBy("id").agg(F.sum("links").alias("links"))
                     .join(distinct.select("id", "k1", "k2", "copies"), "id")

@@ -68,6 +68,15 @@ def test_links_are_found_where_near_copies_are_rare(spark, monkeypatch, most_pro
     assert list(found["n_links"]) == list((unit @ unit.T >= 0.9).sum(axis=1) - 1)
 
 
+def test_groups_of_a_small_cell_with_many_visitors_are_bounded(spark):
+    placed = spark.createDataFrame([(i, 1, [1.0], [5, 6] if i else [6, 5]) for i in range(3000)],
+                                   "id long, copies long, vector array<double>, cells array<long>")
+    groups = embedding_dedup.comparisons(placed, 100).groupBy("cell", "row", "column").pivot("home", [True, False]).count().toPandas()
+    assert groups["true"].max() < 160 and groups["false"].max() < 160
+    assert (groups["true"] * groups["false"])[groups["cell"] == 5].sum() == 2999 * 3000
+    assert (groups["true"] * groups["false"])[groups["cell"] == 6].sum() == 3000
+
+
 def test_components_of_a_chain_and_a_star(spark):
     chain, star = [(i, i + 1) for i in range(40)], [(100, i) for i in range(101, 140)]
     found = components(spark.createDataFrame([*chain, *star, (7, 7), (None, 5)], "a long, b long")).toPandas()
