@@ -72,8 +72,8 @@ def _sketches(bands: int, rows: int, words: int):
                 filled = np.bincount(owner, minlength=len(part)) > 0
                 lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(filled * bands)).astype(np.int32),
                                                  pa.array(keys[filled].ravel()))
-                ids = [batch.column(c).slice(start, len(part)) for c in ("id", "k1", "k2")]
-                yield pa.RecordBatch.from_arrays([*ids, lists], names=["id", "k1", "k2", "bands"])
+                ids = [batch.column(c).slice(start, len(part)) for c in ("id", "key", "k1", "k2")]
+                yield pa.RecordBatch.from_arrays([*ids, lists], names=["id", "key", "k1", "k2", "bands"])
     return run
 
 
@@ -132,28 +132,44 @@ def _verify(similarity: float):
     return run
 
 
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, written once so that every later read sees the same numbers."""
+    path = os.path.join(run_folder(docs.sparkSession, "numbered-rows"), "rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS,
                           similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``(id, class_id, kept)`` for every row: texts linked by Jaccard similarity share a class.
 
     Texts are sets of ``words``-word shingles; two texts link from ``similarity`` on, and class_id is
-    the smallest id reachable over links.  ``kept`` marks the row whose id is the class_id.  Null
-    texts and texts without words link with nothing and are kept.  A row that occurs twice is
-    returned twice.  Columns other than the two named are ignored; an empty table gives no rows.
+    the smallest id reachable over links.  ``kept`` marks exactly one row of each class, one whose id is
+    the class_id.  Null texts and texts without words link with nothing and are kept.  A row that
+    occurs twice is returned twice.  Ids may be null or shared by different texts.  Columns other than the two named are ignored; an empty table gives no rows.
 
     Equal texts are merged before anything else, so thousands of copies cost one signature.  Texts
     that share a band form candidate groups; groups are verified in blocks of bounded size.
     """
-    spark = docs.sparkSession
+    numbered = number_rows(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
+    return _row_classes(numbered, "id", "text", words, similarity, bands, rows).select(
+        F.col("key").alias(id_col), "class_id", "kept")
+
+
+def _row_classes(numbered: DataFrame, id_col: str, text_col: str, words: int = WORDS, similarity: float = SIMILARITY,
+                 bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """``(_row, key, class_id, kept)`` for every numbered row; ``key`` is its id.  Rows link by number, not by id."""
+    spark = numbered.sparkSession
     ship_package(spark)
     folder = run_folder(spark, "near-duplicates")
-    rows_in = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows_in = numbered.select(F.col("_row").alias("id"), F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text"))
     keyed = rows_in.withColumns({"k1": F.xxhash64("text"), "k2": F.xxhash64("text", F.lit(1))})
-    (keyed.mapInArrow(_sketches(bands, rows, words), "id long, k1 long, k2 long, bands array<long>")
+    (keyed.mapInArrow(_sketches(bands, rows, words), "id long, key long, k1 long, k2 long, bands array<long>")
           .write.parquet(os.path.join(folder, "sketches")))
     sketches = spark.read.parquet(os.path.join(folder, "sketches"))
     texts = sketches.where(F.size("bands") > 0).groupBy("k1", "k2").agg(
-        F.min("id").alias("first"), F.first("bands").alias("bands"))
+        F.min(F.struct(F.isnull("key").alias("unnamed"), "key", "id")).alias("head"), F.first("bands").alias("bands"))
+    texts = texts.withColumn("first", F.col("head.id"))
 
     members = texts.select("first", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("first").alias("head"), F.count("*").alias("n")).where("n > 1")
@@ -161,7 +177,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     candidates = candidates.checkpoint()
 
     clusters = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    sets = (rows_in.join(candidates.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id")
+    sets = (rows_in.drop("key").join(candidates.select(F.col("node").alias("id"), F.col("component").alias("cluster")), "id")
                    .mapInArrow(_shingle_sets(words), "id long, cluster long, shingles binary"))
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     units = (sets.join(clusters.withColumnRenamed("component", "cluster"), "cluster").withColumn("block", block)
@@ -172,11 +188,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = units.groupBy("unit").applyInArrow(_verify(similarity), "a long, b long")
     classes = components(links)
 
-    labelled = texts.select("k1", "k2", "first").join(classes, F.col("first") == F.col("node"), "left") \
-                    .select("k1", "k2", F.coalesce("component", "first").alias("class"))
-    class_id = F.coalesce("class", "id")
-    return (sketches.select("id", "k1", "k2").join(labelled, ["k1", "k2"], "left")
-            .select(F.col("id").alias(id_col), class_id.alias("class_id"), (class_id == F.col("id")).alias("kept")))
+    labelled = texts.select("k1", "k2", "first", "head").join(classes, F.col("first") == F.col("node"), "left")
+    heads = labelled.where("component IS NOT NULL").groupBy("component").agg(F.min("head").alias("class_head"))
+    labelled = labelled.join(heads, "component", "left").select("k1", "k2", F.coalesce("class_head", "head").alias("head"))
+    return (sketches.select("id", "key", "k1", "k2").join(labelled, ["k1", "k2"], "left")
+            .select(F.col("id").alias("_row"), "key", F.when(F.isnull("head"), F.col("key")).otherwise(F.col("head.key")).alias("class_id"),
+                    F.coalesce(F.col("head.id") == F.col("id"), F.lit(True)).alias("kept")))
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,6 +202,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one of each near-duplicate class left: the one with the smallest doc_id."""
-    dropped = near_duplicate_groups(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The documents with one row of each near-duplicate class left: one with the smallest doc_id."""
+    numbered = number_rows(docs)
+    dropped = _row_classes(numbered, "doc_id", "text").where("NOT kept").select("_row")
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)

@@ -59,6 +59,15 @@ def test_large_group_of_near_copies_is_compared_in_blocks(spark):
     assert set(found[:200]) == {0} and set(found[200:]) == {200}
 
 
+def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+    rng = random.Random(9)
+    a, b, c, d = (prose(rng, 100) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c + " more"), (3, d), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (None, b), (2, c), (3, d), (4, None), (4, None)], key=str)
+
+
 def test_signatures_estimate_probability_jaccard():
     rng = np.random.default_rng(1)
     shared, own = rng.integers(1, 2**48, 300, dtype=np.uint64), rng.integers(1, 2**48, 200, dtype=np.uint64)
