@@ -14,11 +14,11 @@ import json
 import os
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from rillflow.llm.shingles import text_slices
 from rillflow.llm.token_cache import WordCache, packed
@@ -28,6 +28,8 @@ TOKENIZER = "byte_bpe_50k.json"
 # How byte-level tokenizers cut a text into words before any pair is merged.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ENDLESS = 1 << 60
+_PAIRS = 1 << 19                     # pairs of tokens whose fit is remembered
+_BORDER = "\u0200"                   # stands between words and for no byte
 
 
 def byte_letters() -> str:
@@ -54,13 +56,17 @@ class PrefixEncoder:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.rank[vocab[left], vocab[right]] = rank
             self.made[vocab[left + right]] = (rank, vocab[left], vocab[right])
+        self.sizes = [0] * (max(self.bytes) + 1)
+        for i, token in self.bytes.items():
+            self.sizes[i] = len(token)
+        self.table = pa.array([self.bytes.get(i, b"") for i in range(len(self.sizes))], pa.large_binary())
         self.ends = ahocorasick.Automaton()
         for token, i in sorted(vocab.items(), key=lambda x: self.made[x[1]][0]):
             rank, left, right = self.made[i]
             if rank < 0 or self._stays(left, right, rank):
-                self.ends.add_word(token, (len(token), i))
+                self.ends.add_word(token, i)
         self.ends.make_automaton()
-        self.fits = functools.lru_cache(1 << 18)(self._stays)
+        self.fits: dict[int, bool] = {}                                  # known answers of _stays by pair
         self.words = regex.compile(WORD_PATTERN)
         self.split = regex.compile("|".join(map(regex.escape, self.special))) if self.special else None
 
@@ -80,62 +86,77 @@ class PrefixEncoder:
             else:
                 right, before = inner_right, made_right + 1
 
-    def encode_word(self, word: str) -> list[int]:
-        """Ids of one word."""
-        word = word.encode().decode("latin-1").translate(self.letters)
-        last, size, fits, done = [0] * len(word), [0] * len(word), self.fits, -1
-        for end, (length, token) in self.ends.iter(word):
-            if end != done and (length > end or fits(last[end - length], token)):
-                last[end], size[end], done = token, length, end
-        ids, end = [], len(word) - 1
+    def _last_tokens(self, letters: str) -> list[int]:
+        """The last token of the encoding of every prefix of the words in ``letters``; -1 at their borders."""
+        last, sizes, fits, done = [-1] * (len(letters) + 1), self.sizes, self.fits, -1
+        if len(fits) > _PAIRS:
+            fits.clear()
+        for end, token in self.ends.iter(letters):
+            if end != done:
+                left = last[end - sizes[token]]
+                if left >= 0:
+                    fit = fits.get(pair := left << 32 | token)
+                    if fit is None:
+                        fit = fits[pair] = self._stays(left, token)
+                    if not fit:
+                        continue
+                last[end], done = token, end
+        return last
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word; special tokens are words."""
+        if not words:
+            return []
+        letters = _BORDER.join([word.encode().decode("latin-1") for word in words]).translate(self.letters)
+        last, sizes, ids, end = self._last_tokens(letters), self.sizes, [], len(letters) - 1
         while end >= 0:
-            ids.append(last[end])
-            end -= size[end]
-        return ids[::-1]
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text; the strings of special tokens become their ids."""
-        out, seen = [], {}
-
-        def add(text: str) -> None:
-            for word in self.words.findall(text):
-                if (found := seen.get(word)) is None:
-                    found = seen[word] = self.encode_word(word)
-                ids.extend(found)
-
+            token = last[end]
+            ids.append(token)
+            end -= sizes[token] if token >= 0 else 1
+        ids = np.array(ids[::-1], np.int32)
+        border = ids < 0
+        ends = [*(np.flatnonzero(border) - np.arange(np.count_nonzero(border))).tolist(), len(ids) - np.count_nonzero(border)]
+        data = ids[~border].astype("<u4").tobytes()
+        out = [data[4 * a: 4 * b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
+        return [packed([self.special[word]]) if word in self.special else found for word, found in zip(words, out, strict=True)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed ids of each text; the strings of special tokens become their ids."""
+        words, counts = [], []
         for text in texts:
-            ids, start = [], 0
-            for found in self.split.finditer(text) if self.split else ():
-                add(text[start: found.start()])
-                ids.append(self.special[found[0]])
-                start = found.end()
-            add(text[start:] if start else text)
-            out.append(ids)
+            before, start = len(words), 0
+            if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+                words.append(text)
+            else:
+                for found in self.split.finditer(text) if self.split else ():
+                    words += [*self.words.findall(text[start: found.start()]), found[0]]
+                    start = found.end()
+                words += self.words.findall(text[start:])
+            counts.append(len(words) - before)
+        places = {word: i for i, word in enumerate(dict.fromkeys(words))}
+        encoded, at, out = self.encode_words(list(places)), 0, []
+        for count in counts:
+            out.append(b"".join([encoded[places[word]] for word in words[at: at + count]]))
+            at += count
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ``ids``; bytes that are no valid UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that are no valid UTF-8 become replacement characters."""
+        tokens = self.table.take(ids.values)
+        ends = np.frombuffer(tokens.buffers()[1], np.int64)[ids.offsets.to_numpy()]
+        size, data = int(ends[-1]) if len(ends) else 0, tokens.buffers()[2]
+        texts = pa.LargeStringArray.from_buffers(len(ids), pa.py_buffer(ends.tobytes()), data if size else pa.py_buffer(b""))
+        try:
+            texts.validate(full=True)
+        except pa.ArrowInvalid:
+            return pa.array([text.decode("utf-8", "replace") for text in texts.cast(pa.large_binary()).to_pylist()], pa.string())
+        return texts.cast(pa.string())
 
 
-@functools.lru_cache(2)
+@functools.lru_cache(1)
 def _encoder(tokenizer: str) -> tuple[PrefixEncoder, WordCache]:
     encoder = PrefixEncoder(tokenizer)
-    return encoder, WordCache(lambda texts: [packed(ids) for ids in encoder.encode(texts)], tuple(encoder.special))
-
-
-def _token_columns(tokenizer, at: int, names: list[str]):
-    def run(batches):
-        from rillflow.llm import bpe  # the imported module keeps its encoder from task to task
-
-        encoder, cache = bpe._encoder(tokenizer.value)
-        for batch in batches:
-            for start, part in text_slices(batch.column(at), 2 << 20):
-                encoded = cache.ids(part)
-                decoded = pa.array([encoder.decode(ids.values.to_numpy().tolist()) for ids in encoded], pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(start, len(part)) for c in batch.columns), encoded, decoded], names=names)
-    return run
+    return encoder, WordCache(encoder.encode, tuple(encoder.special))
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -144,24 +165,33 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame:
-    """``docs`` with the token ``ids`` of each whole text and the text ``decoded`` from them.
+def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", decode: bool = False) -> DataFrame:
+    """``docs`` with the token ``ids`` of each whole text and, if asked for, the text ``decoded`` from them.
 
     ``tokenizer`` is the text of a byte-level BPE tokenizer file.  Null and empty texts have no ids and
-    decode to an empty text.  Columns ``ids`` and ``decoded`` that are already there are replaced.
+    decode to an empty text.  Columns of the names added that are already there are replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.drop("ids", "decoded")
-    schema = StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType())),
-                         StructField("decoded", StringType())])
-    run = _token_columns(spark.sparkContext.broadcast(tokenizer), docs.columns.index(text_col), schema.fieldNames())
-    return docs.mapInArrow(run, schema)
+    shared = spark.sparkContext.broadcast(tokenizer)
+
+    def run(texts: pa.Array) -> pa.Array:
+        from rillflow.llm import bpe  # the imported module keeps its encoder from task to task
+
+        encoder, cache = bpe._encoder(shared.value)
+        ids = pa.concat_arrays([cache.ids(part) for _, part in text_slices(texts, 2 << 20)])
+        return pa.StructArray.from_arrays([ids, encoder.decode(ids)] if decode else [ids], names=added)
+
+    added = ["ids", "decoded"] if decode else ["ids"]
+    encode = F.arrow_udf(run, "ids array<int>, decoded string" if decode else "ids array<int>")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]
+    return (docs.select(*kept, encode(F.coalesce(text_col, F.lit(""))).alias("_encoded"))
+                .select(*kept, *(F.col(f"_encoded.{name}") for name in added)))
 
 
 def encoded_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Per document the number of tokens and digests of its ids and of the text decoded from them."""
-    return encode_texts(docs.select("doc_id", "text"), tokenizer).select(
+    return encode_texts(docs.select("doc_id", "text"), tokenizer, decode=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

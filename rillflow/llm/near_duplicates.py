@@ -203,6 +203,6 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents with one row of each near-duplicate class left: one with the smallest doc_id."""
-    numbered = number_rows(docs)
-    dropped = _row_classes(numbered, "doc_id", "text").where("NOT kept").select("_row")
-    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
+    numbered = number_rows(docs.select(F.struct("*").alias("doc")))  # no column of theirs can clash with the number
+    dropped = _row_classes(numbered, "doc.doc_id", "doc.text").where("NOT kept").select("_row")
+    return numbered.join(dropped, "_row", "left_anti").select("doc.*")

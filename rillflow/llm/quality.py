@@ -1,7 +1,7 @@
 """Quality scores of texts by nearest-neighbour voting in a latent-semantic space.
 
-Texts become vectors of term weights (terms are triples of character classes and new or repeated
-words), which a truncated singular value decomposition reduces to a few latent dimensions.  A
+Texts become vectors of term weights (terms are words, hashed to a fixed number, triples of character
+classes and new or repeated words), which a truncated singular value decomposition reduces to a few latent dimensions.  A
 bounded sample of labelled texts, so reduced, is shipped to every task; each text is compared with
 all of them, and the labels of the nearest are averaged by similarity.
 """
@@ -12,9 +12,8 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from rillflow.llm.shingles import text_buffers, text_slices, word_hashes
 from rillflow.session import ship_package
@@ -32,11 +31,13 @@ _CLASS = np.full(256, 7, np.int64)
 for _number, _characters in enumerate(_GROUPS):
     _CLASS[list(_characters.encode())] = _number
 _N = len(_GROUPS)
-TERMS = _N**3 + 3
+WORDS = 1024         # terms that words are hashed to
+TERMS = _N**3 + WORDS + 3
+TEXTS = 1024         # texts whose terms are counted at a time
 
 
 def term_counts(texts: pa.Array) -> np.ndarray:
-    """Occurrences of every term in every text: class triples, then stuttered, repeated and new words."""
+    """Occurrences of every term in every text: class triples, words, then stuttered, repeated and new words."""
     raw, offsets = text_buffers(texts)
     counts = np.zeros((len(texts), TERMS), np.float32)
     if len(raw) >= 3:
@@ -47,6 +48,8 @@ def term_counts(texts: pa.Array) -> np.ndarray:
         counts[:, : _N**3] = np.bincount(owner[:-2][same] * _N**3 + triples[same],
                                          minlength=len(texts) * _N**3).reshape(len(texts), -1)
     words, owner = word_hashes(texts)
+    counts[:, _N**3: -3] = np.bincount(owner * WORDS + (words % np.uint64(WORDS)).astype(np.int64),
+                                       minlength=len(texts) * WORDS).reshape(len(texts), -1)
     distinct = np.unique((owner.astype(np.uint64) << np.uint64(40)) | (words >> np.uint64(24)))
     new = np.bincount((distinct >> np.uint64(40)).astype(np.int64), minlength=len(texts))
     counts[:, -1] = new
@@ -87,7 +90,7 @@ class VotingModel:
         if not len(self.labels):
             return out
         k = min(self.neighbours, len(self.labels))
-        for start, part in text_slices(texts):
+        for start, part in text_slices(texts, max_texts=TEXTS):
             counts = term_counts(part)
             latent = self._latent(self._weights(counts))
             for low in range(0, len(part), block):
@@ -102,7 +105,7 @@ class VotingModel:
 
 def _count_terms(batches):
     for batch in batches:
-        for start, part in text_slices(batch.column("text")):
+        for start, part in text_slices(batch.column("text"), max_texts=TEXTS):
             rows = [row.tobytes() for row in term_counts(part)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("label").slice(start, len(part))],
                                              names=["counts", "label"])
@@ -123,22 +126,20 @@ def fit_voting_model(texts: DataFrame, labels: DataFrame, per_label: int = SAMPL
     return VotingModel(counts[order], rows["label"].to_numpy()[order])
 
 
-def score_texts(docs: DataFrame, model: VotingModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``score`` from 0 to 1, higher for texts that resemble those of label 1.
+def text_score(text: Column, model: VotingModel) -> Column:
+    """A number from 0 to 1, higher for texts that resemble those of label 1; null, empty and blank texts score 0."""
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(texts))
+    return F.arrow_udf(run, "double")(text)
 
-    Null, empty and blank texts score 0.  The whole of every text counts; no other column is read.  A
-    column ``score`` that is already there is replaced.
-    """
-    kept = [c for c in docs.columns if c.lower() != "score"]
-    at = kept.index(text_col)
 
-    def run(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(model.score(batch.column(at)))],
-                                             names=[*kept, "score"])
+def score_texts(docs: DataFrame, model: VotingModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with a column ``score`` as :func:`text_score` gives it.
 
-    docs = docs.select(*kept)
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("score", DoubleType())]))
+    The whole of every text counts; no other column is read.  A column ``score`` that is already there
+    is replaced.
+    """
+    return docs.withColumn("score", text_score(F.col(text_col), model))
 
 
 def _model_from(docs: DataFrame, labels: DataFrame) -> VotingModel:
@@ -164,4 +165,4 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score at least 0.5, with their columns as they were."""
-    return score_texts(docs, _model_from(docs, labels)).where("score >= 0.5").select(docs.columns)
+    return docs.where(text_score(F.col("text"), _model_from(docs, labels)) >= 0.5)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,9 @@ import pyarrow.compute as pc
 
 _LONE_SPACE = re.compile(r"(?<=\S) ")                        # a space after a visible character
 _SPACE_RUN = r"[\t-\r\x1c-\x1f\x{85}\pZ] "                   # a space after other white space
+# Between a letter and an ASCII symbol other than the apostrophe, and around a lone line feed.
+_WORD_END = re.compile(r"(?<=[^\W\d_])(?=[!-&(-/:-@\[-^`{-~])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+_LONGEST = 64                                                # characters; longer words are encoded every time
 
 
 def packed(ids: Iterable[int]) -> bytes:
@@ -19,19 +23,51 @@ def packed(ids: Iterable[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
+class Remembered:
+    """Ids by string.  Strings that were asked for twice outlive those asked for once.
+
+    At most ``entries`` short strings are kept, about 200 bytes each.  ``make`` gives the ids of new ones.
+    """
+
+    def __init__(self, make: Callable[[list[str]], list[bytes]], entries: int):
+        self.make, self.half = make, entries // 2
+        self.once: dict[str, bytes] = {}
+        self.often: dict[str, bytes] = {}
+
+    def __call__(self, keys: list[str]) -> list[bytes]:
+        """Ids of each of the distinct ``keys``."""
+        once, often, new = self.once, self.often, []
+        for key in [key for key in keys if key not in often]:
+            if key in once:
+                often[key] = once.pop(key)
+            else:
+                new.append(key)
+        made = dict(zip(new, self.make(new), strict=True)) if new else {}
+        known = often.get
+        out = [known(key) or made[key] for key in keys]
+        once.update((key, ids) for key, ids in made.items() if ids and len(key) <= _LONGEST)
+        if len(often) > self.half:
+            self.once, self.often = often, {}
+        elif len(once) > self.half:
+            self.once = {}
+        return out
+
+
 class WordCache:
-    """Token ids of whole texts, from an encoder whose tokens hold white space at their start only.
+    """Token ids of whole texts, from an encoder that never merges across the borders of words.
 
-    Such an encoder gives a text the ids of its pieces, cut before each space that follows a visible
-    character.  ``encode`` turns a list of strings into a list of :func:`packed` ids.  A text that holds
-    one of the ``special`` strings goes to ``encode`` uncut.  At most ``entries`` pieces are remembered
-    from one call to the next.
+    Such an encoder cuts texts before a space that follows a visible character, between letters and
+    symbols, and around a lone line feed, so a text has the ids of these parts.  ``encode`` turns a list
+    of strings into a list of :func:`packed` ids.  A text that holds one of the ``special`` strings goes
+    to ``encode`` uncut.  What lies between two spaces is remembered, and so are the words in it: up to
+    ``entries`` of each.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], special: tuple[str, ...] = (),
-                 entries: int = 700_000):
-        self.encode, self.special, self.entries = encode, special, entries
-        self.spaced: dict[str, bytes] = {}
+                 entries: int = 300_000):
+        self.special = special
+        self.words = Remembered(encode, entries)
+        self.spaced = Remembered(lambda pieces: self._encode([" " + piece for piece in pieces]), entries)
 
     def _pieces(self, texts: pa.Array) -> pa.ListArray:
         """The pieces of each text, at least one; each but the first lost the space before it."""
@@ -46,13 +82,24 @@ class WordCache:
         places = np.argsort(np.argsort(rough.to_numpy(zero_copy_only=False), kind="stable"))
         return pa.concat_arrays([plain, pa.array(cut, plain.type)]).take(pa.array(places))
 
-    def _spaced_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of each of the distinct ``words`` with a space before it."""
-        if len(self.spaced) > self.entries:
-            self.spaced.clear()
-        new = [word for word in words if word not in self.spaced]
-        self.spaced.update(zip(new, self.encode([" " + word for word in new]), strict=True))
-        return [self.spaced[word] for word in words]
+    def _encode(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece, word by word."""
+        words, counts = [], []
+        for piece in pieces:
+            if piece[1:].isalpha() or any(s in piece for s in self.special):
+                words.append(piece)
+                counts.append(1)
+            elif piece[-1:] in (".", ",") and piece[1:-1].isalpha():
+                words += (piece[:-1], piece[-1])
+                counts.append(2)
+            else:
+                parts = _WORD_END.split(piece)
+                words += parts
+                counts.append(len(parts))
+        distinct = list(dict.fromkeys(words))
+        ids = dict(zip(distinct, self.words(distinct), strict=True))
+        found = iter([ids[word] for word in words])
+        return [next(found) if n == 1 else b"".join(islice(found, n)) for n in counts]
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """Ids of each text; null texts have none."""
@@ -63,10 +110,10 @@ class WordCache:
         first = np.zeros(len(words), bool)
         first[edges[:-1]] = True
         coded = pc.if_else(pa.array(first), None, words).dictionary_encode()
-        found = self._spaced_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         which = coded.indices.fill_null(0).to_numpy().copy()
+        found = self.spaced(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         which[first] = np.arange(len(found), len(found) + len(texts))
-        found += self.encode(words.filter(pa.array(first)).to_pylist())
+        found += self._encode(words.filter(pa.array(first)).to_pylist())
         ends = np.cumsum([0, *map(len, found)]) // 4
         table = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.frombuffer(b"".join(found), "<i4")))
         ids = table.take(pa.array(which))

@@ -119,24 +119,22 @@ class WaveletMatrix:
 def _word_encoder(library):
     """Encoder of many strings, which joins words into long texts: a call costs more than a word.
 
-    Words that start with their only white space, a space, keep their ids when joined, and only their
-    first tokens start with a space.
+    Words are joined by line feeds, which are tokens of their own between visible characters.
     """
-    space, opens = byte_letters()[ord(" ")], np.zeros(library.get_vocab_size(), bool)
-    opens[[i for token, i in library.get_vocab().items() if token.startswith(space)]] = True
+    feed = library.token_to_id(byte_letters()[ord("\n")])
 
     def encode(texts: list[str]) -> list[bytes]:
         words, others, out = [], [], [b""] * len(texts)
         for i, text in enumerate(texts):
-            (words if text[:1] == " " and text.split() == [text[1:]] else others).append(i)
+            (words if text.split() == [text[text[:1] == " ":]] else others).append(i)
         runs = [words[i: i + _RUN] for i in range(0, len(words), _RUN)]
         for i, found in zip(others, library.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)):
             out[i] = packed(found.ids)
-        joined = ["".join([texts[i] for i in run]) for run in runs]
+        joined = ["\n".join([texts[i] for i in run]) for run in runs]
         for run, found in zip(runs, library.encode_batch_fast(joined, add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
-            edges, data = [*(np.flatnonzero(opens[ids]) * 4).tolist(), len(ids) * 4], ids.tobytes()
-            for i, start, end in zip(run, edges[:-1], edges[1:], strict=True):
+            feeds, data = (np.flatnonzero(ids == feed) * 4).tolist(), ids.tobytes()
+            for i, start, end in zip(run, [0, *(at + 4 for at in feeds)], [*feeds, len(data)], strict=True):
                 out[i] = data[start:end]
         return out
     return encode

@@ -143,7 +143,7 @@ def expected_ids():
 
 def test_prefix_encoder_gives_the_ids_of_the_library(spark, expected_ids):
     texts = hard_texts()
-    rows = bpe.encode_texts(documents(spark, texts), bpe.read_tokenizer(TOKENIZER)).toPandas().sort_values("doc_id")
+    rows = bpe.encode_texts(documents(spark, texts), bpe.read_tokenizer(TOKENIZER), decode=True).toPandas().sort_values("doc_id")
     assert [list(x) for x in rows["ids"]] == expected_ids
     assert list(rows["decoded"]) == [t or "" for t in texts]
 
