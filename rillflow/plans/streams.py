@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.functions.columns import contains_any, event_text, millis_timestamp, seconds_timestamp, url_action
-from rillflow.plans.joins import BROADCAST_RULE_MATCH_SQL
-from rillflow.plans.patterns import LOGIN_STATE_MACHINE_SQL
-from rillflow.plans.state import RUNNING_COUNT_SQL
+from rillflow.plans import joins, patterns, state
 from rillflow.session import run_folder
 from rillflow.sources import lines as P
-from rillflow.sources.tables import read_table, read_table_stream
-from rillflow.streaming import jobs, logins, markers, orders, payments
+from rillflow.sources.tables import SCHEMAS, read_table, read_table_stream
+from rillflow.streaming import browsing, jobs, late, logins, markers, orders, payments
 from rillflow.streaming import keyed as scans
 from rillflow.streaming.sinks import read_batches
 
-# The shop's feeds deliver rows up to six hours late; streams wait so long, so that none is lost.
+# The shop's feeds deliver rows up to six hours late; streams wait so long.  Keys with later rows are done anew.
 LATEST_ARRIVAL = "7 hours"
 
 
+def _late_keys(spark: SparkSession, tables_dir: str, table: str, key: str) -> DataFrame:
+    """Keys of the rows of a table that may have come later than the streams wait."""
+    return late.late_keys(read_table(spark, tables_dir, table), key, "ts_ms", LATEST_ARRIVAL)
+
+
 def text_stream_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the line feed as a stream that stops when exhausted; return every line unchanged."""
     run = run_folder(spark, "text_stream_scan")
@@ -161,11 +164,21 @@ def unpaid_order_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFram
         markers.control_stream(spark, control, schema))
     paid, timeouts = os.path.join(run, "paid"), os.path.join(run, "timeouts")
     outcomes = orders.order_outcomes(events, LATEST_ARRIVAL)
-    markers.run_to_end_of_input(
+    dropped = markers.run_to_end_of_input(
         lambda: orders.write_order_outcomes(outcomes, paid, timeouts, os.path.join(run, "checkpoint")),
         spark, control, schema, "order_id", "ts_ms")
-    return read_batches(spark, paid, orders.OUTPUT_SCHEMA).unionByName(
+    found = read_batches(spark, paid, orders.OUTPUT_SCHEMA).unionByName(
         read_batches(spark, timeouts, orders.OUTPUT_SCHEMA))
+    return found if not dropped else late.replace_late_keys(
+        found, _late_keys(spark, tables_dir, "order_events", "order_id"), "order_id", lambda: _order_outcomes(spark, tables_dir))
+
+
+def _order_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid and unpaid orders from the batch jobs."""
+    paid = patterns.order_pay_match(spark, tables_dir).withColumn("status", F.lit("paid"))
+    unpaid = patterns.order_pay_timeouts(spark, tables_dir).drop("deadline_ts").withColumns(
+        {"pay_ts": F.lit(None).cast("long"), "status": F.lit("timeout")})
+    return paid.unionByName(unpaid)
 
 
 UNPAID_ORDER_ALERTS_STREAM_SQL = """
@@ -223,12 +236,17 @@ def payment_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = os.path.join(run, "outcomes")
     outcomes = payments.reconcile_streams(app, provider, LATEST_ARRIVAL)
     checkpoint = os.path.join(run, "checkpoint")
-    payments.write_outcomes(outcomes, out, checkpoint)
+    dropped = payments.write_outcomes(outcomes, out, checkpoint)
     markers.write_end_of_input(spark, app_control, app_schema, "order_id", "ts_ms")
     markers.write_end_of_input(spark, provider_control, provider_schema, "order_id", "ts_ms")
-    payments.write_outcomes(outcomes, out, checkpoint)
-    result = spark.read.parquet(out).where(F.col("order_id") != F.lit(markers.MARKER_KEY))
-    return result.select(*payments.OUTCOME_COLUMNS)
+    dropped += payments.write_outcomes(outcomes, out, checkpoint)
+    result = (spark.read.parquet(out).where(F.col("order_id") != F.lit(markers.MARKER_KEY))
+                   .select(*payments.OUTCOME_COLUMNS))
+    if not dropped:
+        return result
+    late_orders = _late_keys(spark, tables_dir, "app_payments", "order_id").union(
+        _late_keys(spark, tables_dir, "provider_payments", "order_id")).distinct()
+    return late.replace_late_keys(result, late_orders, "order_id", lambda: joins.payment_reconcile_batch(spark, tables_dir))
 
 
 PAYMENT_RECONCILE_SQL = """
@@ -242,7 +260,7 @@ FROM app_payments a FULL OUTER JOIN provider_payments p
 
 
 def _scan_stream(spark: SparkSession, tables_dir: str, table: str, key: str, job: str, step, columns: list[str],
-                 ts_col: str, tie_col: str, output: T.StructType, where=None) -> DataFrame:
+                 ts_col: str, tie_col: str, output: T.StructType, batch, where=None) -> DataFrame:
     run = run_folder(spark, job)
     control = os.path.join(run, "control")
     schema = read_table_stream(spark, tables_dir, table).schema
@@ -251,10 +269,11 @@ def _scan_stream(spark: SparkSession, tables_dir: str, table: str, key: str, job
         source = source.where(where | (F.col(key) == F.lit(markers.MARKER_KEY)))
     results = scans.ordered_scan(source, step, key, ts_col, tie_col, columns, output, LATEST_ARRIVAL)
     out = os.path.join(run, "results")
-    markers.run_to_end_of_input(lambda: scans.write_scan_results(results, out, os.path.join(run, "checkpoint")),
-                                spark, control, schema, key, ts_col)
-    back = spark.read.schema(output).parquet(out)
-    return back.where(F.col(output.fieldNames()[0]) != F.lit(markers.MARKER_KEY))
+    dropped = markers.run_to_end_of_input(
+        lambda: scans.write_scan_results(results, out, os.path.join(run, "checkpoint")), spark, control, schema, key, ts_col)
+    back = spark.read.schema(output).parquet(out).where(F.col(key) != F.lit(markers.MARKER_KEY))
+    return back if not dropped else late.replace_late_keys(
+        back, _late_keys(spark, tables_dir, table, key), key, lambda: batch(spark, tables_dir))
 
 
 def running_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,11 +282,11 @@ def running_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                            T.StructField("ts_ms", T.LongType()), T.StructField("cnt", T.LongType())])
     step = scans.RunningCountStep("user", "ts_ms", "seq")
     return _scan_stream(spark, tables_dir, "page_hits", "user", "running_count_stream", step,
-                        ["user", "seq", "ts_ms"], "ts_ms", "seq", output, where=F.col("user").isNotNull())
+                        ["user", "seq", "ts_ms"], "ts_ms", "seq", output, state.running_count, where=F.col("user").isNotNull())
 
 
 # The stream form must give exactly the rows of the batch job.
-RUNNING_COUNT_STREAM_SQL = RUNNING_COUNT_SQL
+RUNNING_COUNT_STREAM_SQL = state.RUNNING_COUNT_SQL
 
 
 def login_state_machine_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -281,11 +300,12 @@ def login_state_machine_stream(spark: SparkSession, tables_dir: str) -> DataFram
                            T.StructField("ts_ms", T.LongType())])
     step = scans.StateMachineStep("user_id", "ts_ms", "attempt_id", "status", table)
     return _scan_stream(spark, tables_dir, "login_attempts", "user_id", "login_state_machine_stream", step,
-                        ["user_id", "attempt_id", "ts_ms", "status"], "ts_ms", "attempt_id", output)
+                        ["user_id", "attempt_id", "ts_ms", "status"], "ts_ms", "attempt_id", output,
+                        patterns.login_state_machine)
 
 
 # The stream form must give exactly the rows of the batch job.
-LOGIN_STATE_MACHINE_STREAM_SQL = LOGIN_STATE_MACHINE_SQL
+LOGIN_STATE_MACHINE_STREAM_SQL = patterns.LOGIN_STATE_MACHINE_SQL
 
 
 def broadcast_rule_match_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,12 +326,51 @@ def broadcast_rule_match_stream(spark: SparkSession, tables_dir: str) -> DataFra
     pairs = scans.ordered_scan(relevant, scans.PreviousPairStep("user", "ts_ms", "action"), "user", "ts_ms", "seq",
                                ["user", "seq", "ts_ms", "action"], pair_schema, LATEST_ARRIVAL)
     out = os.path.join(run, "matches")
-    markers.run_to_end_of_input(
+    dropped = markers.run_to_end_of_input(
         lambda: scans.write_rule_matches(pairs, lambda: read_table(spark, tables_dir, "action_rules"), out,
                                          os.path.join(run, "checkpoint")), spark, control, schema, "user", "ts_ms")
     matches = read_batches(spark, out, T.StructType.fromDDL("user string, rule_id long, prev_ts long, cur_ts long"))
-    return matches.where(F.col("user") != F.lit(markers.MARKER_KEY))
+    matches = matches.where(F.col("user") != F.lit(markers.MARKER_KEY))
+    return matches if not dropped else late.replace_late_keys(
+        matches, _late_keys(spark, tables_dir, "page_hits", "user"), "user", lambda: joins.broadcast_rule_match(spark, tables_dir))
 
 
 # The stream form must give exactly the rows of the batch job.
-BROADCAST_RULE_MATCH_STREAM_SQL = BROADCAST_RULE_MATCH_SQL
+BROADCAST_RULE_MATCH_STREAM_SQL = joins.BROADCAST_RULE_MATCH_SQL
+
+
+def order_browsing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join the live order and click streams: every new order with the pages its buyer viewed from 5 s
+    before to 10 s after it, also when there are none."""
+    run = run_folder(spark, "order_browsing_stream")
+    names = {"order_events": "user_id", "page_hits": "user"}
+    controls = {name: os.path.join(run, "control", name) for name in names}
+    feeds = {name: read_table_stream(spark, tables_dir, name).unionByName(
+        markers.control_stream(spark, controls[name], SCHEMAS[name])) for name in names}
+    joined = browsing.orders_with_pages(
+        feeds["order_events"].where((F.col("event_type") == "create") | (F.col("user_id") == markers.MARKER_KEY)),
+        feeds["page_hits"].where(F.col("url").isNotNull() | (F.col("user") == markers.MARKER_KEY)), max_delay=LATEST_ARRIVAL)
+    out, checkpoint = os.path.join(run, "orders"), os.path.join(run, "checkpoint")
+    dropped = browsing.write_browsing(joined, out, checkpoint)
+    for name, key in names.items():
+        markers.write_end_of_input(spark, controls[name], SCHEMAS[name], key, "ts_ms", count=3)
+    dropped += browsing.write_browsing(joined, out, checkpoint)
+    found = spark.read.schema(browsing.BROWSING_SCHEMA).parquet(out).where(F.col("user_id") != markers.MARKER_KEY)
+    if not dropped:
+        return found
+    late_users = _late_keys(spark, tables_dir, "order_events", "user_id").union(
+        _late_keys(spark, tables_dir, "page_hits", "user")).distinct()
+    return late.replace_late_keys(found, late_users, "user_id", lambda: browsing.orders_with_pages(
+        read_table(spark, tables_dir, "order_events").where("event_type = 'create'"),
+        read_table(spark, tables_dir, "page_hits").where("url IS NOT NULL")))
+
+
+ORDER_BROWSING_STREAM_SQL = """
+WITH o AS (SELECT DISTINCT event_id, order_id, user_id, ts_ms AS order_ts FROM order_events WHERE event_type = 'create'),
+h AS (SELECT DISTINCT seq, "user", url, ts_ms FROM page_hits WHERE url IS NOT NULL),
+p AS (SELECT o.*, h.* FROM o LEFT JOIN h ON h."user" = o.user_id AND h.ts_ms BETWEEN order_ts - 5000 AND order_ts + 10000)
+SELECT event_id, order_id, user_id, order_ts,
+       coalesce(list(url ORDER BY ts_ms, seq) FILTER (ts_ms <= order_ts), []::VARCHAR[]) AS pages_before,
+       coalesce(list(url ORDER BY ts_ms, seq) FILTER (ts_ms > order_ts), []::VARCHAR[]) AS pages_after
+FROM p GROUP BY ALL
+"""

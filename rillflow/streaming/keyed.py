@@ -247,8 +247,11 @@ def ordered_scan(stream: DataFrame, step: KeyedStep, key: str, ts_col: str, tie_
     return timed.groupBy("_bucket").transformWithStateInPandas(processor, output, "Append", "EventTime")
 
 
-def write_scan_results(results: DataFrame, path: str, checkpoint: str) -> None:
-    """Append an ordered scan's output rows to a Parquet table (exactly once via the file sink log)."""
+def write_scan_results(results: DataFrame, path: str, checkpoint: str) -> int:
+    """Append an ordered scan's output rows to a Parquet table (exactly once via the file sink log).
+
+    Returns the number of rows dropped as late.
+    """
     from rillflow.streaming.sinks import run_until_done, state_partitions, use_rocksdb_state
 
     use_rocksdb_state(results.sparkSession)
@@ -256,10 +259,10 @@ def write_scan_results(results: DataFrame, path: str, checkpoint: str) -> None:
         query = (results.writeStream.format("parquet").option("path", path)
                         .option("checkpointLocation", checkpoint).outputMode("append")
                         .trigger(availableNow=True).start())
-    run_until_done(query)
+    return run_until_done(query)
 
 
-def write_rule_matches(pairs: DataFrame, read_rules: Callable[[], DataFrame], table: str, checkpoint: str) -> None:
+def write_rule_matches(pairs: DataFrame, read_rules: Callable[[], DataFrame], table: str, checkpoint: str) -> int:
     """Join each micro-batch of action pairs with the rules as ``read_rules`` finds them then, and write the matches.
 
     ``pairs`` needs user, prev_action, cur_action, prev_ts and cur_ts.  A batch that is run again after a
@@ -277,4 +280,4 @@ def write_rule_matches(pairs: DataFrame, read_rules: Callable[[], DataFrame], ta
     with state_partitions(pairs.sparkSession):
         query = (pairs.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
                       .trigger(availableNow=True).start())
-    run_until_done(query)
+    return run_until_done(query)

@@ -50,15 +50,16 @@ def write_end_of_input(spark: SparkSession, control_folder: str, schema: T.Struc
 
 
 def run_to_end_of_input(run_job, spark: SparkSession, control_folder: str, schema: T.StructType,
-                        key_col: str, ts_col: str, count: int = 2) -> None:
+                        key_col: str, ts_col: str, count: int = 2) -> int:
     """Run a bounded job over its input, then signal end of input and run it again to flush.
 
-    ``run_job`` starts the streaming query (with a fixed checkpoint) and waits for it to stop.
+    ``run_job`` starts the streaming query (with a fixed checkpoint), waits for it to stop and returns the
+    number of rows it dropped as late; the sum of both runs is returned.
     Jobs that fire timers need the second marker; jobs that act inside a batch need one.
     """
-    run_job()
+    dropped = run_job()
     write_end_of_input(spark, control_folder, schema, key_col, ts_col, count)
-    run_job()
+    return dropped + run_job()
 
 
 def control_stream(spark: SparkSession, control_folder: str, schema: T.StructType) -> DataFrame:

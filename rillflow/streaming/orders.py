@@ -129,8 +129,11 @@ def order_outcomes(events: DataFrame, max_delay: str, deadline_ms: int = 900_000
                  .transformWithStateInPandas(OrderPaymentProcessor(deadline_ms), OUTPUT_SCHEMA, "Append", "EventTime"))
 
 
-def write_order_outcomes(outcomes: DataFrame, paid_table: str, timeout_table: str, checkpoint: str) -> None:
-    """Write paid orders and timeouts to two tables, each micro-batch under its batch id."""
+def write_order_outcomes(outcomes: DataFrame, paid_table: str, timeout_table: str, checkpoint: str) -> int:
+    """Write paid orders and timeouts to two tables, each micro-batch under its batch id.
+
+    Returns the number of rows dropped as late.
+    """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -143,4 +146,4 @@ def write_order_outcomes(outcomes: DataFrame, paid_table: str, timeout_table: st
     with state_partitions(outcomes.sparkSession):
         query = (outcomes.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
                          .trigger(availableNow=True).start())
-    run_until_done(query)
+    return run_until_done(query)

@@ -34,10 +34,13 @@ def reconcile_streams(app: DataFrame, provider: DataFrame, max_delay: str, toler
                          "app_ts", "provider_ts", "platform")
 
 
-def write_outcomes(outcomes: DataFrame, path: str, checkpoint: str) -> None:
-    """Append outcomes to a Parquet results table; the file sink log keeps restarts exactly-once."""
+def write_outcomes(outcomes: DataFrame, path: str, checkpoint: str) -> int:
+    """Append outcomes to a Parquet results table; the file sink log keeps restarts exactly-once.
+
+    Returns the number of rows dropped as late.
+    """
     with state_partitions(outcomes.sparkSession):
         query = (outcomes.writeStream.format("parquet").option("path", path)
                          .option("checkpointLocation", checkpoint)
                          .outputMode("append").trigger(availableNow=True).start())
-    run_until_done(query)
+    return run_until_done(query)

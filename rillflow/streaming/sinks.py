@@ -56,13 +56,18 @@ def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFra
     return spark.read.schema(schema).parquet(table).select(*schema.fieldNames())
 
 
-def run_until_done(query: StreamingQuery) -> None:
-    """Wait for an ``availableNow`` query to stop by itself and re-raise its failure, if any."""
+def run_until_done(query: StreamingQuery) -> int:
+    """Wait for an ``availableNow`` query to stop by itself and re-raise its failure, if any.
+
+    Returns how many rows its stateful operators dropped because they came behind the watermark.
+    """
     query.awaitTermination()
     query.stop()
     error = query.exception()
     if error is not None:
         raise error
+    return sum(operator["numRowsDroppedByWatermark"] for progress in query.recentProgress
+               for operator in progress["stateOperators"])
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
