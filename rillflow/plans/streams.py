@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillflow.functions.columns import contains_any, event_text, millis_timestamp, seconds_timestamp, url_action
+from rillflow.functions.columns import (contains_any, event_text, millis_timestamp, seconds_timestamp, url_action,
+                                        url_path)
 from rillflow.plans import joins, patterns, state
 from rillflow.session import run_folder
 from rillflow.sources import lines as P
 from rillflow.sources.tables import SCHEMAS, read_table, read_table_stream
-from rillflow.streaming import browsing, jobs, late, logins, markers, orders, payments
+from rillflow.streaming import browsing, jobs, late, logins, markers, orders, payments, reminders
 from rillflow.streaming import keyed as scans
 from rillflow.streaming.sinks import read_batches
 
@@ -374,3 +375,48 @@ SELECT event_id, order_id, user_id, order_ts,
        coalesce(list(url ORDER BY ts_ms, seq) FILTER (ts_ms > order_ts), []::VARCHAR[]) AS pages_after
 FROM p GROUP BY ALL
 """
+
+
+def _cart_events(clicks: DataFrame, events: DataFrame) -> DataFrame:
+    """Cart views and new orders as (user, ts_ms, kind); end-of-input markers stay."""
+    marker = F.col("user") == markers.MARKER_KEY
+    views = clicks.where(F.col("user").isNotNull() & ((url_path("url") == "./cart") | marker))
+    placed = events.withColumnRenamed("user_id", "user").where((F.col("event_type") == "create") | marker)
+    return views.select("user", "ts_ms", F.lit(reminders.VIEW).alias("kind")).unionByName(
+        placed.select("user", "ts_ms", F.lit(reminders.ORDER).alias("kind")))
+
+
+def cart_reminders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remind users who looked at their cart and placed no order within 15 minutes, from the live click and
+    order streams."""
+    run = run_folder(spark, "cart_reminders_stream")
+    control = os.path.join(run, "control")
+    clicks = read_table_stream(spark, tables_dir, "page_hits").unionByName(
+        markers.control_stream(spark, control, SCHEMAS["page_hits"]))
+    sent = reminders.reminder_stream(_cart_events(clicks, read_table_stream(spark, tables_dir, "order_events")), LATEST_ARRIVAL)
+    out = os.path.join(run, "reminders")
+    dropped = markers.run_to_end_of_input(lambda: reminders.write_reminders(sent, out, os.path.join(run, "checkpoint")),
+                                          spark, control, SCHEMAS["page_hits"], "user", "ts_ms")
+    found = spark.read.schema(reminders.REMINDER_SCHEMA).parquet(out).where(F.col("user") != markers.MARKER_KEY)
+    if not dropped:
+        return found
+    late_users = _late_keys(spark, tables_dir, "page_hits", "user").union(
+        _late_keys(spark, tables_dir, "order_events", "user_id")).distinct()
+    return late.replace_late_keys(found, late_users, "user", lambda: reminders.all_reminders(
+        _cart_events(read_table(spark, tables_dir, "page_hits"), read_table(spark, tables_dir, "order_events"))
+        .join(late_users, "user", "left_semi")))
+
+
+CART_REMINDERS_STREAM_SQL = """
+WITH RECURSIVE v AS (SELECT DISTINCT "user", ts_ms AS ts FROM page_hits
+                     WHERE "user" IS NOT NULL AND (url = './cart' OR starts_with(url, './cart?'))),
+o AS (SELECT DISTINCT user_id AS "user", ts_ms AS ts FROM order_events WHERE event_type = 'create'),
+w AS (SELECT v."user", v.ts, min(o.ts) AS cancelled FROM v LEFT JOIN o
+        ON o."user" = v."user" AND o.ts >= v.ts AND o.ts < v.ts + 900000 GROUP BY 1, 2),
+n AS (SELECT w."user", w.ts, w.cancelled, min(v.ts) AS following FROM w LEFT JOIN v
+        ON v."user" = w."user" AND v.ts >= coalesce(w.cancelled + 1, w.ts + 900000) GROUP BY 1, 2, 3),
+r AS (SELECT "user", min(ts) AS ts FROM v GROUP BY 1
+      UNION ALL SELECT n."user", n.following FROM r JOIN n ON n."user" = r."user" AND n.ts = r.ts WHERE n.following IS NOT NULL)
+SELECT n."user", n.ts AS cart_ts, n.ts + 900000 AS remind_ts FROM r JOIN n ON n."user" = r."user" AND n.ts = r.ts
+WHERE n.cancelled IS NULL
+"""

@@ -41,7 +41,7 @@ def folder(spark, tmp_path, monkeypatch):
     return path
 
 
-@pytest.mark.parametrize("name", ["order_browsing_stream", "unpaid_order_alerts_stream", "running_count_stream"])
+@pytest.mark.parametrize("name", ["cart_reminders_stream", "order_browsing_stream", "unpaid_order_alerts_stream", "running_count_stream"])
 def test_no_late_row_is_lost(spark, folder, name):
     sql = getattr(streams, f"{name.upper()}_SQL")
     for table in ("page_hits", "order_events"):
