@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rillflow.llm.shingles import text_buffers, text_slices, word_hashes
 from rillflow.session import ship_package
 
-SAMPLE = 3000        # labelled texts per label, at most, that the model is fitted on
+SAMPLE = 2000        # labelled texts per label, at most, that the model is fitted on
 DIMENSIONS = 48
 NEIGHBOURS = 15
 SHARPNESS = 8        # power of the cosine similarity that weighs a neighbour's vote
@@ -31,7 +31,7 @@ _CLASS = np.full(256, 7, np.int64)
 for _number, _characters in enumerate(_GROUPS):
     _CLASS[list(_characters.encode())] = _number
 _N = len(_GROUPS)
-WORDS = 1024         # terms that words are hashed to
+WORDS = 512          # terms that words are hashed to
 TERMS = _N**3 + WORDS + 3
 TEXTS = 1024         # texts whose terms are counted at a time
 
@@ -59,26 +59,33 @@ def term_counts(texts: pa.Array) -> np.ndarray:
     return counts
 
 
+def term_shares(texts: pa.Array) -> np.ndarray:
+    """Square root of the share that each term has in its text."""
+    counts = term_counts(texts)
+    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    return np.sqrt(counts, out=counts)
+
+
 class VotingModel:
     """Latent vectors of labelled texts and the projection that makes such vectors of new texts.
 
-    ``counts`` holds the term counts of the labelled texts, ``labels`` their labels (0 or 1).
+    ``shares`` holds the :func:`term_shares` of the labelled texts, ``labels`` their labels (0 or 1).
     """
 
-    def __init__(self, counts: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS,
+    def __init__(self, shares: np.ndarray, labels: np.ndarray, dimensions: int = DIMENSIONS,
                  neighbours: int = NEIGHBOURS, sharpness: float = SHARPNESS):
         self.neighbours, self.sharpness = neighbours, sharpness
         self.labels = np.asarray(labels, np.float32)
-        self.rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-        weights = self._weights(counts)
+        self.rarity = np.log((1 + len(shares)) / (1 + np.count_nonzero(shares, axis=0))).astype(np.float32) + 1
+        weights = self._weights(shares)
         vectors = np.linalg.eigh(weights.T @ weights)[1]
         self.projection = np.ascontiguousarray(vectors[:, ::-1][:, :dimensions]).astype(np.float32)
         self.vectors = self._latent(weights)
 
-    def _weights(self, counts: np.ndarray) -> np.ndarray:
-        share = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-        weights = np.sqrt(share) * self.rarity
-        return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
+    def _weights(self, shares: np.ndarray) -> np.ndarray:
+        weights = shares * self.rarity
+        weights /= np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-12)
+        return weights
 
     def _latent(self, weights: np.ndarray) -> np.ndarray:
         latent = weights @ self.projection
@@ -91,8 +98,7 @@ class VotingModel:
             return out
         k = min(self.neighbours, len(self.labels))
         for start, part in text_slices(texts, max_texts=TEXTS):
-            counts = term_counts(part)
-            latent = self._latent(self._weights(counts))
+            latent = self._latent(self._weights(term_shares(part)))
             for low in range(0, len(part), block):
                 cosines = latent[low: low + block] @ self.vectors.T
                 nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
@@ -106,9 +112,9 @@ class VotingModel:
 def _count_terms(batches):
     for batch in batches:
         for start, part in text_slices(batch.column("text"), max_texts=TEXTS):
-            rows = [row.tobytes() for row in term_counts(part)]
+            rows = [row.tobytes() for row in term_shares(part).astype(np.float16)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("label").slice(start, len(part))],
-                                             names=["counts", "label"])
+                                             names=["shares", "label"])
 
 
 def fit_voting_model(texts: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> VotingModel:
@@ -120,10 +126,10 @@ def fit_voting_model(texts: DataFrame, labels: DataFrame, per_label: int = SAMPL
     keys = [labels.where(F.col("label") == value).select("id", F.col("label").cast("int")).distinct()
                   .orderBy(F.xxhash64("id"), "id").limit(per_label) for value in (0, 1)]
     sample = texts.where("text IS NOT NULL").join(F.broadcast(keys[0].union(keys[1])), "id")
-    rows = sample.select("text", "label").mapInArrow(_count_terms, "counts binary, label int").toArrow()
-    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.float32).reshape(-1, TERMS)
-    order = np.lexsort((*counts[:, :: TERMS // 8].T, rows["label"].to_numpy()))
-    return VotingModel(counts[order], rows["label"].to_numpy()[order])
+    rows = sample.select("text", "label").mapInArrow(_count_terms, "shares binary, label int").toArrow()
+    shares = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float16).reshape(-1, TERMS)
+    order = np.lexsort((*shares[:, :: TERMS // 8].T, rows["label"].to_numpy()))
+    return VotingModel(shares[order], rows["label"].to_numpy()[order])
 
 
 def text_score(text: Column, model: VotingModel) -> Column:

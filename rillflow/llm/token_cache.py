@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Callable, Iterable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,19 +35,21 @@ class Remembered:
 
     def __call__(self, keys: list[str]) -> list[bytes]:
         """Ids of each of the distinct ``keys``."""
-        once, often, new = self.once, self.often, []
-        for key in [key for key in keys if key not in often]:
-            if key in once:
-                often[key] = once.pop(key)
+        out, new = list(map(self.often.get, keys)), []
+        for i in [i for i, ids in enumerate(out) if ids is None]:
+            ids = self.once.pop(keys[i], None)
+            if ids is None:
+                new.append(i)
             else:
-                new.append(key)
-        made = dict(zip(new, self.make(new), strict=True)) if new else {}
-        known = often.get
-        out = [known(key) or made[key] for key in keys]
-        once.update((key, ids) for key, ids in made.items() if ids and len(key) <= _LONGEST)
-        if len(often) > self.half:
-            self.once, self.often = often, {}
-        elif len(once) > self.half:
+                out[i] = self.often[keys[i]] = ids
+        made = self.make([keys[i] for i in new]) if new else []
+        for i, ids in zip(new, made, strict=True):
+            out[i] = ids
+            if len(keys[i]) <= _LONGEST:
+                self.once[keys[i]] = ids
+        if len(self.often) > self.half:
+            self.once, self.often = self.often, {}
+        elif len(self.once) > self.half:
             self.once = {}
         return out
 
@@ -59,15 +60,15 @@ class WordCache:
     Such an encoder cuts texts before a space that follows a visible character, between letters and
     symbols, and around a lone line feed, so a text has the ids of these parts.  ``encode`` turns a list
     of strings into a list of :func:`packed` ids.  A text that holds one of the ``special`` strings goes
-    to ``encode`` uncut.  What lies between two spaces is remembered, and so are the words in it: up to
-    ``entries`` of each.
+    to ``encode`` uncut.  Up to ``entries`` words with a space before them, and what lies between two
+    spaces, are remembered, and a fourth of that of other words.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], special: tuple[str, ...] = (),
-                 entries: int = 300_000):
-        self.special = special
-        self.words = Remembered(encode, entries)
-        self.spaced = Remembered(lambda pieces: self._encode([" " + piece for piece in pieces]), entries)
+                 entries: int = 400_000):
+        self.encode, self.special = encode, special
+        self.spaced = Remembered(self._encode_spaced, entries)
+        self.bare = Remembered(encode, entries // 4)
 
     def _pieces(self, texts: pa.Array) -> pa.ListArray:
         """The pieces of each text, at least one; each but the first lost the space before it."""
@@ -82,24 +83,34 @@ class WordCache:
         places = np.argsort(np.argsort(rough.to_numpy(zero_copy_only=False), kind="stable"))
         return pa.concat_arrays([plain, pa.array(cut, plain.type)]).take(pa.array(places))
 
-    def _encode(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece, word by word."""
-        words, counts = [], []
-        for piece in pieces:
-            if piece[1:].isalpha() or any(s in piece for s in self.special):
-                words.append(piece)
-                counts.append(1)
-            elif piece[-1:] in (".", ",") and piece[1:-1].isalpha():
-                words += (piece[:-1], piece[-1])
-                counts.append(2)
+    def _encode_spaced(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece with a space before it: of its first word, then of the others."""
+        out, whole, cut = [b""] * len(pieces), [], []
+        for i, piece in enumerate(pieces):
+            if piece.isalpha():
+                whole.append(i)
+            elif piece[-1:] in (".", ",") and piece[:-1].isalpha():
+                cut.append((i, piece[:-1], piece[-1:]))
             else:
-                parts = _WORD_END.split(piece)
-                words += parts
-                counts.append(len(parts))
-        distinct = list(dict.fromkeys(words))
-        ids = dict(zip(distinct, self.words(distinct), strict=True))
-        found = iter([ids[word] for word in words])
-        return [next(found) if n == 1 else b"".join(islice(found, n)) for n in counts]
+                first, *others = _WORD_END.split(" " + piece)
+                if others:
+                    cut.append((i, first[1:], others))
+                else:
+                    whole.append(i)
+        for i, ids in zip(whole, self.encode([" " + pieces[i] for i in whole]), strict=True):
+            out[i] = ids
+        if cut:
+            heads = list({head for _, head, _ in cut})
+            head_ids = dict(zip(heads, self.spaced(heads), strict=True))
+            for (i, head, _), ids in zip(cut, self._encode_bare([others for *_, others in cut]), strict=True):
+                out[i] = head_ids[head] + ids
+        return out
+
+    def _encode_bare(self, groups: list[list[str] | str]) -> list[bytes]:
+        """Ids of each group of words without a space before them; a string is a group of single characters."""
+        words = list({word for group in groups for word in group})
+        ids = dict(zip(words, self.bare(words), strict=True))
+        return [ids[group[0]] if len(group) == 1 else b"".join([ids[word] for word in group]) for group in groups]
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """Ids of each text; null texts have none."""
@@ -113,7 +124,8 @@ class WordCache:
         which = coded.indices.fill_null(0).to_numpy().copy()
         found = self.spaced(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         which[first] = np.arange(len(found), len(found) + len(texts))
-        found += self._encode(words.filter(pa.array(first)).to_pylist())
+        found += self._encode_bare([[piece] if any(s in piece for s in self.special) else _WORD_END.split(piece)
+                                    for piece in words.filter(pa.array(first)).to_pylist()])
         ends = np.cumsum([0, *map(len, found)]) // 4
         table = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.frombuffer(b"".join(found), "<i4")))
         ids = table.take(pa.array(which))

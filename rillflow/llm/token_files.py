@@ -126,7 +126,7 @@ def _word_encoder(library):
     def encode(texts: list[str]) -> list[bytes]:
         words, others, out = [], [], [b""] * len(texts)
         for i, text in enumerate(texts):
-            (words if text.split() == [text[text[:1] == " ":]] else others).append(i)
+            (words if text[:1] == " " and text[1:].isalpha() or text.split() == [text[text[:1] == " ":]] else others).append(i)
         runs = [words[i: i + _RUN] for i in range(0, len(words), _RUN)]
         for i, found in zip(others, library.encode_batch_fast([texts[i] for i in others], add_special_tokens=False)):
             out[i] = packed(found.ids)
@@ -148,7 +148,7 @@ def _word_cache(tokenizer: str) -> WordCache:
     library = Tokenizer.from_str(tokenizer)
     library.no_truncation()
     library.no_padding()
-    return WordCache(_word_encoder(library), tuple(t.content for t in library.get_added_tokens_decoder().values()))
+    return WordCache(_word_encoder(library), tuple(t.content for t in library.get_added_tokens_decoder().values()), 700_000)
 
 
 def _packed(doc_ids: list[int], encoded: list[np.ndarray], sizes: list[np.ndarray], number: int) -> pa.RecordBatch:
