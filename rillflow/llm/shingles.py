@@ -80,7 +80,7 @@ def shingles(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([x[0] for x in out]), np.concatenate([x[1] for x in out])
 
 
-def text_slices(texts: pa.Array, max_bytes: int = 4 << 20, max_texts: int = 1 << 30):
+def text_slices(texts: pa.Array, max_bytes: int = 1 << 20, max_texts: int = 1 << 30):
     """Cut an array of texts into runs of at most ``max_bytes`` (a longer text is a run of its own) and ``max_texts``."""
     lengths = np.diff(text_buffers(texts)[1])
     start, size = 0, 0
