@@ -87,11 +87,14 @@ def alert_batch(batch: DataFrame, batch_id: int, state_folder: str, alerts_table
 
 
 def login_alerts(attempts: DataFrame, alerts_table: str, state_folder: str, checkpoint: str,
-                 disorder_ms: int = 3_000, within_ms: int = 10_000, n: int = 3) -> None:
-    """Run the alert job over a stream of attempts (user_id, ts_ms, attempt_id, status, received_ts)."""
+                 disorder_ms: int = 3_000, within_ms: int = 10_000, n: int = 3) -> int:
+    """Run the alert job over a stream of attempts (user_id, ts_ms, attempt_id, status, received_ts).
+
+    Returns the number of rows dropped as late.
+    """
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         alert_batch(batch, batch_id, state_folder, alerts_table, disorder_ms, within_ms, n)
 
     query = (attempts.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
                      .trigger(availableNow=True).start())
-    run_until_done(query)
+    return run_until_done(query)

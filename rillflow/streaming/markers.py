@@ -54,12 +54,12 @@ def run_to_end_of_input(run_job, spark: SparkSession, control_folder: str, schem
     """Run a bounded job over its input, then signal end of input and run it again to flush.
 
     ``run_job`` starts the streaming query (with a fixed checkpoint), waits for it to stop and returns the
-    number of rows it dropped as late; the sum of both runs is returned.
+    number of rows it dropped as late, if it counts them; the sum of both runs is returned.
     Jobs that fire timers need the second marker; jobs that act inside a batch need one.
     """
-    dropped = run_job()
+    dropped = run_job() or 0
     write_end_of_input(spark, control_folder, schema, key_col, ts_col, count)
-    return dropped + run_job()
+    return dropped + (run_job() or 0)
 
 
 def control_stream(spark: SparkSession, control_folder: str, schema: T.StructType) -> DataFrame:
