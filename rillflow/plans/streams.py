@@ -21,7 +21,7 @@ from rillflow.sources import lines as P
 from rillflow.sources.tables import SCHEMAS, read_table, read_table_stream
 from rillflow.streaming import browsing, jobs, late, logins, markers, orders, payments, reminders
 from rillflow.streaming import keyed as scans
-from rillflow.streaming.sinks import read_batches
+from rillflow.streaming.sinks import append_stream, read_batches
 
 # The shop's feeds deliver rows up to six hours late; streams wait so long.  Keys with later rows are done anew.
 LATEST_ARRIVAL = "7 hours"
@@ -352,10 +352,10 @@ def order_browsing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         feeds["order_events"].where((F.col("event_type") == "create") | (F.col("user_id") == markers.MARKER_KEY)),
         feeds["page_hits"].where(F.col("url").isNotNull() | (F.col("user") == markers.MARKER_KEY)), max_delay=LATEST_ARRIVAL)
     out, checkpoint = os.path.join(run, "orders"), os.path.join(run, "checkpoint")
-    dropped = browsing.write_browsing(joined, out, checkpoint)
+    dropped = append_stream(joined, out, checkpoint)
     for name, key in names.items():
         markers.write_end_of_input(spark, controls[name], SCHEMAS[name], key, "ts_ms", count=3)
-    dropped += browsing.write_browsing(joined, out, checkpoint)
+    dropped += append_stream(joined, out, checkpoint)
     found = spark.read.schema(browsing.BROWSING_SCHEMA).parquet(out).where(F.col("user_id") != markers.MARKER_KEY)
     if not dropped:
         return found
@@ -395,7 +395,7 @@ def cart_reminders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         markers.control_stream(spark, control, SCHEMAS["page_hits"]))
     sent = reminders.reminder_stream(_cart_events(clicks, read_table_stream(spark, tables_dir, "order_events")), LATEST_ARRIVAL)
     out = os.path.join(run, "reminders")
-    dropped = markers.run_to_end_of_input(lambda: reminders.write_reminders(sent, out, os.path.join(run, "checkpoint")),
+    dropped = markers.run_to_end_of_input(lambda: append_stream(sent, out, os.path.join(run, "checkpoint")),
                                           spark, control, SCHEMAS["page_hits"], "user", "ts_ms")
     found = spark.read.schema(reminders.REMINDER_SCHEMA).parquet(out).where(F.col("user") != markers.MARKER_KEY)
     if not dropped:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.columns import floor_div_by
-from rillflow.streaming.sinks import run_until_done, state_partitions, use_rocksdb_state
 
 BROWSING_SCHEMA = ("event_id long, order_id string, user_id string, order_ts long, pages_before array<string>, "
                    "pages_after array<string>")
@@ -44,15 +43,3 @@ def orders_with_pages(orders: DataFrame, clicks: DataFrame, before_ms: int = 5_0
     return clicked.select("event_id", "order_id", "user_id", "order_ts",
                           pages(lambda click: click["ts"] <= F.col("order_ts")).alias("pages_before"),
                           pages(lambda click: click["ts"] > F.col("order_ts")).alias("pages_after"))
-
-
-def write_browsing(joined: DataFrame, table: str, checkpoint: str) -> int:
-    """Append the orders of a stream to a Parquet table; the sink's log keeps restarts exactly-once.
-
-    Returns the number of rows dropped as late.
-    """
-    use_rocksdb_state(joined.sparkSession)
-    with state_partitions(joined.sparkSession):
-        query = (joined.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-                       .outputMode("append").trigger(availableNow=True).start())
-    return run_until_done(query)

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from rillflow.session import ship_package
-from rillflow.streaming.sinks import run_until_done, state_partitions, use_rocksdb_state
 
 REMINDER_SCHEMA = "user string, cart_ts long, remind_ts long"
 VIEW, ORDER = 0, 1                  # kinds of events; at equal times views come first
@@ -116,15 +115,3 @@ def all_reminders(events: DataFrame, wait_ms: int = 900_000) -> DataFrame:
 
     ordered = events.select("user", "ts_ms", "kind").repartition("user").sortWithinPartitions("user", "ts_ms", "kind")
     return ordered.mapInPandas(walk, REMINDER_SCHEMA)
-
-
-def write_reminders(reminders: DataFrame, table: str, checkpoint: str) -> int:
-    """Append reminders to a Parquet table; the sink's log keeps restarts exactly-once.
-
-    Returns the number of rows dropped as late.
-    """
-    use_rocksdb_state(reminders.sparkSession)
-    with state_partitions(reminders.sparkSession):
-        query = (reminders.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
-                          .outputMode("append").trigger(availableNow=True).start())
-    return run_until_done(query)

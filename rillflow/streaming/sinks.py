@@ -100,3 +100,15 @@ class state_partitions:
     def __exit__(self, *exc):
         self.spark.conf.set("spark.sql.shuffle.partitions", self.saved)
         return False
+
+
+def append_stream(rows: DataFrame, table: str, checkpoint: str) -> int:
+    """Append a stateful stream's rows to a Parquet table; the sink's log keeps restarts exactly-once.
+
+    Runs over the input there is, then returns the number of rows dropped as late.
+    """
+    use_rocksdb_state(rows.sparkSession)
+    with state_partitions(rows.sparkSession):
+        query = (rows.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+                     .outputMode("append").trigger(availableNow=True).start())
+    return run_until_done(query)
