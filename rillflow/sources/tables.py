@@ -33,6 +33,14 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("ts_ms", T.LongType()),
         T.StructField("received_ts", T.TimestampType()),
     ]),
+    "gateway_logins": T.StructType([
+        T.StructField("attempt_id", T.LongType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("ip", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("ts_ms", T.LongType()),
+        T.StructField("received_ts", T.TimestampType()),
+    ]),
     "order_events": T.StructType([
         T.StructField("event_id", T.LongType()),
         T.StructField("user_id", T.StringType()),

@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 import pandas as pd
 
-TABLES = ["page_hits", "log_lines", "login_attempts", "order_events", "app_payments",
+TABLES = ["page_hits", "log_lines", "login_attempts", "gateway_logins", "order_events", "app_payments",
           "provider_payments", "action_rules", "fsm_transitions"]
 
 

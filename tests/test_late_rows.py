@@ -7,7 +7,7 @@ import time
 
 import pytest
 
-from rillflow.plans import streams
+from rillflow.plans import live, streams
 from rillflow.sources.tables import SCHEMAS
 from tests.helpers import assert_same_bag, duckdb_rows, spark_rows
 from tests.tables import clicks, write_tables
@@ -37,13 +37,16 @@ def folder(spark, tmp_path, monkeypatch):
         spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], SCHEMAS[name]).coalesce(1).write.mode(
             "append").parquet(os.path.join(path, f"{name}.parquet"))
     read = streams.read_table_stream
-    monkeypatch.setattr(streams, "read_table_stream", lambda *args: read(*args, max_files_per_trigger=1))
+    for module in (live, streams):
+        monkeypatch.setattr(module, "read_table_stream", lambda *args: read(*args, max_files_per_trigger=1))
     return path
 
 
-@pytest.mark.parametrize("name", ["cart_reminders_stream", "order_browsing_stream", "unpaid_order_alerts_stream", "running_count_stream"])
-def test_no_late_row_is_lost(spark, folder, name):
-    sql = getattr(streams, f"{name.upper()}_SQL")
-    for table in ("page_hits", "order_events"):
+@pytest.mark.parametrize("module,name", [
+    (streams, "cart_reminders_stream"), (streams, "order_browsing_stream"), (streams, "unpaid_order_alerts_stream"),
+    (streams, "running_count_stream"), (live, "customer_activity_stream")])
+def test_no_late_row_is_lost(spark, folder, module, name):
+    sql = getattr(module, f"{name.upper()}_SQL")
+    for table in ("page_hits", "order_events", "login_attempts"):
         sql = sql.replace(f" {table}", f" read_parquet('{folder}/{table}.parquet/*.parquet')")
-    assert_same_bag(spark_rows(getattr(streams, name)(spark, folder)), duckdb_rows("", sql), name)
+    assert_same_bag(spark_rows(getattr(module, name)(spark, folder)), duckdb_rows("", sql), name)
