@@ -23,7 +23,7 @@ from rillflow.functions.columns import floor_div_by, floor_start
 from rillflow.operators.lateness import with_arrival_watermark
 from rillflow.streaming.sinks import batch_path, list_partition_values, read_batches, run_until_done, write_batch
 
-LIVE_SCHEMA = "url string, pane long, missed int, views long, last struct<arrival: long, before: long>, newest long"
+LIVE_SCHEMA = "url string, pane long, missed int, views long, arrival long, before long, newest long"
 LATE_SCHEMA = "seq long, user string, url string, ts_ms long, ingest_ts timestamp, watermark_ms long, pane long, missed int"
 MARK_SCHEMA = "arrival long, before long, newest long"
 
@@ -65,18 +65,17 @@ class WindowCounts:
         missed = F.greatest(F.lit(0), F.least(F.lit(self.size_ms // self.slide_ms), F.coalesce(passed, F.lit(0)))).cast("int")
         judged = marked.withColumn("pane", floor_start("ts_ms", self.slide_ms)).withColumn("missed", missed)
         live = judged.groupBy("url", "pane", "missed").agg(
-            F.count(F.lit(1)).alias("views"),
-            F.max(F.struct(F.unix_micros("ingest_ts").alias("arrival"), F.col("_seen").alias("before"))).alias("last"),
+            F.count(F.lit(1)).alias("views"), F.max(F.unix_micros("ingest_ts")).alias("arrival"),
+            F.max("_seen").alias("before"),  # never falls with arrival, so the highest is that of the latest
             F.max("ts_ms").alias("newest"))
         write_batch(live, self._table("live"), batch_id)
         late = judged.where(F.col("url").isNotNull() & (F.col("missed") > 0)).withColumn("watermark_ms", watermark)
         write_batch(late.select(*StructType.fromDDL(LATE_SCHEMA).fieldNames()), self._table("late"), batch_id)
         written = spark.read.schema(LIVE_SCHEMA).parquet(batch_path(self._table("live"), batch_id))
-        last, top = written.agg(F.max("last"), F.max("newest")).first()
-        if last is not None and (mark[0] is None or last["arrival"] >= mark[0]):
-            mark = (last["arrival"], last["before"], top if mark[2] is None else max(top, mark[2]))
-        elif last is not None:
-            mark = (mark[0], mark[1], max(top, mark[2]))
+        last, seen, top = written.agg(F.max("arrival"), F.max("before"), F.max("newest")).first()
+        if last is not None:
+            newer = mark[0] is None or last >= mark[0]
+            mark = (last if newer else mark[0], seen if newer else mark[1], top if mark[2] is None else max(top, mark[2]))
         write_batch(spark.createDataFrame([mark], MARK_SCHEMA).coalesce(1), self._table("marks"), batch_id)
 
     def run(self, clicks: DataFrame, checkpoint: str) -> None:
