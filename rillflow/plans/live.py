@@ -1,4 +1,4 @@
-"""Live reports over the shop's feeds: repaired page views, silent feeds, user activity.
+"""Live reports over the shop's feeds: repaired page views, boards of top pages, silent feeds, user activity.
 
 Each job replays its tables as streams, keeps its tables and checkpoint in a fresh folder under the session's
 checkpoint root and returns the table it wrote.
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillflow.functions.columns import epoch_millis
 from rillflow.session import run_folder
 from rillflow.sources.tables import SCHEMAS, read_table, read_table_stream
-from rillflow.streaming import activity, late, markers, repair, silence
+from rillflow.streaming import activity, boards, late, markers, repair, silence
 from rillflow.streaming.sinks import append_stream
 
 # The shop's feeds deliver rows up to six hours late; streams wait so long.  Users with later rows are done anew.
@@ -42,6 +42,27 @@ SELECT url, window_start, window_start + 10000 AS window_end, count(*) FILTER (l
 """
 
 
+def live_page_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two most viewed pages per 10 s window every 5 s, each with its place on the board before.
+
+    A board is published when its window is over and corrected when late clicks change it.
+    """
+    run = run_folder(spark, "live_page_board")
+    pages = boards.PageBoards(os.path.join(run, "pages"))
+    pages.run(read_table_stream(spark, tables_dir, "page_hits"), os.path.join(run, "checkpoint"))
+    return pages.final(spark)
+
+
+LIVE_PAGE_BOARD_SQL = """
+WITH p AS (SELECT string_split(url, '?')[1] AS path, unnest([ts_ms // 5000 * 5000, ts_ms // 5000 * 5000 - 5000]) AS window_start
+           FROM page_hits WHERE url IS NOT NULL),
+b AS (SELECT window_start, path, count(*) AS cnt, CAST(row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, path) AS INTEGER)
+      AS rank FROM p GROUP BY 1, 2 QUALIFY rank <= 2)
+SELECT b.window_start, b.window_start + 10000 AS window_end, b.rank, b.path, b.cnt, e.rank AS prev_rank
+FROM b LEFT JOIN b e ON e.window_start = b.window_start - 5000 AND e.path = b.path
+"""
+
+
 def feed_silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An alert for every time that the click or the sign-in feed delivered nothing for 5 s."""
     run = run_folder(spark, "feed_silence_alerts")

@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from rillflow.sources.tables import SCHEMAS
-from rillflow.streaming import activity, repair, silence
+from rillflow.streaming import activity, boards, repair, silence
 from rillflow.streaming.sinks import append_stream
 from tests.tables import clicks
 
@@ -123,3 +123,42 @@ def test_activity_reports_survive_restarts(spark, tmp_path):
     assert Counter(map(tuple, found)) == expected
     batch = activity.all_activity(spark.createDataFrame(events + events[::7], schema)).collect()
     assert Counter(map(tuple, batch)) == expected
+
+
+def _page_boards(hits: list[dict]) -> dict:
+    """(path, views, place on the board before) per window and place, straight from the definition."""
+    views = Counter((hit["ts_ms"] // 5000 * 5000 - step, hit["url"].split("?")[0]) for hit in hits if hit["url"] is not None
+                    for step in (0, 5000))
+    ranked = {start: sorted((-n, path) for (at, path), n in views.items() if at == start)[:2] for start, _ in views}
+    places = {(start, path): place for start, board in ranked.items() for place, (_, path) in enumerate(board, 1)}
+    return {(start, place): (path, -n, places.get((start - 5000, path)))
+            for start, board in ranked.items() for place, (n, path) in enumerate(board, 1)}
+
+
+def test_page_boards_are_published_once_over_and_corrected(spark, tmp_path):
+    rng = random.Random(11)
+    # made-up clicks, every fourth up to a minute late
+    hits = clicks(*[("u", rng.choice(["./a", "./a?x", "./b", "./c", "", None]), START + 700 * n - (n % 4 == 0) * rng.randrange(60_000))
+                    for n in range(300)])
+    src, checkpoint = str(tmp_path / "src"), str(tmp_path / "checkpoint")
+    pages = boards.PageBoards(str(tmp_path / "pages"))
+    fields = SCHEMAS["page_hits"].fieldNames()
+    for done, upto in ((0, 100), (100, 101), (101, 220), (220, 300)):
+        _append(spark, src, [tuple(h[f] for f in fields) for h in hits[done:upto]], SCHEMAS["page_hits"])
+        if done:
+            _forget_last_commit(checkpoint)
+        pages.run(spark.readStream.schema(SCHEMAS["page_hits"]).parquet(src), checkpoint)
+        expected = _page_boards(hits[:upto])
+        newest = max(h["ts_ms"] for h in hits[:upto] if h["url"] is not None)
+
+        def found(rows):
+            return {(r["window_start"], r["rank"]): (r["path"], r["cnt"], r["prev_rank"]) for r in rows.collect()}
+
+        assert found(pages.final(spark)) == expected
+        assert found(pages.published(spark)) == {key: row for key, row in expected.items() if key[0] + 10_000 <= newest}
+
+
+def test_page_boards_of_no_clicks(spark, tmp_path):
+    pages = boards.PageBoards(str(tmp_path / "pages"))
+    pages.add_batch(spark.createDataFrame([], boards.STANDING_SCHEMA), 0)
+    assert pages.final(spark).collect() == pages.published(spark).collect() == []
