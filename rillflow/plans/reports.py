@@ -1,4 +1,4 @@
-"""Reports for the shop's analysts: the way to a purchase, pages of a session, delays of payment notices."""
+"""Reports for the shop's analysts: the way to a purchase, pages that led to orders, pages of a session, delays of payment notices."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.columns import floor_start, url_path
 from rillflow.operators import windows as W
+from rillflow.operators.credit import credited_outcomes
 from rillflow.operators.funnels import funnel_counts
 from rillflow.operators.percentiles import exact_percentiles
 from rillflow.sources.tables import read_table
@@ -44,6 +45,26 @@ SELECT day_start, count(*) AS visitors, count(*) FILTER (c) AS cart_users, count
 """
 
 
+def order_page_credit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and page, the new orders whose buyers viewed it in the 15 minutes before, and those it was the last page for."""
+    clicks = read_table(spark, tables_dir, "page_hits").where(F.col("user").isNotNull() & F.col("url").isNotNull()).select(
+        "user", url_path("url").alias("action"), F.col("ts_ms").alias("ts"), F.col("seq").alias("tie"))
+    placed = read_table(spark, tables_dir, "order_events").where("event_type = 'create' AND order_id IS NOT NULL").groupBy("order_id").agg(
+        F.min(F.struct("ts_ms", "event_id", "user_id")).alias("first"))
+    orders = placed.select(F.col("first.user_id").alias("user"), F.col("first.ts_ms").alias("ts"))
+    return credited_outcomes(clicks, orders, 900_000, _DAY_MS).toDF("day_start", "path", "orders", "last_orders")
+
+
+ORDER_PAGE_CREDIT_SQL = """
+WITH o AS (SELECT order_id, arg_min(user_id, (ts_ms, event_id)) AS "user", min(ts_ms) AS ts FROM order_events
+           WHERE event_type = 'create' AND order_id IS NOT NULL GROUP BY 1),
+v AS (SELECT order_id, ts - ts % 86400000 AS day_start, string_split(url, '?')[1] AS path,
+             row_number() OVER (PARTITION BY order_id ORDER BY ts_ms DESC, seq DESC) AS back
+      FROM o JOIN page_hits h ON h."user" = o."user" AND h.ts_ms <= o.ts AND h.ts_ms > o.ts - 900000 WHERE url IS NOT NULL)
+SELECT day_start, path, count(DISTINCT order_id) AS orders, count(*) FILTER (back = 1) AS last_orders FROM v GROUP BY 1, 2
+"""
+
+
 def session_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct pages of every session (1 s without a click ends it) in the order of their first visit.
 

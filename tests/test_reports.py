@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from rillflow.operators.credit import credited_outcomes
 from rillflow.operators.funnels import funnel_counts
 from rillflow.operators.percentiles import exact_percentiles
 
@@ -25,3 +26,21 @@ def test_funnel_takes_the_earliest_way(spark):
               "c": [("u", 1, 5), ("v", 1, 2), ("v", 1, 0)]}
     stages = {name: spark.createDataFrame(rows, "key string, day int, ts long") for name, rows in events.items()}
     assert sorted(map(tuple, funnel_counts(stages, "key", "day", "ts").collect())) == [(1, 2, 2, 1), (2, 1, 0, 0)]
+
+
+def test_orders_are_credited_to_actions_before_them(spark):
+    rng = random.Random(2)
+    actions = [(rng.choice("uuv"), rng.choice("abc"), rng.randrange(-90, 200), n) for n in range(150)]
+    actions += actions[::5]
+    outcomes = [(rng.choice("uuvw"), rng.randrange(-80, 230)) for _ in range(60)]
+    for effect, period in ((1, 1), (10, 10), (10, 37), (25, 1000)):
+        expected = {}
+        for user, at in outcomes:
+            before = sorted((ts, tie, action) for name, action, ts, tie in actions if name == user and at - effect < ts <= at)
+            for action in {a for _, _, a in before}:
+                counts = expected.setdefault((at // period * period, action), [0, 0])
+                counts[0] += 1
+                counts[1] += before[-1][2] == action
+        found = credited_outcomes(spark.createDataFrame(actions, "user string, action string, ts long, tie long"),
+                                  spark.createDataFrame(outcomes, "user string, ts long"), effect, period).collect()
+        assert {(r["period"], r["action"]): [r["outcomes"], r["last_outcomes"]] for r in found} == expected
