@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.columns import floor_div_by, floor_start
-from rillflow.operators.keyed import with_running_totals
 
 
 def _stretches(actions: DataFrame, keys: list[str], effect_ms: int) -> DataFrame:
@@ -30,9 +29,11 @@ def credited_outcomes(actions: DataFrame, outcomes: DataFrame, effect_ms: int, p
     """``(period, action, outcomes, last_outcomes)`` per period of the outcomes' times and action that led to any.
 
     An action (user, action, ts, tie) leads to the outcomes (user, ts) of its user at its own time and less than
-    ``effect_ms`` later; ``period_ms`` must be at least as long.  ``outcomes`` counts each once per action, however
+    ``effect_ms`` later; ``period_ms`` must be a multiple of that.  ``outcomes`` counts each once per action, however
     often that was repeated, and ``last_outcomes`` those with no later action, by (ts, tie), before them.
     """
+    if period_ms % effect_ms:
+        raise ValueError("period_ms must be a multiple of effect_ms")
     chunk = floor_div_by("ts", effect_ms)
     near = outcomes.select("user", F.explode(F.array(chunk - 1, chunk)).alias("chunk")).distinct()
     useful = actions.withColumn("chunk", chunk).join(near, ["user", "chunk"], "left_semi")
@@ -41,19 +42,18 @@ def credited_outcomes(actions: DataFrame, outcomes: DataFrame, effect_ms: int, p
     stretches = _stretches(each.drop("tie"), ["user", "action"], effect_ms).withColumn("last", F.lit(False)).unionByName(
         _stretches(last, ["user"], effect_ms).withColumn("last", F.lit(True)))
 
-    # running counts are taken off where a stretch starts and added where it ends, split where a new period starts
-    turn = floor_start(F.col("until") - 1, period_ms)
-    period = floor_start("ts", period_ms)
-    bounds = F.array(F.struct("ts", period.alias("period"), F.lit(-1).alias("sign")),
-                     F.struct(F.col("until").alias("ts"), turn.alias("period"), F.lit(1).alias("sign")))
-    split = F.array(F.struct(turn.alias("ts"), period.alias("period"), F.lit(1).alias("sign")),
-                    F.struct(turn.alias("ts"), turn.alias("period"), F.lit(-1).alias("sign")))
-    points = stretches.select("user", "action", "last", F.explode(
-        F.when(turn > period, F.concat(bounds, split)).otherwise(bounds)).alias("at")).select("user", "action", "last", "at.*")
-    points = points.withColumns({"found": F.lit(0), "turn": F.lit(0)}).unionByName(
-        outcomes.select("user", "ts", F.lit(1).alias("found"), F.lit(1).alias("turn")), allowMissingColumns=True)
-    counted = with_running_totals(points, "user", "ts", "turn", "_n", sum_of="found", sum_col="so_far").where("turn = 0")
-    change = (F.col("so_far") * F.col("sign")).cast("long")
-    return counted.groupBy("period", "action").agg(
-        F.sum(F.when(~F.col("last"), change).otherwise(0)).alias("outcomes"),
-        F.sum(F.when(F.col("last"), change).otherwise(0)).alias("last_outcomes")).where("outcomes > 0")
+    # Outcomes are counted from the start of each chunk.  The count is taken off where a stretch starts and added where
+    # it ends; one that runs on into the next chunk ends in both.
+    def bound(at, chunk, sign):
+        return F.struct(at.alias("ts"), chunk.alias("chunk"), F.lit(sign).alias("sign"))
+
+    here, end = F.col("chunk"), (F.col("chunk") + 1) * effect_ms
+    within = F.array(bound(F.col("ts"), here, -1), bound(F.least("until", end), here, 1))
+    bounds = F.when(F.col("until") > end, F.concat(within, F.array(bound(F.col("until"), here + 1, 1)))).otherwise(within)
+    points = stretches.select("user", "action", "last", F.explode(bounds).alias("at")).select("user", "action", "last", "at.*")
+    found = outcomes.groupBy("user", "ts").agg(F.count(F.lit(1)).alias("found")).withColumn("chunk", chunk)
+    so_far = F.sum("found").over(Window.partitionBy("user", "chunk").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1))
+    counted = points.unionByName(found, allowMissingColumns=True).withColumn("change", F.coalesce(so_far, F.lit(0)) * F.col("sign"))
+    return counted.where(F.col("sign").isNotNull()).groupBy(floor_start(here * effect_ms, period_ms).alias("period"), "action").agg(
+        F.sum(F.when(~F.col("last"), F.col("change")).otherwise(0)).alias("outcomes"),
+        F.sum(F.when(F.col("last"), F.col("change")).otherwise(0)).alias("last_outcomes")).where("outcomes > 0")

@@ -33,7 +33,7 @@ def test_orders_are_credited_to_actions_before_them(spark):
     actions = [(rng.choice("uuv"), rng.choice("abc"), rng.randrange(-90, 200), n) for n in range(150)]
     actions += actions[::5]
     outcomes = [(rng.choice("uuvw"), rng.randrange(-80, 230)) for _ in range(60)]
-    for effect, period in ((1, 1), (10, 10), (10, 37), (25, 1000)):
+    for effect, period in ((1, 1), (10, 10), (10, 40), (25, 1000)):
         expected = {}
         for user, at in outcomes:
             before = sorted((ts, tie, action) for name, action, ts, tie in actions if name == user and at - effect < ts <= at)
