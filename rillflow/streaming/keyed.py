@@ -4,13 +4,18 @@ A stream delivers a key's rows out of order and split across micro-batches.  The
 them in state until the watermark passes them, then walks each key's released rows in
 (event time, tie-breaker) order with a small per-key step function, so the results equal the batch
 operators'.  State keys are hash buckets of the user key, so one call serves many keys, and one
-timer per bucket (at its earliest buffered row) brings the bucket back when the watermark moves.
+timer per bucket (at its earliest buffered row or due key) brings the bucket back when the watermark moves.
+
+Buffered rows lie in the state by slots of event time and are released slot by slot, so a worker never holds
+more of a bucket than the rows of one slot, however long the buffer or busy a key is.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,10 +25,16 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from rillflow.session import ship_package
 
+SLOT_MS = 6 * 3_600_000     # width of the time slots that rows are buffered in
+CHUNK_ROWS = 50_000         # rows taken in, or put out, at a time
+
 
 class KeyedStep:
     """How one key's state advances on one row: ``start()`` gives the initial state and
-    ``step(state, row)`` returns the new state and the output rows (tuples) for that row."""
+    ``step(state, row)`` returns the new state and the output rows (tuples) for that row.
+
+    A step with timers also says when a state is ``due`` (None: never), and ``fire(key, state)`` returns the new
+    state and the output rows once the watermark has reached that time."""
 
     def start(self):
         raise NotImplementedError
@@ -31,6 +42,12 @@ class KeyedStep:
     def step(self, state, row: dict) -> tuple[object, list[tuple]]:
         raise NotImplementedError
 
+    def due(self, state) -> int | None:
+        return None
+
+    def fire(self, key, state) -> tuple[object, list[tuple]]:
+        raise NotImplementedError
+
 
 class RunningCountStep(KeyedStep):
     """Output (key, tie, ts, count so far)."""
@@ -171,31 +188,66 @@ class OrderedScanProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.state = handle.getValueState("scan", "pending string, timer long")
+        self.rows = handle.getMapState("rows", "slot long, part long", "rows string")
 
     def _load(self):
+        """``slots`` has the number of parts and the earliest time per slot, ``keys`` the state per key."""
         if not self.state.exists():
-            return {"buffer": [], "keys": {}}, None
+            return {"slots": {}, "keys": {}}, None
         pending, timer = self.state.get()
         return json.loads(pending), (None if timer is None or pd.isna(timer) else int(timer))
 
-    def _release(self, pending: dict, watermark: int) -> list[tuple]:
+    def _keep(self, pending: dict, rows: Iterable[list]) -> None:
+        ts_i, slots = self.columns.index(self.ts_col), defaultdict(list)
+        for r in rows:
+            slots[r[ts_i] // SLOT_MS].append(r)
+        for slot, some in slots.items():
+            parts, earliest = pending["slots"].get(str(slot), (0, some[0][ts_i]))
+            self.rows.updateValue((slot, parts), (json.dumps(some),))
+            pending["slots"][str(slot)] = parts + 1, min(earliest, min(r[ts_i] for r in some))
+
+    def _released(self, pending: dict, watermark: int) -> Iterator[list[list]]:
+        """The rows up to the watermark, slot by slot."""
+        ts_i = self.columns.index(self.ts_col)
+        for slot in sorted(int(slot) for slot, (_, earliest) in pending["slots"].items() if earliest <= watermark):
+            parts, _ = pending["slots"].pop(str(slot))
+            rows = []
+            for part in range(parts):
+                rows += json.loads(self.rows.getValue((slot, part))[0])
+                self.rows.removeKey((slot, part))
+            if (slot + 1) * SLOT_MS > watermark:
+                self._keep(pending, [r for r in rows if r[ts_i] > watermark])
+                rows = [r for r in rows if r[ts_i] <= watermark]
+            yield rows
+
+    def _release(self, pending: dict, watermark: int) -> Iterator[tuple]:
         ts_i, tie_i, key_i = (self.columns.index(c) for c in (self.ts_col, self.tie_col, self.key))
-        ready = sorted((r for r in pending["buffer"] if r[ts_i] <= watermark),
-                       key=lambda r: (r[key_i], r[ts_i], r[tie_i]))
-        pending["buffer"] = [r for r in pending["buffer"] if r[ts_i] > watermark]
-        out = []
         states = pending["keys"]
-        for r in ready:
-            row = dict(zip(self.columns, r))
-            k = json.dumps(row[self.key])
-            state = states[k] if k in states else self.stepper.start()
-            states[k], produced = self.stepper.step(state, row)
-            out.extend(produced)
-        return out
-
-    def _finish(self, pending: dict, timer, out: list[tuple]) -> Iterator[pd.DataFrame]:
-        ts_i = self.columns.index(self.ts_col)
-        due = min((r[ts_i] for r in pending["buffer"]), default=None)
+        for ready in self._released(pending, watermark):
+            ready.sort(key=lambda r: (r[key_i], r[ts_i], r[tie_i]))
+            for key, rows in groupby(ready, key=lambda r: r[key_i]):
+                k = json.dumps(key)
+                state = states[k] if k in states else self.stepper.start()
+                for r in rows:
+                    state, produced = self.stepper.step(state, dict(zip(self.columns, r)))
+                    yield from produced
+                states[k] = state
+        for k, state in states.items():
+            due = self.stepper.due(state)
+            if due is not None and due <= watermark:
+                states[k], produced = self.stepper.fire(json.loads(k), state)
+                yield from produced
+
+    def _advance(self, pending: dict, timer, watermark: int) -> Iterator[pd.DataFrame]:
+        out = []
+        for row in self._release(pending, watermark) if watermark > 0 else ():
+            out.append(row)
+            if len(out) >= CHUNK_ROWS:
+                yield pd.DataFrame(out, columns=self.output.fieldNames())
+                out = []
+        times = [earliest for _, earliest in pending["slots"].values()]
+        times += [due for due in map(self.stepper.due, pending["keys"].values()) if due is not None]
+        due = min(times, default=None)
         if due != timer:
             if timer is not None:
                 self.handle.deleteTimer(timer)
@@ -207,29 +259,26 @@ class OrderedScanProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pending, timer = self._load()
+        taken = []
         for pdf in rows:
-            sub = pdf[self.columns].astype(object).where(pdf[self.columns].notna(), None)
-            pending["buffer"].extend([_plain(v) for v in rec] for rec in sub.itertuples(index=False))
-        watermark = timerValues.getCurrentWatermarkInMs()
-        out = self._release(pending, watermark) if watermark > 0 else []
-        yield from self._finish(pending, timer, out)
+            taken.extend(map(list, zip(*(_plain(pdf[c]) for c in self.columns))))
+            if len(taken) >= CHUNK_ROWS:
+                self._keep(pending, taken)
+                taken = []
+        self._keep(pending, taken)
+        yield from self._advance(pending, timer, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         pending, _ = self._load()
-        out = self._release(pending, timerValues.getCurrentWatermarkInMs())
-        yield from self._finish(pending, None, out)
+        yield from self._advance(pending, None, timerValues.getCurrentWatermarkInMs())
 
     def close(self) -> None:
         pass
 
 
-def _plain(value):
-    """JSON-friendly Python value of a pandas cell."""
-    if value is None:
-        return None
-    if hasattr(value, "item"):
-        return value.item()
-    return value
+def _plain(column: pd.Series) -> list:
+    """JSON-friendly Python values of a pandas column."""
+    return (column.astype(object).where(column.notna(), None) if column.hasnans else column).tolist()
 
 
 def ordered_scan(stream: DataFrame, step: KeyedStep, key: str, ts_col: str, tie_col: str, columns: list[str],
