@@ -11,9 +11,10 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
 from rillflow.session import ship_package
+from rillflow.streaming.keyed import KeyedStep, ordered_scan
 
 ACTIVITY_SCHEMA = "user string, fire_ts long, clicks long, failed_logins long, orders long"
 CLICK, FAILED_LOGIN, ORDER, OTHER = range(4)     # kinds of events; others set timers but aren't reported
@@ -44,8 +45,8 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["user", "fire_ts", "clicks", "failed_logins", "orders"])
 
 
-class ActivityProcessor(StatefulProcessor):
-    """Keyed by user: counts so far, the timer set, and the events that the watermark hasn't passed.
+class ActivityStep(KeyedStep):
+    """Per user: counts so far, the timer set, and the newest message with its time.
 
     A copy of a message has the message's own time.  It meets the message among the waiting events and is
     dropped there, or comes behind the watermark like any late row; so no ids need to be kept for longer.
@@ -54,38 +55,23 @@ class ActivityProcessor(StatefulProcessor):
     def __init__(self, every_ms: int):
         self.every_ms = every_ms
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", "ts long, feed int, id long, kind int")
-        self.so_far = handle.getValueState("so_far", "clicks long, failed_logins long, orders long, others long, fire long")
-
-    def _advance(self, key, new: list[tuple[int, ...]], watermark: int) -> Iterator[pd.DataFrame]:
-        events = sorted({*new, *(tuple(map(int, event)) for event in self.waiting.get())})
-        ready, later = [e for e in events if e[0] <= watermark], [e for e in events if e[0] > watermark]
-        *counts, before = self.so_far.get() if self.so_far.exists() else (0, 0, 0, 0, None)
-        reports, fire = activity_reports(((ts, kind) for ts, _, _, kind in ready), counts, before, watermark, self.every_ms)
-        if ready or fire != before:
-            self.so_far.update((*counts, fire))
-        if new or ready:
-            if later:
-                self.waiting.put(later)
-            else:
-                self.waiting.clear()
-        due = min(later[0][0] if later else NEVER, NEVER if fire is None else fire)
-        if due < NEVER:
-            self.handle.registerTimer(due)  # a timer that is set already isn't set again
-        if reports:
-            yield _frame([(key[0], *report) for report in reports])
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = [event for pdf in rows for event in zip(*(pdf[c].tolist() for c in ("ts_ms", "feed", "id", "kind")))]
-        yield from self._advance(key, new, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance(key, [], timerValues.getCurrentWatermarkInMs())
-
-    def close(self) -> None:
-        pass
+    def start(self):
+        return [[0] * 4, None, None]
+
+    def step(self, state, row):
+        counts, fire, last = state
+        ts, message = row["ts_ms"], [row["ts_ms"], row["message"]]
+        if message == last:
+            return state, []
+        reports, fire = activity_reports([(ts, row["kind"])], counts, fire, -NEVER, self.every_ms)
+        return [counts, fire, message], [(row["user"], *report) for report in reports]
+
+    def due(self, state):
+        return state[1]
+
+    def fire(self, key, state):
+        counts, fire, last = state
+        return [counts, None, last], [(key, fire, *counts[:OTHER])]
 
 
 def activity_stream(events: DataFrame, max_delay: str, every_ms: int = 10_000) -> DataFrame:
@@ -93,9 +79,9 @@ def activity_stream(events: DataFrame, max_delay: str, every_ms: int = 10_000) -
 
     A report is sent once the watermark, ``max_delay`` behind the newest event, has reached its time.
     """
-    ship_package(events.sparkSession)
-    timed = events.withColumn("event_time", F.timestamp_millis("ts_ms")).withWatermark("event_time", max_delay)
-    return timed.groupBy("user").transformWithStateInPandas(ActivityProcessor(every_ms), ACTIVITY_SCHEMA, "Append", "EventTime")
+    messages = events.select("user", "ts_ms", "kind", F.concat_ws(":", "feed", "id").alias("message"))
+    return ordered_scan(messages, ActivityStep(every_ms), "user", "ts_ms", "message", messages.columns,
+                        StructType.fromDDL(ACTIVITY_SCHEMA), max_delay)
 
 
 def all_activity(events: DataFrame, every_ms: int = 10_000) -> DataFrame:
