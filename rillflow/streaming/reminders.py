@@ -1,8 +1,7 @@
 """Reminders for users who looked at their cart and placed no order in time.
 
 A cart view sets a reminder unless one is pending, an order cancels it, and one still pending at its time
-is sent.  Every user has a state of their own: the events that the watermark hasn't passed, the pending
-reminder and a timer for whichever is due first.
+is sent.  A user's state is the pending reminder; events wait until the watermark has passed them.
 """
 
 from __future__ import annotations
@@ -12,9 +11,10 @@ from collections.abc import Iterable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.types import StructType
 
 from rillflow.session import ship_package
+from rillflow.streaming.keyed import KeyedStep, ordered_scan
 
 REMINDER_SCHEMA = "user string, cart_ts long, remind_ts long"
 VIEW, ORDER = 0, 1                  # kinds of events; at equal times views come first
@@ -41,45 +41,24 @@ def reminders_due(events: Iterable[tuple[int, int]], pending: int | None, until:
     return sent, pending
 
 
-class ReminderProcessor(StatefulProcessor):
-    """Keyed by user.  Timers fire in event time, also when no further event of the user comes."""
+class ReminderStep(KeyedStep):
+    """Per user: the time of the cart view with a reminder pending.  It is sent in event time, also when no further event comes."""
 
     def __init__(self, wait_ms: int):
         self.wait_ms = wait_ms
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.waiting = handle.getListState("waiting", "ts long, kind int")
-        self.pending = handle.getValueState("pending", "cart_ts long")
-
-    def _advance(self, key, new: list[tuple[int, int]], watermark: int) -> Iterator[pd.DataFrame]:
-        events = sorted({*new, *((int(ts), int(kind)) for ts, kind in self.waiting.get())})
-        ready, later = [e for e in events if e[0] <= watermark], [e for e in events if e[0] > watermark]
-        before = int(self.pending.get()[0]) if self.pending.exists() else None
-        sent, pending = reminders_due(ready, before, watermark, self.wait_ms)
-        if later:
-            self.waiting.put(later)
-        else:
-            self.waiting.clear()
-        if pending is None:
-            self.pending.clear()
-        elif pending != before:
-            self.pending.update((pending,))
-        due = min(later[0][0] if later else NEVER, NEVER if pending is None else pending + self.wait_ms)
-        if due < NEVER:
-            self.handle.registerTimer(due)  # a timer that is set already isn't set again
-        if sent:
-            yield pd.DataFrame({"user": key[0], "cart_ts": sent, "remind_ts": [ts + self.wait_ms for ts in sent]})
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = [event for pdf in rows for event in zip(pdf["ts_ms"].tolist(), pdf["kind"].tolist())]
-        yield from self._advance(key, new, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance(key, [], timerValues.getCurrentWatermarkInMs())
-
-    def close(self) -> None:
-        pass
+    def start(self):
+        return None
+
+    def step(self, state, row):
+        sent, pending = reminders_due([(row["ts_ms"], row["kind"])], state, -NEVER, self.wait_ms)
+        return pending, [(row["user"], ts, ts + self.wait_ms) for ts in sent]
+
+    def due(self, state):
+        return None if state is None else state + self.wait_ms
+
+    def fire(self, key, state):
+        return None, [(key, state, state + self.wait_ms)]
 
 
 def reminder_stream(events: DataFrame, max_delay: str, wait_ms: int = 900_000) -> DataFrame:
@@ -87,10 +66,9 @@ def reminder_stream(events: DataFrame, max_delay: str, wait_ms: int = 900_000) -
 
     A reminder is sent once the watermark, ``max_delay`` behind the newest event, has reached its time.
     """
-    ship_package(events.sparkSession)
-    timed = (events.select("user", "ts_ms", F.col("kind").cast("int").alias("kind"), F.timestamp_millis("ts_ms").alias("event_time"))
-                   .withWatermark("event_time", max_delay))
-    return timed.groupBy("user").transformWithStateInPandas(ReminderProcessor(wait_ms), REMINDER_SCHEMA, "Append", "EventTime")
+    columns = ["user", "ts_ms", "kind"]
+    return ordered_scan(events.withColumn("kind", F.col("kind").cast("int")), ReminderStep(wait_ms), "user", "ts_ms", "kind", columns,
+                        StructType.fromDDL(REMINDER_SCHEMA), max_delay)
 
 
 def all_reminders(events: DataFrame, wait_ms: int = 900_000) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rillflow.streaming import activity, keyed
+from rillflow.streaming import activity, keyed, reminders
 from rillflow.streaming.sinks import run_until_done, state_partitions, use_rocksdb_state
 
 START = 1_770_000_000_000
@@ -29,7 +29,7 @@ def test_buffered_rows_are_released_slot_by_slot():
     assert [sorted(some) for some in scan._released(pending, rows[99][2])] == [rows[95:]] and not scan.rows
 
 
-@pytest.mark.parametrize("job", [activity.activity_stream])
+@pytest.mark.parametrize("job", [activity.activity_stream, reminders.reminder_stream])
 def test_state_has_no_entries_per_user(spark, tmp_path, job):
     spark.range(3_000).select(F.format_string("u%d", "id").alias("user"), (START + F.col("id")).alias("ts_ms"), F.lit(0).alias("feed"),
                               "id", F.lit(0).alias("kind")).write.parquet(str(tmp_path / "events"))
