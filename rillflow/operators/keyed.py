@@ -49,13 +49,16 @@ def with_running_totals(df: DataFrame, key: str, ts_col: str, tie_col: str,
             "_off_sum", F.coalesce(F.sum("_c_sum").over(earlier), F.lit(0).cast("decimal(38,0)")))
     offsets = offsets.drop("_c_cnt", "_c_sum")
 
+    # numbered ahead of the join, which then needs no sort of its own: a task sorts its rows only once
     within = Window.partitionBy(key, "_chunk").orderBy(ts_col, tie_col)
-    out = (chunked.join(offsets, [key, "_chunk"])
-                  .withColumn(count_col, F.col("_off_cnt") + F.row_number().over(within)))
+    out = chunked.withColumn("_in_cnt", F.row_number().over(within))
     if sum_of:
         running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = out.withColumn(sum_col, F.col("_off_sum") + F.sum(F.col(sum_of).cast("decimal(38,0)")).over(running))
-    return out.drop("_chunk", "_off_cnt", "_off_sum")
+        out = out.withColumn("_in_sum", F.sum(F.col(sum_of).cast("decimal(38,0)")).over(running))
+    out = out.join(offsets, [key, "_chunk"]).withColumn(count_col, F.col("_off_cnt") + F.col("_in_cnt"))
+    if sum_of:
+        out = out.withColumn(sum_col, F.col("_off_sum") + F.col("_in_sum"))
+    return out.drop("_chunk", "_off_cnt", "_off_sum", "_in_cnt", "_in_sum")
 
 
 def with_first_value(df: DataFrame, key: str, value: str, ts_col: str, tie_col: str,
