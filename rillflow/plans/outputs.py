@@ -16,11 +16,11 @@ _CLICK_COLUMNS = ["seq", "user", "url", "ts_ms"]
 
 
 def balanced_write(spark: SparkSession, tables_dir: str, n_outputs: int = 4) -> DataFrame:
-    """Write the clicks as four files of (almost) equal row counts and read them back."""
+    """Write the clicks as four outputs of (almost) equal row counts and read them back."""
     clicks = read_table(spark, tables_dir, "page_hits").select(*_CLICK_COLUMNS)
     path = os.path.join(run_folder(spark, "balanced_write"), "clicks")
     routing.write_balanced(clicks, path, n_outputs)
-    return spark.read.schema(clicks.schema).parquet(path)
+    return spark.read.schema(clicks.schema).parquet(path).select(*_CLICK_COLUMNS)
 
 
 BALANCED_WRITE_SQL = """SELECT seq, "user", url, ts_ms FROM page_hits"""
