@@ -93,10 +93,13 @@ SELECT "user" AS uid, url, make_timestamp(ts_ms * 1000) AS et FROM page_hits WHE
 """
 
 
-def rolling_text_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write every click as an ``Event(...)`` text line into rolled UTF-8 files; read the lines back."""
+def rolling_text_sink(spark: SparkSession, tables_dir: str, batch_bytes: int = 64 << 20) -> DataFrame:
+    """Write every click as an ``Event(...)`` text line into rolled UTF-8 files; read the lines back.
+
+    Four writers share each micro-batch, so ``batch_bytes`` of input files bound what one of them gets.
+    """
     run = run_folder(spark, "rolling_text_sink")
-    lines = read_table_stream(spark, tables_dir, "page_hits").select(
+    lines = read_table_stream(spark, tables_dir, "page_hits", max_bytes_per_trigger=batch_bytes).select(
         event_text("user", "url", "ts_ms").alias("value"))
     out = os.path.join(run, "text")
     jobs.write_rolling_text(lines, out, os.path.join(run, "checkpoint"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from rillflow.operators.routing import write_balanced
+from rillflow.plans import streams
+from tests.tables import clicks, write_tables
 
 
 def test_a_large_balanced_output_has_several_writers(spark, tmp_path):
@@ -18,3 +20,12 @@ def test_a_large_balanced_output_has_several_writers(spark, tmp_path):
     back = spark.read.parquet(path)
     assert sorted(row["count"] for row in back.groupBy("output").count().collect()) == [25_000, 25_000, 25_000, 25_001]
     assert len(back.inputFiles()) > 8 and back.select("id").distinct().count() == 100_001
+
+
+def test_text_files_roll_after_a_limited_amount_of_input(spark, tmp_path):
+    hits = clicks(*[("ann", "./home", 1_000 * n) for n in range(1, 25)])
+    folder = write_tables(spark, str(tmp_path), page_hits=hits)
+    table = f"{folder}/page_hits.parquet"
+    spark.read.parquet(table).repartition(2).write.mode("append").parquet(table)
+    lines = streams.rolling_text_sink(spark, folder, batch_bytes=1)
+    assert lines.count() == 48 and len(lines.inputFiles()) > 4  # four writers per micro-batch
