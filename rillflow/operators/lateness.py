@@ -6,9 +6,9 @@ the maximum is built in levels whose sizes are bounded by the length of time the
 by its volume:
 
 1. one row per distinct arrival instant (microseconds) with the largest event time of that instant;
-2. an exclusive running maximum over the instants of each arrival second (at most 10^6 rows per
-   partition, because instants are distinct microseconds);
-3. the same over the seconds of each arrival hour (at most 3,600 rows per partition);
+2. an exclusive running maximum over the instants of each arrival minute (at most one row per
+   microsecond);
+3. the same over the minutes of each arrival hour (at most 60 rows per partition);
 4. the same over hours (one row per hour of the data's span).
 
 Each row then picks up the maximum of the three prefixes through an equi-join on its arrival
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.columns import floor_div_by
 
-_MICROS_PER_SECOND = 1_000_000
-_SECONDS_PER_HOUR = 3_600
+_MICROS_PER_MINUTE = 60_000_000
+_MINUTES_PER_HOUR = 60
 
 
 def _exclusive_running_max(df: DataFrame, part: str | None, order: str, value: str, out: str) -> DataFrame:
@@ -39,24 +39,22 @@ def with_arrival_watermark(df: DataFrame, event_ms: str, arrival_ts: str, delay_
     Null for rows with no earlier arrival (and for rows without an arrival time, which also take no
     part in anyone else's maximum).  Rows sharing an arrival instant see the same value.
     """
-    arrivals = (df.select(F.unix_micros(F.col(arrival_ts)).alias("_arr"), F.col(event_ms).alias("_ev"))
-                  .where(F.col("_arr").isNotNull())
-                  .groupBy("_arr").agg(F.max("_ev").alias("_amax"))
-                  .withColumn("_sec", floor_div_by("_arr", _MICROS_PER_SECOND)))
-    arrivals = _exclusive_running_max(arrivals, "_sec", "_arr", "_amax", "_p_instant")
-
-    seconds = (arrivals.groupBy("_sec").agg(F.max("_amax").alias("_smax"))
-                       .withColumn("_hour", floor_div_by("_sec", _SECONDS_PER_HOUR)))
-    seconds = _exclusive_running_max(seconds, "_hour", "_sec", "_smax", "_p_second")
-
-    hours = seconds.groupBy("_hour").agg(F.max("_smax").alias("_hmax"))
+    arrivals = df.select(F.unix_micros(F.col(arrival_ts)).alias("_arr"), F.col(event_ms).alias("_ev")).where("_arr IS NOT NULL")
+    minute = floor_div_by("_arr", _MICROS_PER_MINUTE)
+    instants = arrivals.groupBy("_arr").agg(F.max("_ev").alias("_amax")).withColumn("_min", minute)
+    instants = _exclusive_running_max(instants, "_min", "_arr", "_amax", "_p_instant")
+
+    # straight from the rows: going through the instants would shuffle them once more
+    minutes = (arrivals.groupBy(minute.alias("_min")).agg(F.max("_ev").alias("_mmax"))
+                       .withColumn("_hour", floor_div_by("_min", _MINUTES_PER_HOUR)))
+    hours = minutes.groupBy("_hour").agg(F.max("_mmax").alias("_hmax"))
+    minutes = _exclusive_running_max(minutes, "_hour", "_min", "_mmax", "_p_minute")
     # one row per hour of arrival time: a few thousand rows for a year of data
     hours = _exclusive_running_max(hours, None, "_hour", "_hmax", "_p_hour").select("_hour", "_p_hour")
 
-    second_prefix = (seconds.join(hours, "_hour")
-                            .select("_sec", F.greatest("_p_second", "_p_hour").alias("_p_sec")))
-    instant_prefix = (arrivals.join(second_prefix, "_sec")
-                              .select("_arr", F.greatest("_p_instant", "_p_sec").alias("_prefix")))
+    minute_prefix = minutes.join(hours, "_hour").select("_min", F.greatest("_p_minute", "_p_hour").alias("_p_min"))
+    instant_prefix = (instants.join(minute_prefix, "_min")
+                              .select("_arr", F.greatest("_p_instant", "_p_min").alias("_prefix")))
     joined = (df.withColumn("_arr", F.unix_micros(F.col(arrival_ts)))
                 .join(instant_prefix, "_arr", "left"))
     return joined.withColumn(out, F.col("_prefix") - F.lit(delay_ms)).drop("_arr", "_prefix")

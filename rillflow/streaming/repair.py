@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,9 +24,10 @@ from rillflow.functions.columns import floor_div_by, floor_start
 from rillflow.operators.lateness import with_arrival_watermark
 from rillflow.streaming.sinks import batch_path, list_partition_values, read_batches, run_until_done, write_batch
 
-LIVE_SCHEMA = "url string, pane long, missed int, views long, arrival long, before long, newest long"
+LIVE_SCHEMA = "url string, pane long, missed int, views long"
 LATE_SCHEMA = "seq long, user string, url string, ts_ms long, ingest_ts timestamp, watermark_ms long, pane long, missed int"
 MARK_SCHEMA = "arrival long, before long, newest long"
+_SPAN = 60                   # windows' lengths of time that a task takes of a url at once
 
 
 @dataclass(frozen=True)
@@ -64,15 +66,17 @@ class WindowCounts:
         passed = floor_div_by(watermark - F.col("pane") - self.lateness_ms, self.slide_ms)
         missed = F.greatest(F.lit(0), F.least(F.lit(self.size_ms // self.slide_ms), F.coalesce(passed, F.lit(0)))).cast("int")
         judged = marked.withColumn("pane", floor_start("ts_ms", self.slide_ms)).withColumn("missed", missed)
-        live = judged.groupBy("url", "pane", "missed").agg(
-            F.count(F.lit(1)).alias("views"), F.max(F.unix_micros("ingest_ts")).alias("arrival"),
-            F.max("_seen").alias("before"),  # never falls with arrival, so the highest is that of the latest
-            F.max("ts_ms").alias("newest"))
-        write_batch(live, self._table("live"), batch_id)
-        late = judged.where(F.col("url").isNotNull() & (F.col("missed") > 0)).withColumn("watermark_ms", watermark)
-        write_batch(late.select(*StructType.fromDDL(LATE_SCHEMA).fieldNames()), self._table("late"), batch_id)
-        written = spark.read.schema(LIVE_SCHEMA).parquet(batch_path(self._table("live"), batch_id))
-        last, seen, top = written.agg(F.max("arrival"), F.max("before"), F.max("newest")).first()
+        # kept for the three results below, so that clicks meet their watermarks only once
+        judged = judged.withColumn("watermark_ms", watermark).persist(StorageLevel.DISK_ONLY)
+        try:
+            viewed = judged.where(F.col("url").isNotNull())
+            write_batch(viewed.groupBy("url", "pane", "missed").agg(F.count(F.lit(1)).alias("views")), self._table("live"), batch_id)
+            write_batch(viewed.where(F.col("missed") > 0).select(*StructType.fromDDL(LATE_SCHEMA).fieldNames()),
+                        self._table("late"), batch_id)
+            # what was seen never falls with arrival, so the highest is that of the latest
+            last, seen, top = judged.agg(F.max(F.unix_micros("ingest_ts")), F.max("_seen"), F.max("ts_ms")).first()
+        finally:
+            judged.unpersist()
         if last is not None:
             newer = mark[0] is None or last >= mark[0]
             mark = (last if newer else mark[0], seen if newer else mark[1], top if mark[2] is None else max(top, mark[2]))
@@ -83,19 +87,28 @@ class WindowCounts:
         run_until_done(clicks.writeStream.foreachBatch(self.add_batch).option("checkpointLocation", checkpoint)
                              .trigger(availableNow=True).start())
 
-    def _windows(self, panes: DataFrame, live: bool) -> DataFrame:
-        """Counts per window of the panes' live or missed (click, window) pairs."""
-        windows = self.size_ms // self.slide_ms
-        steps = F.sequence("missed", F.lit(windows - 1)) if live else F.sequence(F.lit(0), F.col("missed") - 1)
-        kept = panes.where(F.col("missed") < windows if live else F.col("missed") > 0)
-        start = F.col("pane") + (F.col("step") + 1) * self.slide_ms - self.size_ms
-        return kept.withColumn("step", F.explode(steps)).select("url", start.cast("long").alias("window_start"), "views")
+    def _window_counts(self, panes: DataFrame) -> DataFrame:
+        """(url, window_start, live, late) from views per pane: those that are ``late`` count for the windows they missed.
+
+        Tasks take a url's panes by spans of time and build the windows themselves, so a pane is shuffled once and not
+        once per window.  Only panes at the border of two spans go to both.
+        """
+        span, start = _SPAN * self.size_ms, F.col("pane") + (F.col("step") + 1) * self.slide_ms - self.size_ms
+        spans = F.sequence(floor_div_by(F.col("pane") + self.slide_ms - self.size_ms, span), floor_div_by("pane", span))
+        windows = (panes.withColumn("span", F.explode(spans)).repartition("url", "span")
+                        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(self.size_ms // self.slide_ms - 1))))
+                        .where((F.col("step") < F.col("missed")) == F.col("late"))
+                        .withColumn("window_start", start.cast("long")).where(floor_div_by("window_start", span) == F.col("span")))
+        views = [F.coalesce(F.sum(F.when(kind, F.col("views"))), F.lit(0)) for kind in (~F.col("late"), F.col("late"))]
+        return windows.groupBy("url", "span", "window_start").agg(views[0].alias("live"), views[1].alias("late")).drop("span")
+
+    def _live_panes(self, spark: SparkSession) -> DataFrame:
+        panes = read_batches(spark, self._table("live"), StructType.fromDDL(LIVE_SCHEMA))
+        return panes.where(F.col("url").isNotNull()).withColumn("late", F.lit(False))
 
     def live_counts(self, spark: SparkSession) -> DataFrame:
         """(url, window_start, views) as counted so far without the late table; may be read while the stream runs."""
-        panes = read_batches(spark, self._table("live"), StructType.fromDDL(LIVE_SCHEMA)).where(F.col("url").isNotNull())
-        panes = panes.groupBy("url", "pane", "missed").agg(F.sum("views").alias("views"))
-        return self._windows(panes, live=True).groupBy("url", "window_start").agg(F.sum("views").alias("views"))
+        return self._window_counts(self._live_panes(spark)).select("url", "window_start", F.col("live").alias("views"))
 
     def late_clicks(self, spark: SparkSession) -> DataFrame:
         """Every click that missed at least one of its windows, with the number it ``missed``."""
@@ -103,10 +116,8 @@ class WindowCounts:
 
     def repaired_counts(self, spark: SparkSession) -> DataFrame:
         """Counts per url and window with the late table merged in, so that no view is missing from ``cnt``."""
-        panes = self.late_clicks(spark).groupBy("url", "pane", "missed").agg(F.count(F.lit(1)).alias("views"))
-        none = F.lit(0).cast("long")
-        both = self.live_counts(spark).select("url", "window_start", F.col("views").alias("live"), none.alias("late")).unionByName(
-            self._windows(panes, live=False).select("url", "window_start", none.alias("live"), F.col("views").alias("late")))
-        return both.groupBy("url", "window_start").agg(F.sum("live").alias("live_cnt"), F.sum("late").alias("missed_cnt")).select(
-            "url", "window_start", (F.col("window_start") + self.size_ms).alias("window_end"), "live_cnt", "missed_cnt",
-            (F.col("live_cnt") + F.col("missed_cnt")).alias("cnt"))
+        missed = self.late_clicks(spark).groupBy("url", "pane", "missed").agg(F.count(F.lit(1)).alias("views"))
+        both = self._window_counts(self._live_panes(spark).unionByName(missed.withColumn("late", F.lit(True))))
+        return both.select("url", "window_start", (F.col("window_start") + self.size_ms).alias("window_end"),
+                           F.col("live").alias("live_cnt"), F.col("late").alias("missed_cnt"),
+                           (F.col("live") + F.col("late")).alias("cnt"))

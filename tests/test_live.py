@@ -64,6 +64,17 @@ def test_late_clicks_are_repaired_over_restarts(spark, tmp_path):
     assert late[0] == sum(missed for _, missed in expected.values()) > 0 and late[1] == late[2]
 
 
+def test_windows_are_not_shuffled(spark, tmp_path):
+    counts = repair.WindowCounts(str(tmp_path / "views"))
+    hits = clicks((None, "./a", START + 599_000), (None, "./a", START + 601_000))
+    fields = SCHEMAS["page_hits"].fieldNames()
+    counts.add_batch(spark.createDataFrame([tuple(h[f] for f in fields) for h in hits], SCHEMAS["page_hits"]), 0)
+    repaired = counts.repaired_counts(spark)
+    above, _, below = repaired._jdf.queryExecution().executedPlan().toString().partition("Generate explode")
+    assert "Exchange" not in above and "Exchange" in below
+    assert {(r["url"], r["window_start"]): (r["live_cnt"], r["missed_cnt"]) for r in repaired.collect()} == _window_counts(hits)
+
+
 def test_counts_of_no_clicks(spark, tmp_path):
     counts = repair.WindowCounts(str(tmp_path / "views"))
     counts.add_batch(spark.createDataFrame([], SCHEMAS["page_hits"]), 0)
