@@ -7,7 +7,7 @@ by integer arithmetic on ``ts_ms`` (no timestamp conversion); streaming inputs u
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.columns import floor_div_by, floor_start, millis_timestamp
@@ -90,16 +90,32 @@ def with_session_start(df: DataFrame, key: str, ts_col: str, tie_col: str, gap_m
     """Tag each row with the start of its per-key gap session (rows ordered by ``ts_col``, ``tie_col``).
 
     A row opens a session when it is the key's first or follows the previous row by more than
-    ``gap_ms``; the session start is the running maximum of opening times.  Both steps run per
-    (key, time chunk), so a very active key does not sit in one task.
+    ``gap_ms``.  Sessions are found per (key, time chunk), so a very active key does not sit in one task
+    and rows are shuffled once.  A chunk's first session may go on one of earlier chunks; its start then
+    comes from a table with a row per chunk.  Rows without a key or time belong to no session.
     """
-    tie = "_order_tie"
-    ordered = keyed.with_unique_order(df, tie_col, tie)
-    prev = keyed.with_previous_values(ordered, key, ts_col, tie, [ts_col], 1, chunk_ms, prefix="_p")
-    prev_ts = F.col(f"_p1_{ts_col}")
-    opens = prev_ts.isNull() | (F.col(ts_col) - prev_ts > F.lit(gap_ms))
-    marked = prev.withColumn("_open_ts", F.when(opens, F.col(ts_col))).drop(f"_p1_{ts_col}")
-    return keyed.with_running_max(marked, key, ts_col, tie, "_open_ts", out, chunk_ms).drop("_open_ts", tie)
+    chunked = (df.where(F.col(key).isNotNull() & F.col(ts_col).isNotNull())
+                 .withColumn("_chunk", floor_start(ts_col, chunk_ms)))
+
+    def with_start_in_chunk(rows: DataFrame, *order: str) -> DataFrame:
+        within = Window.partitionBy(key, "_chunk").orderBy(*order)
+        previous = F.lag(ts_col).over(within)
+        opens = F.when(previous.isNull() | (F.col(ts_col) - previous > F.lit(gap_ms)), F.col(ts_col))
+        so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn("_opens", opens).withColumn(out, F.max("_opens").over(so_far)).drop("_opens")
+
+    chunks = with_start_in_chunk(chunked.select(key, "_chunk", ts_col), ts_col).groupBy(key, "_chunk").agg(
+        F.min(ts_col).alias("_first"), F.max(ts_col).alias("_last"), F.max(out).alias("_latest"))
+    in_order = Window.partitionBy(key).orderBy("_chunk")
+    goes_on = F.coalesce(F.col("_first") - F.lag("_last").over(in_order) <= F.lit(gap_ms), F.lit(False))
+    chunks = chunks.withColumn("_goes_on", goes_on)
+    opened = F.when(~F.col("_goes_on") | (F.col("_latest") > F.col("_first")), F.col("_latest"))
+    before = F.max(opened).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    carried = chunks.withColumn("_before", before).where("_goes_on").select(key, "_chunk", "_first", "_before")
+
+    tagged = with_start_in_chunk(chunked, ts_col, tie_col).join(carried, [key, "_chunk"], "left")
+    start = F.when(F.col(out) == F.col("_first"), F.col("_before")).otherwise(F.col(out))
+    return tagged.withColumn(out, start).drop("_chunk", "_first", "_before")
 
 
 def count_windows(df: DataFrame, key: str, ts_col: str, tie_col: str,

@@ -146,13 +146,13 @@ def daily_traffic_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Written as a table partitioned by day.
     """
-    clicks = read_table(spark, tables_dir, "page_hits").dropDuplicates(["seq"]).select(
-        "user", "seq", "ts_ms", url_path("url").alias("path"))
+    clicks = read_table(spark, tables_dir, "page_hits").select("user", "seq", "ts_ms", url_path("url").alias("path"))
     day = floor_start("ts_ms", _DAY_MS).alias("day_start")
     none = F.lit(0).cast("long")
-    by_user = clicks.where(F.col("path").isNotNull()).groupBy(day, "path", "user").agg(F.count(F.lit(1)).alias("views"))
+    by_user = clicks.dropDuplicates(["seq"]).where(F.col("path").isNotNull()).groupBy(day, "path", "user").agg(F.count(F.lit(1)).alias("views"))
     viewed = by_user.select("day_start", "path", "views", F.when(F.col("user").isNotNull(), 1).otherwise(0).alias("visitors"),
                             none.alias("entries"), none.alias("exits"))
+    # copies of a click lie at the same place of the same session, so they change neither its entry nor its exit
     sessions = W.with_session_start(clicks.where(F.col("user").isNotNull()), "user", "ts_ms", "seq", 1_000)
     page = F.when(F.col("path").isNotNull(), F.struct("ts_ms", "seq", "path"))
     ends = sessions.groupBy("user", "session_start").agg(F.min(page).alias("entry"), F.max(page).alias("exit"))
