@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from array import array
 from collections.abc import Callable, Iterable
 
@@ -10,11 +9,23 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_LONE_SPACE = re.compile(r"(?<=\S) ")                        # a space after a visible character
-_SPACE_RUN = r"[\t-\r\x1c-\x1f\x{85}\pZ] "                   # a space after other white space
-# Between a letter and an ASCII symbol other than the apostrophe, and around a lone line feed.
-_WORD_END = re.compile(r"(?<=[^\W\d_])(?=[!-&(-/:-@\[-^`{-~])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
-_LONGEST = 64                                                # characters; longer words are encoded every time
+from rillflow.llm.shingles import text_buffers
+
+_LONGEST = 64                        # bytes; longer words are encoded every time
+# Kinds of characters; all from _OTHER on are visible.
+_UNSURE, _BREAK, _SPACE, _OTHER, _SYMBOL, _DIGIT, _LETTER = range(7)
+
+
+def _kind(char: str) -> int:
+    if char.isspace() or char < " " or char == "\x7f":
+        return _SPACE if char == " " else _BREAK if "\t" <= char <= "\r" else _UNSURE
+    if char < "\u0530" and char.isalpha():   # letters in every version of Unicode
+        return _LETTER
+    return _OTHER if char == "'" or char > "\x7f" else _DIGIT if char.isdigit() else _SYMBOL
+
+
+_KINDS = np.array([_kind(chr(code)) for code in range(1 << 16)], np.uint8)
+_BYTE_KINDS = _KINDS[:256].tobytes()
 
 
 def packed(ids: Iterable[int]) -> bytes:
@@ -22,111 +33,88 @@ def packed(ids: Iterable[int]) -> bytes:
     return array("I", ids).tobytes()
 
 
-class Remembered:
-    """Ids by string.  Strings that were asked for twice outlive those asked for once.
+def _byte_kinds(raw: np.ndarray) -> np.ndarray:
+    """The kind of the character that each byte of UTF-8 texts belongs to."""
+    kinds = np.frombuffer(bytearray(raw.tobytes().translate(_BYTE_KINDS)), np.uint8)
+    leads = np.flatnonzero(raw >= 0xC0)
+    if len(leads):
+        first, second, third = (raw.take(leads + k, mode="clip").astype(np.int32) for k in range(3))
+        code = np.where(first < 0xE0, (first & 31) << 6 | second & 63, (first & 15) << 12 | (second & 63) << 6 | third & 63)
+        found = np.where(first < 0xF0, _KINDS[code], np.uint8(_OTHER))
+        for k, least in enumerate((0xC0, 0xC0, 0xE0, 0xF0)):
+            kinds[leads[first >= least] + k] = found[first >= least]
+    return kinds
 
-    At most ``entries`` short strings are kept, about 200 bytes each.  ``make`` gives the ids of new ones.
-    """
 
-    def __init__(self, make: Callable[[list[str]], list[bytes]], entries: int):
-        self.make, self.half = make, entries // 2
-        self.once: dict[str, bytes] = {}
-        self.often: dict[str, bytes] = {}
-
-    def __call__(self, keys: list[str]) -> list[bytes]:
-        """Ids of each of the distinct ``keys``."""
-        out, new = list(map(self.often.get, keys)), []
-        for i in [i for i, ids in enumerate(out) if ids is None]:
-            ids = self.once.pop(keys[i], None)
-            if ids is None:
-                new.append(i)
-            else:
-                out[i] = self.often[keys[i]] = ids
-        made = self.make([keys[i] for i in new]) if new else []
-        for i, ids in zip(new, made, strict=True):
-            out[i] = ids
-            if len(keys[i]) <= _LONGEST:
-                self.once[keys[i]] = ids
-        if len(self.often) > self.half:
-            self.once, self.often = self.often, {}
-        elif len(self.once) > self.half:
-            self.once = {}
-        return out
+def word_starts(raw: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Where words start in UTF-8 texts that lie end to end between ``edges``.
+
+    Cuts are made only where byte-level tokenizers always make one: before white space behind a visible
+    character, before the last of several white characters ahead of a visible one, behind it unless it is a
+    space, and between letters, digits and ASCII symbols.  Apostrophes and unusual characters stay joined.
+    """
+    kinds = _byte_kinds(raw)
+    cut, visible, white = np.zeros(len(raw) + 1, bool), kinds >= _OTHER, (kinds == _SPACE) | (kinds == _BREAK)
+    before, here = kinds[:-1], kinds[1:]
+    cut[1:-1] = visible[:-1] & white[1:] | (before != here) & (before > _OTHER) & (here > _OTHER)
+    ahead = np.append(visible[1:], False)
+    ahead[edges[1:][edges[1:] > 0] - 1] = False                       # a text ends here
+    cut[1:-1] |= white[:-1] & white[1:] & ahead[1:]
+    cut[edges] = True
+    cut[1:-1] |= cut[:-2] & (before == _BREAK) & visible[1:]
+    return np.flatnonzero(cut[:-1])
 
 
 class WordCache:
     """Token ids of whole texts, from an encoder that never merges across the borders of words.
 
-    Such an encoder cuts texts before a space that follows a visible character, between letters and
-    symbols, and around a lone line feed, so a text has the ids of these parts.  ``encode`` turns a list
-    of strings into a list of :func:`packed` ids.  A text that holds one of the ``special`` strings goes
-    to ``encode`` uncut.  Up to ``entries`` words with a space before them, and what lies between two
-    spaces, are remembered, and a fourth of that of other words.
+    Words are found as in :func:`word_starts`.  ``encode`` turns a list of strings into a list of
+    :func:`packed` ids.  A text that holds one of the ``special`` strings goes to ``encode`` uncut.
+    Up to ``entries`` words are remembered, about 50 bytes each; the more frequent half outlives the others.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], special: tuple[str, ...] = (),
                  entries: int = 400_000):
-        self.encode, self.special = encode, special
-        self.spaced = Remembered(self._encode_spaced, entries)
-        self.bare = Remembered(encode, entries // 4)
-
-    def _pieces(self, texts: pa.Array) -> pa.ListArray:
-        """The pieces of each text, at least one; each but the first lost the space before it."""
-        rough = pc.match_substring_regex(texts, _SPACE_RUN)
+        self.encode, self.special, self.entries = encode, special, entries
+        self.words = pa.array([], pa.large_string())
+        self.table = pa.array([], pa.list_(pa.int32()))   # ids of each word
+        self.uses = np.zeros(0, np.int64)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts, and where those of each text start and end."""
+        raw, edges = text_buffers(texts)
+        starts = word_starts(raw, edges)
+        uncut = np.zeros(len(texts), bool)
         for string in self.special:
-            rough = pc.or_(rough, pc.match_substring(texts, string))
-        plain = pc.split_pattern(texts.filter(pc.invert(rough)), " ")
-        if len(plain) == len(texts):
-            return plain
-        cut = [[text] if any(s in text for s in self.special) else _LONE_SPACE.split(text)
-               for text in texts.filter(rough).to_pylist()]
-        places = np.argsort(np.argsort(rough.to_numpy(zero_copy_only=False), kind="stable"))
-        return pa.concat_arrays([plain, pa.array(cut, plain.type)]).take(pa.array(places))
-
-    def _encode_spaced(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece with a space before it: of its first word, then of the others."""
-        out, whole, cut = [b""] * len(pieces), [], []
-        for i, piece in enumerate(pieces):
-            if piece.isalpha():
-                whole.append(i)
-            elif piece[-1:] in (".", ",") and piece[:-1].isalpha():
-                cut.append((i, piece[:-1], piece[-1:]))
-            else:
-                first, *others = _WORD_END.split(" " + piece)
-                if others:
-                    cut.append((i, first[1:], others))
-                else:
-                    whole.append(i)
-        for i, ids in zip(whole, self.encode([" " + pieces[i] for i in whole]), strict=True):
-            out[i] = ids
-        if cut:
-            heads = list({head for _, head, _ in cut})
-            head_ids = dict(zip(heads, self.spaced(heads), strict=True))
-            for (i, head, _), ids in zip(cut, self._encode_bare([others for *_, others in cut]), strict=True):
-                out[i] = head_ids[head] + ids
-        return out
-
-    def _encode_bare(self, groups: list[list[str] | str]) -> list[bytes]:
-        """Ids of each group of words without a space before them; a string is a group of single characters."""
-        words = list({word for group in groups for word in group})
-        ids = dict(zip(words, self.bare(words), strict=True))
-        return [ids[group[0]] if len(group) == 1 else b"".join([ids[word] for word in group]) for group in groups]
+            uncut |= pc.match_substring(texts, string).to_numpy(zero_copy_only=False)
+        if uncut.any():
+            text = np.searchsorted(edges, starts, side="right") - 1
+            starts = starts[~uncut[text] | (starts == edges[text])]
+        ends = pa.py_buffer(np.append(starts, len(raw)))
+        return pa.LargeStringArray.from_buffers(len(starts), ends, pa.py_buffer(raw)), np.searchsorted(starts, edges)
+
+    def _remember(self, words: pa.Array, table: pa.ListArray, uses: np.ndarray) -> None:
+        kept = np.flatnonzero(pc.binary_length(words).to_numpy() <= _LONGEST)
+        if len(kept) > self.entries:
+            half = self.entries // 2
+            kept = kept[np.argpartition(uses[kept], len(kept) - half)[len(kept) - half:]]
+            uses = uses // 2                                              # old uses count less and less
+        if len(kept) < len(words):
+            words, table, uses = words.take(pa.array(kept)), table.take(pa.array(kept)), uses[kept]
+        self.words, self.table, self.uses = words, table, uses
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """Ids of each text; null texts have none."""
-        texts = texts.fill_null("")
-        pieces = self._pieces(texts)
-        edges, words = pieces.offsets.to_numpy(), pieces.flatten()
-        edges = edges - edges[0]
-        first = np.zeros(len(words), bool)
-        first[edges[:-1]] = True
-        coded = pc.if_else(pa.array(first), None, words).dictionary_encode()
-        which = coded.indices.fill_null(0).to_numpy().copy()
-        found = self.spaced(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        which[first] = np.arange(len(found), len(found) + len(texts))
-        found += self._encode_bare([[piece] if any(s in piece for s in self.special) else _WORD_END.split(piece)
-                                    for piece in words.filter(pa.array(first)).to_pylist()])
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        table = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(np.frombuffer(b"".join(found), "<i4")))
-        ids = table.take(pa.array(which))
+        words, edges = self._words(texts.fill_null(""))
+        known = len(self.words)
+        coded = pa.concat_arrays([self.words, words]).dictionary_encode()  # known words keep their places
+        which, distinct = coded.indices.slice(known), coded.dictionary
+        made = self.encode(distinct.slice(known).to_pylist()) if len(distinct) > known else []
+        ends = np.cumsum([0, *map(len, made)]) // 4
+        new = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(made), "<i4")))
+        table = pa.concat_arrays([self.table, new])
+        uses = np.bincount(which.to_numpy(), minlength=len(distinct))
+        uses[:known] += self.uses
+        self._remember(distinct, table, uses)
+        ids = table.take(which)
         return pa.ListArray.from_arrays(ids.offsets.take(pa.array(edges)), ids.values)

@@ -24,7 +24,8 @@ from rillflow.session import run_folder, ship_package
 END_ID = 0
 FILE_TOKENS = 2_000_000      # a file is closed once it holds so many ids
 _BLOCK = 512                 # bits per entry of a rank directory
-_RUN = 1000                  # new words that the tokenizer gets as one text
+_STEP = 1 << 15              # ids of a level that are put back at a time
+_RUN = 100                   # new words that the tokenizer gets as one text
 
 
 class WaveletMatrix:
@@ -42,9 +43,9 @@ class WaveletMatrix:
         ids = ids.astype(np.uint16 if levels <= 16 else np.uint32)  # half the bytes to move
         planes = []
         for level in reversed(range(levels)):
-            bits = (ids >> level) & 1 == 1
+            bits = (ids & ids.dtype.type(1 << level)) != 0
             planes.append(np.packbits(bits))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
         return cls(len(ids), planes)
 
     def to_bytes(self) -> bytes:
@@ -109,10 +110,17 @@ class WaveletMatrix:
         kind = np.uint16 if len(self.planes) <= 16 else np.uint32
         out = np.zeros(self.length, kind)
         for level in reversed(range(len(self.planes))):
-            bits = np.unpackbits(self.planes[level], count=self.length).view(bool)
+            out[self.zeros[level]:] |= kind(1 << (len(self.planes) - 1 - level))
             before, out = out, np.empty_like(out)
-            out[~bits] = before[: self.zeros[level]]
-            out[bits] = before[self.zeros[level]:] | kind(1 << (len(self.planes) - 1 - level))
+            bits = np.unpackbits(self.planes[level], count=self.length).view(bool)
+            low, high = 0, self.zeros[level]
+            for start in range(0, self.length, _STEP):  # positions of a short stretch are faster than a mask
+                unset, both = np.flatnonzero(~bits[start: start + _STEP]), out[start: start + _STEP]
+                both[unset] = before[low: low + len(unset)]
+                low += len(unset)
+                ones = np.flatnonzero(bits[start: start + _STEP])
+                both[ones] = before[high: high + len(ones)]
+                high += len(ones)
         return out
 
 
@@ -148,7 +156,7 @@ def _word_cache(tokenizer: str) -> WordCache:
     library = Tokenizer.from_str(tokenizer)
     library.no_truncation()
     library.no_padding()
-    return WordCache(_word_encoder(library), tuple(t.content for t in library.get_added_tokens_decoder().values()), 700_000)
+    return WordCache(_word_encoder(library), tuple(t.content for t in library.get_added_tokens_decoder().values()), 1_000_000)
 
 
 def _packed(doc_ids: list[int], encoded: list[np.ndarray], sizes: list[np.ndarray], number: int) -> pa.RecordBatch:
@@ -180,7 +188,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, id_col: str
         cache = token_files._word_cache(shared.value)
         doc_ids, encoded, sizes, number = [], [], [], 0
         for batch in batches:
-            for start, part in text_slices(batch.column("text"), 4 << 20):
+            for start, part in text_slices(batch.column("text"), 8 << 20):
                 found = cache.ids(part)
                 edges = found.offsets.to_numpy()
                 doc_ids += batch.column("id").slice(start, len(part)).to_pylist()

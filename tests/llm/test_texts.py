@@ -6,9 +6,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rillflow.llm import bpe, mixing, near_duplicates, quality, sharding, token_files
+from rillflow.llm.token_cache import WordCache, packed
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), bpe.TOKENIZER)
 COLUMNS = "doc_id long, text string, source string, score string, ids string, copy string"
@@ -156,6 +158,36 @@ def test_token_files_return_what_was_written(spark, expected_ids, tmp_path):
     assert list(rows["start"]) == list(np.cumsum(rows["n_tokens"]) - rows["n_tokens"])
 
 
+def test_word_cache_gives_the_ids_of_the_library():
+    from tokenizers import Tokenizer
+    rng = random.Random(8)
+    parts = ["a", "Word", "é", "жук", "漢字", "ª", "²", "٣", "7", "42", "'", "'s", "'ll", "’", "—", "×", ".", ",", "<|", "|>", "<|endoftext|>",
+             "😀", "\u0301", " ", " ", " ", "  ", "\n", "\n", "\n\n", "\t", "\r\n", "\x0b", "\x1f", "\x7f", "\x00", "\x85", "\u00a0", "\u2009", "\u3000"]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(20_000))]  # invented
+    library = Tokenizer.from_file(TOKENIZER)
+    expected = [e.ids for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    for cache in (token_files._word_cache(bpe.read_tokenizer(TOKENIZER)), bpe._encoder(bpe.read_tokenizer(TOKENIZER))[1]):
+        found = [ids for at in range(0, len(texts), 5000) for ids in cache.ids(pa.array(texts[at: at + 5000])).to_pylist()]
+        assert found == expected
+
+
+def test_word_cache_encodes_a_word_once_while_it_has_room():
+    asked = []
+
+    def encode(words):
+        asked.extend(words)
+        return [packed([len(word)]) for word in words]
+
+    cache = WordCache(encode, entries=1000)
+    texts = [" ".join(f"{'abcdefghij'[i // 100]}{'klmnopqrst'[i // 10 % 10]}{'uvwxyzabcd'[i % 10]}" for i in range(at, at + 90))
+             for at in range(0, 900, 90)]
+    for text in texts * 3:
+        cache.ids(pa.array([". " + text + "."]))
+    assert len(asked) == len(set(asked)) == 901
+    cache.ids(pa.array([" ".join(chr(0x4E00 + i) for i in range(5000))]))
+    assert len(cache.words) <= 1000
+
+
 def test_wavelet_matrix_access_rank_select():
     ids = np.random.default_rng(2).integers(0, 300, 3000).astype(np.uint32)
     packed = token_files.WaveletMatrix.from_bytes(len(ids), token_files.WaveletMatrix.build(ids).to_bytes())
