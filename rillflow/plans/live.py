@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.columns import epoch_millis
 from rillflow.session import run_folder
-from rillflow.sources.tables import SCHEMAS, read_table, read_table_stream
+from rillflow.sources.tables import SCHEMAS, read_table, read_table_stream, table_bytes
 from rillflow.streaming import activity, boards, late, markers, repair, silence
-from rillflow.streaming.sinks import append_stream
+from rillflow.streaming.sinks import append_stream, partitions_for
 
 # The shop's feeds deliver rows up to six hours late; streams wait so long.  Users with later rows are done anew.
 LATEST_ARRIVAL = "7 hours"
@@ -105,7 +105,8 @@ def customer_activity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = activity.activity_stream(
         _activity_events(clicks.unionByName(markers.control_stream(spark, control, schema)), attempts, orders), LATEST_ARRIVAL)
     out = os.path.join(run, "reports")
-    dropped = markers.run_to_end_of_input(lambda: append_stream(reports, out, os.path.join(run, "checkpoint")),
+    partitions = partitions_for(spark, sum(table_bytes(spark, tables_dir, name) for name in feeds))
+    dropped = markers.run_to_end_of_input(lambda: append_stream(reports, out, os.path.join(run, "checkpoint"), partitions),
                                           spark, control, schema, "user", "ts_ms")
     found = spark.read.schema(activity.ACTIVITY_SCHEMA).parquet(out).where(F.col("user") != markers.MARKER_KEY)
     if not dropped:

@@ -79,6 +79,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
+# Input files that a state partition takes at once.  Their rows are sorted by state key, where they need some ten
+# times as much memory as in compressed files.
+STATE_PARTITION_BYTES = 16 << 20
+
+
+def partitions_for(spark: SparkSession, input_bytes: int) -> int:
+    """State partitions for a stream that starts with so much input: the cluster's parallelism, more for large input."""
+    return max(spark.sparkContext.defaultParallelism, -(-input_bytes // STATE_PARTITION_BYTES))
+
+
 class state_partitions:
     """Context manager: start a stateful stream with ``n`` state partitions (default: the cluster's
     parallelism), restoring the session's shuffle setting afterwards.
@@ -102,13 +112,14 @@ class state_partitions:
         return False
 
 
-def append_stream(rows: DataFrame, table: str, checkpoint: str) -> int:
+def append_stream(rows: DataFrame, table: str, checkpoint: str, partitions: int | None = None) -> int:
     """Append a stateful stream's rows to a Parquet table; the sink's log keeps restarts exactly-once.
 
-    Runs over the input there is, then returns the number of rows dropped as late.
+    Runs over the input there is, then returns the number of rows dropped as late.  ``partitions`` is for the state,
+    see :class:`state_partitions`.
     """
     use_rocksdb_state(rows.sparkSession)
-    with state_partitions(rows.sparkSession):
+    with state_partitions(rows.sparkSession, partitions):
         query = (rows.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
                      .outputMode("append").trigger(availableNow=True).start())
     return run_until_done(query)

@@ -9,10 +9,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from rillflow.sources.tables import SCHEMAS
-from rillflow.streaming import activity, boards, repair, silence
+from rillflow import session
+from rillflow.plans import live
+from rillflow.sources.tables import SCHEMAS, table_bytes
+from rillflow.streaming import activity, boards, repair, silence, sinks
 from rillflow.streaming.sinks import append_stream
-from tests.tables import clicks
+from tests.tables import clicks, write_tables
 
 START = 1_770_000_000_000
 
@@ -136,6 +138,23 @@ def test_activity_reports_survive_restarts(spark, tmp_path):
     assert Counter(map(tuple, batch)) == expected
 
 
+def test_activity_of_large_inputs_is_kept_in_more_partitions(spark, tmp_path, monkeypatch):
+    # made-up events; one click has no user, one click and one order are delivered twice
+    hits = clicks(("ann", "./a", START), (None, "./a", START), ("bob", None, START + 4_000), ("ann", "./b", START + 10_001))
+    attempts = [{"attempt_id": n, "user_id": "ann", "status": status, "ts_ms": START + 9_000} for n, status in enumerate(["fail", "success"])]
+    orders = [{"event_id": 1, "user_id": "bob", "event_type": "create", "ts_ms": START + 14_000}] * 2
+    folder = write_tables(spark, str(tmp_path / "tables"), page_hits=[*hits, hits[0]], login_attempts=attempts, order_events=orders)
+    size = sum(table_bytes(spark, folder, name) for name in ("page_hits", "login_attempts", "order_events"))
+    wanted = spark.sparkContext.defaultParallelism + 3
+    monkeypatch.setattr(session, "checkpoint_root", lambda _: str(tmp_path))
+    monkeypatch.setattr(sinks, "STATE_PARTITION_BYTES", -(-size // wanted))
+    found = live.customer_activity_stream(spark, folder).collect()
+    assert sorted(map(tuple, found)) == [("ann", START + 10_000, 1, 1, 0), ("ann", START + 20_001, 2, 1, 0),
+                                         ("bob", START + 14_000, 1, 0, 1)]
+    (state,) = tmp_path.glob("rillflow-runs/customer_activity_stream/*/checkpoint/state/0")
+    assert sum(partition.name.isdigit() for partition in state.iterdir()) == wanted
+
+
 def _page_boards(hits: list[dict]) -> dict:
     """(path, views, place on the board before) per window and place, straight from the definition."""
     views = Counter((hit["ts_ms"] // 5000 * 5000 - step, hit["url"].split("?")[0]) for hit in hits if hit["url"] is not None
