Windows are counted in order, without a table of all of them (late_click_repair)

Symptom: On large inputs the repaired page views spill to disk in the last stage, which counts views per window.
Evidence: Each task built five windows per pane and kept all of them in a hash table until its input ended. On 0.01 GB its largest task held 92 MB; 0 MB spilled, 44 MB shuffled, 1916 CPU seconds a GB.
Fix: A pane's views now count from its first window to its last. Tasks sort these two ends per pane and keep a running total, so windows are written as they are reached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1198 -> 841 s, shuffle 4.17 -> 4.17 GB, spill 1.12 -> 0.00 GB, read 6.97 -> 6.97 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 1623 -> 302 MB; at 6 GB of input CPU 5418 -> 4153 s, shuffle 23.53 -> 23.48 GB, spill 4.40 -> 0.00 GB, read 40.62 -> 40.62 GB, longest task 66 -> 14 s, peak JVM execution memory of a task 2768 -> 906 MB; with hot keys, at 1 GB of input CPU 1192 -> 910 s, shuffle 4.09 -> 4.09 GB, spill 0.89 -> 0.00 GB, read 6.77 -> 6.77 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 1623 -> 302 MB.

@@ -16,7 +16,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,17 +90,23 @@ class WindowCounts:
     def _window_counts(self, panes: DataFrame) -> DataFrame:
         """(url, window_start, live, late) from views per pane: those that are ``late`` count for the windows they missed.
 
-        Tasks take a url's panes by spans of time and build the windows themselves, so a pane is shuffled once and not
-        once per window.  Only panes at the border of two spans go to both.
+        A pane's views count for a row of windows.  Tasks take a url's rows of windows by spans of time, sort their ends
+        and keep running totals between them, so they hold two rows per pane and never a table of all windows.
         """
-        span, start = _SPAN * self.size_ms, F.col("pane") + (F.col("step") + 1) * self.slide_ms - self.size_ms
-        spans = F.sequence(floor_div_by(F.col("pane") + self.slide_ms - self.size_ms, span), floor_div_by("pane", span))
-        windows = (panes.withColumn("span", F.explode(spans)).repartition("url", "span")
-                        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(self.size_ms // self.slide_ms - 1))))
-                        .where((F.col("step") < F.col("missed")) == F.col("late"))
-                        .withColumn("window_start", start.cast("long")).where(floor_div_by("window_start", span) == F.col("span")))
-        views = [F.coalesce(F.sum(F.when(kind, F.col("views"))), F.lit(0)) for kind in (~F.col("late"), F.col("late"))]
-        return windows.groupBy("url", "span", "window_start").agg(views[0].alias("live"), views[1].alias("late")).drop("span")
+        span, first = _SPAN * self.size_ms, F.col("pane") + self.slide_ms - self.size_ms
+        counted = first + F.col("missed") * self.slide_ms        # the first window that the clicks did not miss
+        begin, end = F.when(F.col("late"), first).otherwise(counted), F.when(F.col("late"), counted).otherwise(F.col("pane") + self.slide_ms)
+        spans = F.sequence(floor_div_by(begin, span), floor_div_by(end - 1, span))
+        edge = F.when(F.col("sign") > 0, F.greatest(begin, F.col("span") * span)).otherwise(F.least(end, (F.col("span") + 1) * span))
+        edges = (panes.where(begin < end).withColumn("span", F.explode(spans)).repartition("url", "span")
+                      .withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1))))
+                      .select("url", "span", edge.alias("edge"), "late", (F.col("sign") * F.col("views")).alias("change")))
+        in_order = Window.partitionBy("url", "span").orderBy("edge")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        live, late = (F.sum(F.when(kind, F.col("change")).otherwise(0)).over(so_far) for kind in (~F.col("late"), F.col("late")))
+        totals = edges.select("url", "edge", F.lead("edge").over(in_order).alias("next"), live.alias("live"), late.alias("late"))
+        starts = F.sequence("edge", F.col("next") - self.slide_ms, F.lit(self.slide_ms).cast("long"))
+        return totals.where("next > edge AND live + late > 0").select("url", F.explode(starts).alias("window_start"), "live", "late")
 
     def _live_panes(self, spark: SparkSession) -> DataFrame:
         panes = read_batches(spark, self._table("live"), StructType.fromDDL(LIVE_SCHEMA))

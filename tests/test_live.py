@@ -66,6 +66,23 @@ def test_late_clicks_are_repaired_over_restarts(spark, tmp_path):
     assert late[0] == sum(missed for _, missed in expected.values()) > 0 and late[1] == late[2]
 
 
+def test_windows_are_counted_in_order_across_spans(spark, tmp_path):
+    rng = random.Random(9)
+    # made-up clicks around the borders of the ten-minute spans that tasks take; some miss all windows, some come twice
+    hits = clicks(*[(None, rng.choice(["./a", "./b", "", None]), START + rng.randrange(-2, 3) * 600_000 + rng.randrange(-12_000, 12_000),
+                     START + 1000 * (n // 3)) for n in range(400)])
+    hits += hits[::9]
+    counts = repair.WindowCounts(str(tmp_path / "views"))
+    counts.add_batch(spark.createDataFrame([tuple(h.values()) for h in hits], SCHEMAS["page_hits"]), 0)
+    expected, repaired = _window_counts(hits), counts.repaired_counts(spark)
+    assert Counter(map(tuple, repaired.collect())) == Counter(
+        (url, start, start + 10_000, live, missed, live + missed) for (url, start), (live, missed) in expected.items())
+    found = counts.live_counts(spark)
+    assert {(r["url"], r["window_start"]): r["views"] for r in found.collect()} == {key: n for key, (n, _) in expected.items() if n}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan      # no task holds a table of all its windows
+
+
 def test_windows_are_not_shuffled(spark, tmp_path):
     counts = repair.WindowCounts(str(tmp_path / "views"))
     hits = clicks((None, "./a", START + 599_000), (None, "./a", START + 601_000))
