Tasks that count windows are sized by their panes (late_click_repair)

Symptom: On large inputs the repaired page views still spill some data to disk while they are sorted for their windows.
Evidence: Adaptive execution joined the shuffled panes into few tasks, as a pane takes few bytes in the shuffle and many times more once it is sorted. On 0.01 GB the largest task held 21 MB; 0 MB spilled, 44 MB shuffled, 1910 CPU seconds a GB.
Fix: The number of tasks follows from the number of panes, one for every 250,000, and is at least the cluster's parallelism.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1198 -> 841 s, shuffle 4.17 -> 4.17 GB, spill 1.12 -> 0.00 GB, read 6.97 -> 6.97 GB, longest task 38 -> 7 s, peak JVM execution memory of a task 1623 -> 302 MB; at 6 GB of input CPU 5418 -> 4153 s, shuffle 23.53 -> 23.48 GB, spill 4.40 -> 0.00 GB, read 40.62 -> 40.62 GB, longest task 66 -> 14 s, peak JVM execution memory of a task 2768 -> 906 MB; with hot keys, at 1 GB of input CPU 1192 -> 910 s, shuffle 4.09 -> 4.09 GB, spill 0.89 -> 0.00 GB, read 6.77 -> 6.77 GB, longest task 34 -> 8 s, peak JVM execution memory of a task 1623 -> 302 MB.

@@ -28,6 +28,7 @@ LIVE_SCHEMA = "url string, pane long, missed int, views long"
 LATE_SCHEMA = "seq long, user string, url string, ts_ms long, ingest_ts timestamp, watermark_ms long, pane long, missed int"
 MARK_SCHEMA = "arrival long, before long, newest long"
 _SPAN = 60                   # windows' lengths of time that a task takes of a url at once
+_TASK_PANES = 250_000        # panes whose windows a task counts; their ends take some 300 bytes each while sorted
 
 
 @dataclass(frozen=True)
@@ -87,6 +88,11 @@ class WindowCounts:
         run_until_done(clicks.writeStream.foreachBatch(self.add_batch).option("checkpointLocation", checkpoint)
                              .trigger(availableNow=True).start())
 
+    def _window_tasks(self, spark: SparkSession) -> int:
+        """Tasks among which windows are counted.  Adaptive execution would size them by the panes' few shuffled bytes."""
+        panes = read_batches(spark, self._table("live"), StructType.fromDDL(LIVE_SCHEMA)).count()
+        return max(spark.sparkContext.defaultParallelism, -(-panes // _TASK_PANES))
+
     def _window_counts(self, panes: DataFrame) -> DataFrame:
         """(url, window_start, live, late) from views per pane: those that are ``late`` count for the windows they missed.
 
@@ -98,7 +104,7 @@ class WindowCounts:
         begin, end = F.when(F.col("late"), first).otherwise(counted), F.when(F.col("late"), counted).otherwise(F.col("pane") + self.slide_ms)
         spans = F.sequence(floor_div_by(begin, span), floor_div_by(end - 1, span))
         edge = F.when(F.col("sign") > 0, F.greatest(begin, F.col("span") * span)).otherwise(F.least(end, (F.col("span") + 1) * span))
-        edges = (panes.where(begin < end).withColumn("span", F.explode(spans)).repartition("url", "span")
+        edges = (panes.where(begin < end).withColumn("span", F.explode(spans)).repartition(self._window_tasks(panes.sparkSession), "url", "span")
                       .withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1))))
                       .select("url", "span", edge.alias("edge"), "late", (F.col("sign") * F.col("views")).alias("change")))
         in_order = Window.partitionBy("url", "span").orderBy("edge")

@@ -66,7 +66,7 @@ def test_late_clicks_are_repaired_over_restarts(spark, tmp_path):
     assert late[0] == sum(missed for _, missed in expected.values()) > 0 and late[1] == late[2]
 
 
-def test_windows_are_counted_in_order_across_spans(spark, tmp_path):
+def test_windows_are_counted_in_order_across_spans(spark, tmp_path, monkeypatch):
     rng = random.Random(9)
     # made-up clicks around the borders of the ten-minute spans that tasks take; some miss all windows, some come twice
     hits = clicks(*[(None, rng.choice(["./a", "./b", "", None]), START + rng.randrange(-2, 3) * 600_000 + rng.randrange(-12_000, 12_000),
@@ -81,6 +81,10 @@ def test_windows_are_counted_in_order_across_spans(spark, tmp_path):
     assert {(r["url"], r["window_start"]): r["views"] for r in found.collect()} == {key: n for key, (n, _) in expected.items() if n}
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan      # no task holds a table of all its windows
+    usual = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(repair, "_TASK_PANES", 1)
+    panes = spark.read.parquet(str(tmp_path / "views" / "live")).count()
+    assert found.rdd.getNumPartitions() == usual < panes == counts.live_counts(spark).rdd.getNumPartitions()
 
 
 def test_windows_are_not_shuffled(spark, tmp_path):
